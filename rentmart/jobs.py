@@ -8,10 +8,16 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from rentmart.functions import dates as _dates
+from rentmart.functions import numeric as _numeric
+from rentmart.functions import text as _text
 from rentmart.operators import areas as area_ops
-from rentmart.operators import facts
+from rentmart.operators import facts, load
+from rentmart.sources import feeds, geocoder, pages
 from rentmart.sources import areas as area_src
 from rentmart.sources.tables import Tables
 
@@ -99,3 +105,184 @@ def area_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date: does the 'all' count cover the listed-area counts?"""
     return facts.mart_checks(property_fact(spark, data_dir))
+
+
+# --- raw inputs and loads -------------------------------------------------
+
+
+# Default run date of the feed jobs: the last scheduled run of the stored data.
+DEFAULT_RUN_DATE = "2024-12-30"
+
+
+def _day(value) -> _dt.date:
+    return value if isinstance(value, _dt.date) else _dt.date.fromisoformat(value)
+
+
+def _cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages.listing_cards(_t(spark, data_dir).listing_pages)
+
+
+def _card_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return load.card_table(t.listing_pages, t.geocode_responses)
+
+
+def listing_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per card on every stored result page."""
+    return _cards(spark, data_dir)
+
+
+def parse_listing_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric listing id of every card."""
+    return load.parse_listing_ids(_cards(spark, data_dir))
+
+
+def parse_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly rent of every card; NULL when the text is not a monthly price."""
+    return load.parse_prices(_cards(spark, data_dir))
+
+
+def geocode_google_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postcode and coordinates of every stored Google response."""
+    return geocoder.geocode_google_fields(_t(spark, data_dir).geocode_responses)
+
+
+def geocode_bing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postcode and coordinates of every stored Bing response."""
+    return geocoder.geocode_bing_fields(_t(spark, data_dir).geocode_responses)
+
+
+def geocoded_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every card with postcode and coordinates from its chosen geocoder response."""
+    return _card_table(spark, data_dir).select("page_id", "card_pos", "address", "postcode",
+                                               "latitude", "longitude")
+
+
+def listings_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One wide row per card: raw id, parsed price, address, postcode, coordinates."""
+    return load.listings_wide(_card_table(spark, data_dir))
+
+
+def property_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate property rows, one per card."""
+    return load.property_rows(_card_table(spark, data_dir))
+
+
+def price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate price rows, one per card."""
+    return load.price_rows(_card_table(spark, data_dir))
+
+
+def first_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first card per listing id across all crawls."""
+    return load.property_candidates(_card_table(spark, data_dir)).select(
+        "prop_id", "page_id", "card_pos", "snapshot_date", "address", "postcode", "latitude", "longitude")
+
+
+def new_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid first-seen properties not yet in homes."""
+    t = _t(spark, data_dir)
+    return load.new_properties(load.property_candidates(_card_table(spark, data_dir)), t.homes)
+
+
+def new_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First price per listing and snapshot date not yet in rents, for known or new homes."""
+    t = _t(spark, data_dir)
+    table = _card_table(spark, data_dir)
+    homes = t.homes
+    props = load.new_properties(load.property_candidates(table), homes)
+    known = homes.select("prop_id").unionByName(props.select("prop_id"))
+    return load.new_prices(load.price_candidates(table), t.rents, known)
+
+
+def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candidate row the load rejects, with the broken rule."""
+    t = _t(spark, data_dir)
+    table = _card_table(spark, data_dir)
+    return load.constraint_violations(table, load.property_candidates(table), load.price_candidates(table),
+                                      t.homes, t.rents)
+
+
+def rates_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated rate rows parsed from every successful CSV download."""
+    return feeds.rates_csv(_t(spark, data_dir).rate_downloads)
+
+
+def new_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First downloaded rate per date, for dates not yet loaded."""
+    t = _t(spark, data_dir)
+    return load.new_rates(feeds.rates_csv(t.rate_downloads), t.interest_rates)
+
+
+def rates_high_water(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """Date the next rate download starts from."""
+    return load.rates_high_water(_t(spark, data_dir).interest_rates, _day(run_date))
+
+
+def rates_in_window(spark: SparkSession, data_dir: str, lo=None, hi=DEFAULT_RUN_DATE) -> DataFrame:
+    """Downloaded rate rows between the high-water date and the run date, both inclusive."""
+    t = _t(spark, data_dir)
+    if lo is None:
+        lo = load.rates_high_water(t.interest_rates, _day(hi)).first()["high_water"]
+    return load.rates_in_window(feeds.rates_csv(t.rate_downloads), _day(lo), _day(hi))
+
+
+def latest_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed run's bar at its latest timestamp, close rounded to five places."""
+    return feeds.latest_close(_t(spark, data_dir).quote_feed)
+
+
+def new_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's latest close for dates not yet in index_close."""
+    t = _t(spark, data_dir)
+    return load.new_closes(feeds.latest_close(t.quote_feed), t.index_close)
+
+
+def quote_history(spark: SparkSession, data_dir: str, as_of=DEFAULT_RUN_DATE) -> DataFrame:
+    """Bars of the five latest trading dates before the run date, as then known."""
+    return feeds.quote_history(_t(spark, data_dir).quote_feed, _day(as_of))
+
+
+# --- scalar functions over whole tables ----------------------------------
+
+def outward_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outward code of every stored postcode."""
+    return _t(spark, data_dir).homes.select("prop_id", "postcode",
+                                            _text.outward_code("postcode").alias("outward"))
+
+
+def geocode_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Geocoder look-up text of every home's address."""
+    return _t(spark, data_dir).homes.select("prop_id", "address",
+                                            _text.geocode_query("address").alias("query"))
+
+
+def price_bin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rent in its 200-pound bin."""
+    return _t(spark, data_dir).rents.select("prop_id", "date", "price",
+                                            _numeric.price_bin("price").alias("binned_price"))
+
+
+def date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every loaded rate date with month name and year."""
+    return _t(spark, data_dir).interest_rates.select("date", *_dates.date_parts("date"))
+
+
+def date_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rate download's dates as the feed request and the loader write them."""
+    return _t(spark, data_dir).rate_downloads.select(
+        "download_id", _dates.iso_date_text("run_date").alias("run_text"),
+        _dates.feed_date_text("date_from").alias("from_text"),
+        _dates.feed_date_text("date_to").alias("to_text"))
+
+
+def round_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Google coordinates rounded into the stored decimal types."""
+    g = geocoder.geocode_google_fields(_t(spark, data_dir).geocode_responses)
+    return g.select("query", "fetched_at", _numeric.to_decimal("latitude", 10, 8).alias("latitude"),
+                    _numeric.to_decimal("longitude", 11, 8).alias("longitude"))
+
+
+def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The homes table read with its declared schema (the read fails on a misfit)."""
+    return _t(spark, data_dir).homes
