@@ -16,7 +16,7 @@ from rentmart.functions import dates as _dates
 from rentmart.functions import numeric as _numeric
 from rentmart.functions import text as _text
 from rentmart.operators import areas as area_ops
-from rentmart.operators import facts, load
+from rentmart.operators import dashboard, facts, load, market, models, quality, sketches
 from rentmart.sources import feeds, geocoder, pages
 from rentmart.sources import areas as area_src
 from rentmart.sources.tables import Tables
@@ -286,3 +286,215 @@ def round_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The homes table read with its declared schema (the read fails on a misfit)."""
     return _t(spark, data_dir).homes
+
+
+# --- dashboard and market analytics ----------------------------------------
+
+def _fact_and_tables(spark: SparkSession, data_dir: str):
+    t = _t(spark, data_dir)
+    return t, facts.property_fact(t.rents, t.homes, t.area_codes)
+
+
+def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current listings per 200-pound price bin."""
+    return dashboard.price_histogram(current_properties(spark, data_dir))
+
+
+def district_avg_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean current rent per listed district."""
+    t = _t(spark, data_dir)
+    return dashboard.district_avg_price(facts.current_properties(t.rents, t.homes, t.area_codes), t.area_codes)
+
+
+def rent_trend(spark: SparkSession, data_dir: str, areas=None) -> DataFrame:
+    """Fact rows of chosen areas (default: all) with district and calendar labels."""
+    t, fact = _fact_and_tables(spark, data_dir)
+    return dashboard.rent_trend(fact, t.area_codes, areas)
+
+
+def rent_with_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overall rent per date beside the latest interest rate and index close."""
+    t, fact = _fact_and_tables(spark, data_dir)
+    return dashboard.rent_with_indicators(fact, t.interest_rates, t.index_close)
+
+
+def monthly_area_rent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly rent statistics per listed area and overall."""
+    t = _t(spark, data_dir)
+    return market.monthly_area_rent(t.rents, t.homes, t.area_codes)
+
+
+def month_over_month_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relative change of each area's monthly median against the previous month."""
+    return market.month_over_month_change(monthly_area_rent(spark, data_dir))
+
+
+def listing_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each listing stayed up, its returns, first and last rent."""
+    return market.listing_lifetimes(_t(spark, data_dir).rents)
+
+
+def price_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reduction of a listing's asking rent."""
+    return market.price_cuts(_t(spark, data_dir).rents)
+
+
+def market_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings up, new, returning and gone per snapshot date."""
+    return market.market_flow(_t(spark, data_dir).rents)
+
+
+def listing_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's appearances split by more than a week off the market."""
+    return market.listing_episodes(_t(spark, data_dir).rents)
+
+
+def rolling_median_rent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median rent per area and overall over the four latest snapshots up to each date."""
+    t = _t(spark, data_dir)
+    return market.rolling_median_rent(t.rents, t.homes, t.area_codes)
+
+
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rents outside their area's interquartile fences on that date."""
+    t = _t(spark, data_dir)
+    return market.price_outliers(t.rents, t.homes, t.area_codes)
+
+
+def approx_area_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median rent per date and area, plus 'all'."""
+    t = _t(spark, data_dir)
+    return sketches.approx_area_median(t.rents, t.homes, t.area_codes)
+
+
+def approx_distinct_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct listings per month."""
+    return sketches.approx_distinct_listings(_t(spark, data_dir).rents)
+
+
+def approx_price_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate rent deciles per listed area."""
+    t = _t(spark, data_dir)
+    return sketches.approx_price_deciles(t.rents, t.homes, t.area_codes)
+
+
+def heavy_hitter_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Geocoder queries holding more than one percent of all calls."""
+    return sketches.heavy_hitter_queries(_t(spark, data_dir).geocode_responses)
+
+
+def nearest_listed_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Homes without a listed area assigned to the nearest listed area centre."""
+    t = _t(spark, data_dir)
+    return models.nearest_listed_area(t.homes, t.area_codes)
+
+
+def rent_rate_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares fit of overall median rent against the interest rate."""
+    t = _t(spark, data_dir)
+    return models.rent_rate_regression(t.rents, t.homes, t.interest_rates)
+
+
+def repeat_rent_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly repeat-rent index from the same listings' successive rents."""
+    return models.repeat_rent_index(_t(spark, data_dir).rents)
+
+
+def location_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spatial clusters of homes for the map view."""
+    return models.location_clusters(_t(spark, data_dir).homes)
+
+
+def rent_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next month's median rent per listed area."""
+    t = _t(spark, data_dir)
+    return models.rent_forecast(t.rents, t.homes, t.area_codes, t.interest_rates)
+
+
+# --- data-quality reports ---------------------------------------------------
+
+def page_parse_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per crawl: pages, empty pages, cards and unreadable fields."""
+    t = _t(spark, data_dir)
+    return quality.page_parse_report(t.listing_pages, pages.listing_cards(t.listing_pages))
+
+
+def geocode_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored geocoder calls by provider and failure reason."""
+    return quality.geocode_failures(_t(spark, data_dir).geocode_responses)
+
+
+def rate_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates whose downloaded rate changed between downloads."""
+    return quality.rate_revisions(feeds.rates_csv(_t(spark, data_dir).rate_downloads))
+
+
+def quote_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index bars whose close changed between feed runs."""
+    return quality.quote_revisions(_t(spark, data_dir).quote_feed)
+
+
+def address_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known listings whose card shows another address than the stored one."""
+    t = _t(spark, data_dir)
+    return quality.address_drift(pages.listing_cards(t.listing_pages), t.homes)
+
+
+def postcode_quirks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored postcodes counted by shape."""
+    t = _t(spark, data_dir)
+    return quality.postcode_quirks(t.homes, t.area_codes)
+
+
+def duplicate_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings shown more than once on one crawl date."""
+    return quality.duplicate_cards(_cards(spark, data_dir))
+
+
+def late_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawls with pages stored more than a day late."""
+    return quality.late_pages(_t(spark, data_dir).listing_pages)
+
+
+def refetched_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Result pages stored more than once for one crawl position."""
+    return quality.refetched_pages(_t(spark, data_dir).listing_pages)
+
+
+# Reference SQL (DuckDB dialect) of the scalar-function jobs above, for tests.
+
+OUTWARD_CODE_SQL = """
+SELECT prop_id, postcode,
+       CASE WHEN strpos(postcode, ' ') > 0 THEN substr(postcode, 1, strpos(postcode, ' ') - 1) ELSE postcode END
+         AS outward
+FROM homes
+"""
+
+GEOCODE_QUERY_SQL = """
+SELECT prop_id, address, replace(address || ', London, UK', ' ', '%20') AS query FROM homes
+"""
+
+PRICE_BIN_SQL = """
+SELECT prop_id, date, price,
+       CAST(sign(price) * floor((abs(price) + 100) / 200) * 200 AS INTEGER) AS binned_price
+FROM rents
+"""
+
+DATE_PARTS_SQL = """
+SELECT date, strftime(date, '%B') AS month, CAST(year(date) AS INTEGER) AS year FROM interest_rates
+"""
+
+DATE_TEXT_SQL = """
+SELECT download_id, strftime(run_date, '%Y-%m-%d') AS run_text, strftime(date_from, '%d/%b/%Y') AS from_text,
+       strftime(date_to, '%d/%b/%Y') AS to_text
+FROM rate_downloads
+"""
+
+TABLE_SCAN_SQL = """
+SELECT prop_id, address, postcode, latitude, longitude FROM homes
+"""
+
+HEAVY_HITTER_QUERIES_SQL = """
+SELECT query, count(*) AS approx_calls FROM geocode_responses GROUP BY query
+HAVING count(*) > 0.01 * (SELECT count(*) FROM geocode_responses)
+"""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rentmart import config
 from rentmart.functions.numeric import to_decimal
 from rentmart.functions.text import parse_listing_id, parse_price
+from rentmart.sources.feeds import LATEST_CLOSE_SQL, RATES_CSV_SQL
 from rentmart.sources.geocoder import geocode_cache, geocoded_listings
 from rentmart.sources.pages import listing_cards
 
@@ -177,3 +178,31 @@ def rates_in_window(rate_rows: DataFrame, lo, hi) -> DataFrame:
     return (rate_rows.where(F.col("date").isNotNull() & F.col("IUMSOIA").isNotNull()
                             & (F.col("date") >= lo_c) & (F.col("date") <= F.lit(hi)))
             .select("date", "IUMSOIA").distinct())
+
+
+# Reference SQL (DuckDB dialect) for tests, over views named after the tables.
+# The rate queries read the parsed CSV rows, given by the rates CSV reference SQL.
+
+NEW_RATES_SQL = f"""
+WITH c AS ({RATES_CSV_SQL}),
+f AS (SELECT date, arg_min(IUMSOIA, (run_date, download_id, line_no)) AS IUMSOIA
+      FROM c WHERE date IS NOT NULL AND IUMSOIA IS NOT NULL GROUP BY date)
+SELECT date, IUMSOIA FROM f WHERE date NOT IN (SELECT date FROM interest_rates)
+"""
+
+NEW_CLOSES_SQL = f"""
+WITH lc AS ({LATEST_CLOSE_SQL}),
+f AS (SELECT date, arg_min(close, (run_date, close)) AS close FROM lc GROUP BY date)
+SELECT date, close FROM f WHERE date NOT IN (SELECT date FROM index_close)
+"""
+
+RATES_HIGH_WATER_SQL = """
+SELECT DATE '2024-12-30' AS run_date, coalesce(max(date), DATE '2024-12-30' - 7) AS high_water FROM interest_rates
+"""
+
+RATES_IN_WINDOW_SQL = f"""
+WITH c AS ({RATES_CSV_SQL}),
+hw AS ({RATES_HIGH_WATER_SQL})
+SELECT DISTINCT date, IUMSOIA FROM c, hw
+WHERE c.date IS NOT NULL AND c.IUMSOIA IS NOT NULL AND c.date >= hw.high_water AND c.date <= DATE '2024-12-30'
+"""
