@@ -17,6 +17,8 @@ from rentmart.functions import numeric as _numeric
 from rentmart.functions import text as _text
 from rentmart.operators import areas as area_ops
 from rentmart.operators import dashboard, facts, load, market, models, quality, sketches
+from rentmart.plans import ingest, mart, schedule
+from rentmart.session import run_dir
 from rentmart.sources import feeds, geocoder, pages
 from rentmart.sources import areas as area_src
 from rentmart.sources.tables import Tables
@@ -498,3 +500,54 @@ HEAVY_HITTER_QUERIES_SQL = """
 SELECT query, count(*) AS approx_calls FROM geocode_responses GROUP BY query
 HAVING count(*) > 0.01 * (SELECT count(*) FROM geocode_responses)
 """
+
+
+# --- jobs that write --------------------------------------------------------
+# Base tables are read from the data folder plus this run's append folder and
+# new rows are appended to the run folder, so the stored tables stay as given.
+
+def _raw_inputs(t: Tables) -> ingest.RawInputs:
+    return ingest.RawInputs(t.listing_pages, t.geocode_responses, t.rate_downloads, t.quote_feed)
+
+
+def snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every stored crawl and feed download into the base tables; return rows loaded per table."""
+    t, run = _t(spark, data_dir), run_dir(spark, "snapshot_ingest")
+    return ingest.snapshot_ingest(spark, _raw_inputs(t), ingest.base_tables(data_dir, f"{run}/tables"), run)
+
+
+def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows before, loaded and after for each base table in one ingest."""
+    t, run = _t(spark, data_dir), run_dir(spark, "load_audit")
+    return ingest.snapshot_ingest(spark, _raw_inputs(t), ingest.base_tables(data_dir, f"{run}/tables"), run)
+
+
+def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append this load's new price rows to rents and return rents read back."""
+    t, run = _t(spark, data_dir), run_dir(spark, "append_rows")
+    return ingest.append_new_prices(spark, _raw_inputs(t), ingest.base_tables(data_dir, f"{run}/tables"), run)
+
+
+def geocode_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the geocoder look-up table (one chosen result per query) and return it read back."""
+    run = run_dir(spark, "geocode_cache")
+    return ingest.write_geocode_cache(spark, _t(spark, data_dir).geocode_responses, f"{run}/geocode_cache")
+
+
+def mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild and publish the mart; return the row count of each written table."""
+    t, run = _t(spark, data_dir), run_dir(spark, "mart_refresh")
+    return mart.mart_refresh(spark, t.rents, t.homes, t.area_codes, f"{run}/mart")
+
+
+def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the five mart views; return each view's row count."""
+    t = _t(spark, data_dir)
+    return mart.register_views(spark, t.rents, t.homes, t.area_codes)
+
+
+def twice_weekly_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest all stored inputs, then refresh the mart; return the refreshed fact table."""
+    t, run = _t(spark, data_dir), run_dir(spark, "twice_weekly_run")
+    return schedule.scheduled_run(spark, _raw_inputs(t), ingest.base_tables(data_dir, f"{run}/tables"),
+                                  t.area_codes, run, f"{run}/mart")

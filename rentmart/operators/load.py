@@ -29,9 +29,14 @@ def card_table(pages: DataFrame, responses: DataFrame) -> DataFrame:
     raw_id, raw_price, address, prop_id, price, postcode, latitude,
     longitude (doubles as returned by the geocoder).
     """
+    return card_table_from_cache(pages, geocode_cache(responses))
+
+
+def card_table_from_cache(pages: DataFrame, cache: DataFrame) -> DataFrame:
+    """:func:`card_table` with an already built geocoder look-up table."""
     cards = listing_cards(pages).withColumn("prop_id", parse_listing_id("raw_id")) \
         .withColumn("price", parse_price("raw_price"))
-    return geocoded_listings(cards, geocode_cache(responses))
+    return geocoded_listings(cards, cache)
 
 
 def parse_listing_ids(cards: DataFrame) -> DataFrame:
