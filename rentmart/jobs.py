@@ -22,6 +22,10 @@ from rentmart.session import run_dir
 from rentmart.sources import feeds, geocoder, pages
 from rentmart.sources import areas as area_src
 from rentmart.sources.tables import Tables
+from rentmart.streaming import facts as stream_facts
+from rentmart.streaming import feeds as stream_feeds
+from rentmart.streaming import ingest as stream_ingest
+from rentmart.streaming import pages as stream_pages
 
 
 def _t(spark: SparkSession, data_dir: str) -> Tables:
@@ -551,3 +555,52 @@ def twice_weekly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     t, run = _t(spark, data_dir), run_dir(spark, "twice_weekly_run")
     return schedule.scheduled_run(spark, _raw_inputs(t), ingest.base_tables(data_dir, f"{run}/tables"),
                                   t.area_codes, run, f"{run}/mart")
+
+
+# --- streaming jobs -------------------------------------------------------------
+# Each reads one stored table as a file stream and keeps its checkpoint and
+# output in a new run folder.
+
+def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream result pages into homes and rents; return the rent rows the stream added."""
+    t, run = _t(spark, data_dir), run_dir(spark, "incremental_ingest")
+    tables = ingest.base_tables(data_dir, f"{run}/tables")
+    return stream_ingest.incremental_ingest(
+        spark, data_dir, t.geocode_responses, tables["homes"], tables["rents"],
+        f"{run}/state", areas=t.area_codes, mart_root=f"{run}/mart", file_pattern="listing_pages.parquet")
+
+
+def stream_area_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maintain the rent fact table from a stream of rent rows."""
+    t, run = _t(spark, data_dir), run_dir(spark, "stream_area_fact")
+    return stream_facts.stream_area_fact(spark, data_dir, t.homes, t.area_codes, run,
+                                         file_pattern="rents.parquet")
+
+
+def stream_rates_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream rate downloads into interest_rates; return the rows added."""
+    run = run_dir(spark, "stream_rates_load")
+    tables = ingest.base_tables(data_dir, f"{run}/tables")
+    return stream_feeds.stream_rates_load(spark, data_dir, tables["interest_rates"], f"{run}/state",
+                                          file_pattern="rate_downloads.parquet")
+
+
+def stream_close_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream quote-feed runs into index_close; return the rows added."""
+    run = run_dir(spark, "stream_close_load")
+    tables = ingest.base_tables(data_dir, f"{run}/tables")
+    return stream_feeds.stream_close_load(spark, data_dir, tables["index_close"], f"{run}/state",
+                                          file_pattern="quote_feed.parquet")
+
+
+def stream_crawl_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running cards, listings and pages per crawl from a stream of pages."""
+    run = run_dir(spark, "stream_crawl_counts")
+    return stream_pages.stream_crawl_counts(spark, data_dir, run, file_pattern="listing_pages.parquet")
+
+
+def stream_geocode_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Geocode the cards of a stream of pages."""
+    t, run = _t(spark, data_dir), run_dir(spark, "stream_geocode_enrich")
+    return stream_pages.stream_geocode_enrich(spark, data_dir, t.geocode_responses, run,
+                                             file_pattern="listing_pages.parquet")
