@@ -18,7 +18,7 @@ from rentmart.functions import text as _text
 from rentmart.operators import areas as area_ops
 from rentmart.operators import dashboard, facts, load, market, models, quality, sketches
 from rentmart.plans import ingest, mart, schedule
-from rentmart.session import run_dir
+from rentmart.session import run_dir, staged
 from rentmart.sources import feeds, geocoder, pages
 from rentmart.sources import areas as area_src
 from rentmart.sources.tables import Tables
@@ -194,7 +194,7 @@ def new_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """First price per listing and snapshot date not yet in rents, for known or new homes."""
     t = _t(spark, data_dir)
-    table = _card_table(spark, data_dir)
+    table = staged(_card_table(spark, data_dir))
     homes = t.homes
     props = load.new_properties(load.property_candidates(table), homes)
     known = homes.select("prop_id").unionByName(props.select("prop_id"))
@@ -204,7 +204,7 @@ def new_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate row the load rejects, with the broken rule."""
     t = _t(spark, data_dir)
-    table = _card_table(spark, data_dir)
+    table = staged(_card_table(spark, data_dir))
     return load.constraint_violations(table, load.property_candidates(table), load.price_candidates(table),
                                       t.homes, t.rents)
 

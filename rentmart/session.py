@@ -6,7 +6,7 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on. Adaptive execution re-plans joins at run time: a
 # side whose measured size is small becomes a broadcast, and a skewed shuffle
@@ -45,10 +45,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     be given; only a local session gets a fresh folder of its own when it is
     unset.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
@@ -62,3 +63,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the checkpoint root."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{checkpoint_root(spark)}/rentmart/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def staged(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once in the shared checkpoint folder and cut its lineage.
+
+    Used where one expensive intermediate (parsed pages) feeds several
+    branches: it is computed once, survives the loss of an executor, and the
+    branches read it back instead of recomputing it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -25,20 +25,32 @@ def _class_token(token: str) -> str:
             + token + r"(?:\s[^\"]*)?\"[^>]*>")
 
 
-def _attribute(name: str) -> str:
-    return r"\s" + name + r"\s*=\s*\"([^\"]*)\""
-
-
 _CARD_START = "(?=" + _class_token("l-searchResult") + ")"
 _ANCHOR = _class_token("propertyCard-anchor")
 _ADDRESS = _class_token("propertyCard-address")
-_PRICE = _class_token("propertyCard-priceValue") + r"([^<]*)"
+# The price element's start tag and the text that follows it up to the next tag.
+_PRICE = _class_token("propertyCard-priceValue") + r"[^<]*"
+
 
+def _attribute_of(tag, name: str):
+    """Value of attribute ``name`` of a start tag (a short string); NULL when absent."""
+    pattern = r"\s" + name + r"\s*=\s*\"([^\"]*)\""
+    return F.when(tag.rlike(pattern), F.regexp_extract(tag, pattern, 1))
 
-def _tag_attribute(chunk, tag_pattern: str, attribute: str):
-    """Value of ``attribute`` on the first tag matching ``tag_pattern``; NULL when absent."""
-    tag = F.regexp_extract(chunk, tag_pattern, 0)
-    return F.when(tag.rlike(_attribute(attribute)), F.regexp_extract(tag, _attribute(attribute), 1))
+
+def spread_pages(pages: DataFrame) -> DataFrame:
+    """Hash-spread pages over the cluster when the scan yields fewer partitions than cores.
+
+    Parsing is CPU work per page; a few large input files would otherwise
+    leave most cores idle. On a large input the scan already has more
+    partitions than cores and nothing is shuffled.
+    """
+    if pages.isStreaming:
+        return pages
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() >= cores:
+        return pages
+    return pages.repartition(cores, "page_id")
 
 
 def listing_cards(pages: DataFrame) -> DataFrame:
@@ -54,16 +66,22 @@ def listing_cards(pages: DataFrame) -> DataFrame:
     # A leading space keeps the text before the first card as element 0 even
     # when a page starts with a card.
     chunks = F.split(F.concat(F.lit(" "), clean), _CARD_START)
-    exploded = (pages.where(F.col("html").isNotNull())
+    exploded = (spread_pages(pages.where(F.col("html").isNotNull()))
                 .select("page_id", "snapshot_date", "search_id", "page_no", "fetched_at",
                         F.posexplode(chunks).alias("card_pos", "chunk"))
                 .where(F.col("card_pos") > 0))
+    # Each card's text is scanned once per element; the short tags found are
+    # read in a second projection, so no card is scanned twice.
     chunk = F.col("chunk")
-    price_text = F.when(chunk.rlike(_PRICE), trim_space(F.regexp_extract(chunk, _PRICE, 1)))
-    return exploded.select(
+    tags = exploded.select(
         "page_id", "snapshot_date", "search_id", "page_no", "fetched_at",
         F.col("card_pos").cast("int").alias("card_pos"),
-        _tag_attribute(chunk, _ANCHOR, "id").alias("raw_id"),
-        price_text.alias("raw_price"),
-        decode_entities(_tag_attribute(chunk, _ADDRESS, "title")).alias("address"),
+        F.regexp_substr(chunk, F.lit(_ANCHOR)).alias("_anchor"),
+        F.regexp_substr(chunk, F.lit(_ADDRESS)).alias("_address"),
+        F.regexp_substr(chunk, F.lit(_PRICE)).alias("_price"))
+    return tags.select(
+        "page_id", "snapshot_date", "search_id", "page_no", "fetched_at", "card_pos",
+        _attribute_of(F.col("_anchor"), "id").alias("raw_id"),
+        trim_space(F.regexp_replace("_price", r"^<[^>]*>", "")).alias("raw_price"),
+        decode_entities(_attribute_of(F.col("_address"), "title")).alias("address"),
     )
