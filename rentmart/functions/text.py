@@ -13,7 +13,7 @@ MONTHLY_PRICE = r"^£([0-9]{1,3}(?:,[0-9]{3})+|[0-9]+) pcm$"
 
 # Listing ids are "prop" followed by the numeric id.
 LISTING_ID_PREFIX = "prop"
-LISTING_ID_DIGITS = r"^[0-9]{1,18}$"
+LISTING_ID_DIGITS = r"^([0-9]{1,18})$"
 
 # The five character references HTML attributes use, decoded "&amp;" last so
 # that an escaped reference such as "&amp;lt;" stays "&lt;".
@@ -43,15 +43,16 @@ def parse_price(c) -> Column:
     ``£1,250 pcm`` gives 1250. Weekly prices, ``POA``, empty or other text give
     NULL rather than a wrong number.
     """
-    text = trim_space(_col(c))
-    digits = F.replace(F.regexp_extract(text, MONTHLY_PRICE, 1), F.lit(","), F.lit(""))
-    return F.when(text.rlike(MONTHLY_PRICE), digits.try_cast("int"))
+    # No match extracts "", which the cast turns into NULL.
+    digits = F.regexp_extract(trim_space(_col(c)), MONTHLY_PRICE, 1)
+    return F.replace(digits, F.lit(","), F.lit("")).try_cast("int")
 
 
 def parse_listing_id(c) -> Column:
     """Numeric listing id from a card anchor id such as ``prop101``; NULL when not numeric."""
     rest = F.replace(_col(c), F.lit(LISTING_ID_PREFIX), F.lit(""))
-    return F.when(rest.rlike(LISTING_ID_DIGITS), rest.try_cast("long"))
+    # No match extracts "", which the cast turns into NULL.
+    return F.regexp_extract(rest, LISTING_ID_DIGITS, 1).try_cast("long")
 
 
 def outward_code(c) -> Column:

@@ -74,3 +74,19 @@ def staged(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-spread ``df`` on ``keys`` when its scan yields fewer partitions than cores.
+
+    For CPU-heavy per-row work (HTML and JSON parsing) on inputs stored in a
+    few large files, which would otherwise leave most cores idle. A large
+    input already has more partitions than cores and is left alone, so this
+    adds no shuffle at scale.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)

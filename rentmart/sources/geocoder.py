@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rentmart import schemas
 from rentmart.functions.text import geocode_query
+from rentmart.session import spread
 
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
 
@@ -35,18 +36,24 @@ def google_fields(responses: DataFrame, keep: list[str] | None = None) -> DataFr
     Extra columns: ``parses`` and ``results`` (number of results) for reports.
     """
     keep = keep if keep is not None else [c for c in responses.columns if c != "body"]
-    j = _parsed(schemas.GOOGLE_BODY)
+    # Parse once into a column; the fields below read that column, so the
+    # body is not parsed again inside each conditional branch.
+    parsed = spread(responses, "query").select(*keep, F.col("status").alias("_status"),
+                                               _parsed(schemas.GOOGLE_BODY).alias("_j"))
+    j = F.col("_j")
     first = F.get(j["results"], 0)
     postal = F.get(F.filter(first["address_components"],
                             lambda comp: F.contains(F.get(comp["types"], 0), F.lit("postal_code"))), 0)
-    usable = (F.col("status") < 300) & _body_parses(j) & (F.size(j["results"]) > 0)
-    return responses.select(
-        *keep,
+    parses = _body_parses(j)
+    usable = (F.col("_status") < 300) & parses & (F.size(j["results"]) > 0)
+    kept = [c for c in parsed.columns if c not in ("_status", "_j")]
+    return parsed.select(
+        *kept,
         F.when(usable, postal["long_name"]).alias("postcode"),
         F.when(usable, first["geometry"]["location"]["lat"]).alias("latitude"),
         F.when(usable, first["geometry"]["location"]["lng"]).alias("longitude"),
-        _body_parses(j).alias("parses"),
-        F.coalesce(F.when(_body_parses(j), F.size(j["results"])), F.lit(-1)).alias("results"),
+        parses.alias("parses"),
+        F.coalesce(F.when(parses, F.size(j["results"])), F.lit(-1)).alias("results"),
     )
 
 
@@ -58,18 +65,22 @@ def bing_fields(responses: DataFrame, keep: list[str] | None = None) -> DataFram
     :func:`google_fields`.
     """
     keep = keep if keep is not None else [c for c in responses.columns if c != "body"]
-    j = _parsed(schemas.BING_BODY)
+    parsed = spread(responses, "query").select(*keep, F.col("status").alias("_status"),
+                                               _parsed(schemas.BING_BODY).alias("_j"))
+    j = F.col("_j")
     resource = F.get(F.get(j["resourceSets"], 0)["resources"], 0)
     coords = F.get(resource["geocodePoints"], 0)["coordinates"]
-    usable = (F.col("status") < 300) & _body_parses(j) & resource.isNotNull()
-    return responses.select(
-        *keep,
+    parses = _body_parses(j)
+    usable = (F.col("_status") < 300) & parses & resource.isNotNull()
+    kept = [c for c in parsed.columns if c not in ("_status", "_j")]
+    return parsed.select(
+        *kept,
         F.when(usable, resource["address"]["postalCode"]).alias("postcode"),
         F.when(usable, F.get(coords, 0)).alias("latitude"),
         F.when(usable, F.get(coords, 1)).alias("longitude"),
-        _body_parses(j).alias("parses"),
-        F.coalesce(F.when(_body_parses(j), F.coalesce(F.size(F.get(j["resourceSets"], 0)["resources"]),
-                                                       F.lit(0))), F.lit(-1)).alias("results"),
+        parses.alias("parses"),
+        F.coalesce(F.when(parses, F.coalesce(F.size(F.get(j["resourceSets"], 0)["resources"]), F.lit(0))),
+                   F.lit(-1)).alias("results"),
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentmart.functions.text import decode_entities, trim_space
+from rentmart.session import spread
 
 # An HTML comment, closed or running to the end of the page.
 _COMMENT = r"<!--[\s\S]*?(?:-->|\z)"
@@ -38,21 +39,6 @@ def _attribute_of(tag, name: str):
     return F.when(tag.rlike(pattern), F.regexp_extract(tag, pattern, 1))
 
 
-def spread_pages(pages: DataFrame) -> DataFrame:
-    """Hash-spread pages over the cluster when the scan yields fewer partitions than cores.
-
-    Parsing is CPU work per page; a few large input files would otherwise
-    leave most cores idle. On a large input the scan already has more
-    partitions than cores and nothing is shuffled.
-    """
-    if pages.isStreaming:
-        return pages
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() >= cores:
-        return pages
-    return pages.repartition(cores, "page_id")
-
-
 def listing_cards(pages: DataFrame) -> DataFrame:
     """One row per card on every stored page, duplicates kept.
 
@@ -66,7 +52,7 @@ def listing_cards(pages: DataFrame) -> DataFrame:
     # A leading space keeps the text before the first card as element 0 even
     # when a page starts with a card.
     chunks = F.split(F.concat(F.lit(" "), clean), _CARD_START)
-    exploded = (spread_pages(pages.where(F.col("html").isNotNull()))
+    exploded = (spread(pages.where(F.col("html").isNotNull()), "page_id")
                 .select("page_id", "snapshot_date", "search_id", "page_no", "fetched_at",
                         F.posexplode(chunks).alias("card_pos", "chunk"))
                 .where(F.col("card_pos") > 0))
