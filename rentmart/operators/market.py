@@ -59,7 +59,7 @@ def month_over_month_change(monthly: DataFrame) -> DataFrame:
     return (monthly.select("month", "area_code", "median_price")
             .join(prev, ["month", "area_code"], "left")
             .select("month", "area_code", "median_price", "prev_median",
-                    (F.col("median_price") / F.col("prev_median") - 1).alias("change")))
+                    (F.try_divide(F.col("median_price"), F.col("prev_median")) - 1).alias("change")))
 
 
 def _with_index(rents: DataFrame) -> DataFrame:

@@ -120,7 +120,8 @@ def repeat_rent_index(rents: DataFrame) -> DataFrame:
     """Monthly repeat-rent index, first month 100, from the same listings' successive rents.
 
     Pairs are consecutive priced rows of a listing in different calendar
-    months. The pairs are aggregated per (month, month) in Spark, which bounds
+    months (a pair with a rent of zero or below has no log ratio and is left
+    out). The pairs are aggregated per (month, month) in Spark, which bounds
     the solver's input by the number of month pairs, not by the listings.
     Columns: month, pairs, index.
     """
@@ -128,8 +129,8 @@ def repeat_rent_index(rents: DataFrame) -> DataFrame:
     w = Window.partitionBy("prop_id").orderBy("date")
     pairs = (priced.select(F.trunc(F.lag("date").over(w), "month").alias("m1"),
                            F.trunc("date", "month").alias("m2"),
-                           F.log(F.col("price") / F.lag("price").over(w)).alias("y"))
-             .where(F.col("m1").isNotNull() & (F.col("m1") != F.col("m2"))))
+                           F.log(F.try_divide(F.col("price"), F.lag("price").over(w))).alias("y"))
+             .where(F.col("m1").isNotNull() & (F.col("m1") != F.col("m2")) & F.col("y").isNotNull()))
     edges = pairs.groupBy("m1", "m2").agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("s"))
     return edges.withColumn("_all", F.lit(1)).groupBy("_all").applyInPandas(
         lambda pdf: _solve_index(pdf.drop(columns=["_all"])), _INDEX_SCHEMA)

@@ -131,3 +131,17 @@ def test_quote_history_keeps_latest_fetch(spark, small_dir):
             best[key] = ((r["fetched_at"], r["close"]), r["close"])
     keep = sorted({k[1] for k in best}, reverse=True)[:config.QUOTE_HISTORY_DAYS]
     assert got == {k: v[1] for k, v in best.items() if k[1] in keep}
+
+
+def test_lifetimes_keep_null_first_price_and_zero_rents_are_safe(spark):
+    from rentmart.operators import market, models
+    rents = spark.createDataFrame([(1, dt.date(2023, 1, 2), None), (1, dt.date(2023, 2, 6), 1000),
+                                   (2, dt.date(2023, 1, 2), 0), (2, dt.date(2023, 2, 6), 900)], schemas.RENTS)
+    life = {r.prop_id: (r.first_price, r.last_price) for r in market.listing_lifetimes(rents).collect()}
+    assert life == {1: (None, 1000), 2: (0, 900)}
+    assert models.repeat_rent_index(rents).count() == 0
+    homes = spark.createDataFrame([(1, "a", "SW1 1AA", Decimal("1"), Decimal("1")),
+                                   (2, "b", "SW1 1AB", Decimal("1"), Decimal("1"))], schemas.HOMES)
+    areas = spark.createDataFrame([("SW1", "Somewhere")], schemas.AREA_CODES)
+    change = market.month_over_month_change(market.monthly_area_rent(rents, homes, areas)).collect()
+    assert len(change) == 4

@@ -98,3 +98,18 @@ def test_area_dim_adds_all(spark):
     _, _, areas = frames(spark)
     assert sorted(tuple(r) for r in area_dim(areas).collect()) == [
         ("SW11", "Battersea"), ("SW4", "Clapham"), ("all", "all districts")]
+
+
+def test_table_scan_refuses_misfit(spark, tmp_path):
+    from rentmart import schemas
+    from rentmart.sources.tables import read_table
+    good = tmp_path / "good"
+    spark.createDataFrame([(1, "a", None, 1.5, 2.5)],
+                          "prop_id int, address string, postcode string, latitude double, longitude double") \
+        .write.parquet(str(good))
+    with pytest.raises(ValueError, match="latitude"):
+        read_table(spark, str(good), schemas.HOMES, "homes")
+    missing = tmp_path / "missing"
+    spark.createDataFrame([(1, "a")], "prop_id bigint, address string").write.parquet(str(missing))
+    with pytest.raises(ValueError, match="missing column postcode"):
+        read_table(spark, str(missing), schemas.HOMES, "homes")
