@@ -176,36 +176,43 @@ def property_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate price rows, one per card."""
-    return load.price_rows(_card_table(spark, data_dir))
+    return load.price_rows(load.parsed_cards(_t(spark, data_dir).listing_pages))
+
+
+def _load_inputs(spark: SparkSession, data_dir: str):
+    """Parsed cards, kept once in the checkpoint folder, and the geocoder look-up table."""
+    t = _t(spark, data_dir)
+    return t, staged(load.parsed_cards(t.listing_pages)), geocoder.geocode_cache(t.geocode_responses)
 
 
 def first_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first card per listing id across all crawls."""
-    return load.property_candidates(_card_table(spark, data_dir)).select(
-        "prop_id", "page_id", "card_pos", "snapshot_date", "address", "postcode", "latitude", "longitude")
+    t = _t(spark, data_dir)
+    return load.property_candidates(load.parsed_cards(t.listing_pages),
+                                    geocoder.geocode_cache(t.geocode_responses))
 
 
 def new_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid first-seen properties not yet in homes."""
     t = _t(spark, data_dir)
-    return load.new_properties(load.property_candidates(_card_table(spark, data_dir)), t.homes)
+    candidates = load.property_candidates(load.parsed_cards(t.listing_pages),
+                                          geocoder.geocode_cache(t.geocode_responses))
+    return load.new_properties(candidates, t.homes)
 
 
 def new_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """First price per listing and snapshot date not yet in rents, for known or new homes."""
-    t = _t(spark, data_dir)
-    table = staged(_card_table(spark, data_dir))
+    t, cards, cache = _load_inputs(spark, data_dir)
     homes = t.homes
-    props = load.new_properties(load.property_candidates(table), homes)
+    props = load.new_properties(load.property_candidates(cards, cache), homes)
     known = homes.select("prop_id").unionByName(props.select("prop_id"))
-    return load.new_prices(load.price_candidates(table), t.rents, known)
+    return load.new_prices(load.price_candidates(cards), t.rents, known)
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate row the load rejects, with the broken rule."""
-    t = _t(spark, data_dir)
-    table = staged(_card_table(spark, data_dir))
-    return load.constraint_violations(table, load.property_candidates(table), load.price_candidates(table),
+    t, cards, cache = _load_inputs(spark, data_dir)
+    return load.constraint_violations(cards, load.property_candidates(cards, cache), load.price_candidates(cards),
                                       t.homes, t.rents)
 
 

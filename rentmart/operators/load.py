@@ -22,21 +22,32 @@ from rentmart.sources.geocoder import geocode_cache, geocoded_listings
 from rentmart.sources.pages import listing_cards
 
 
+def parsed_cards(pages: DataFrame) -> DataFrame:
+    """Every card with its parsed listing id and monthly price (no geocoding).
+
+    Columns: page_id, snapshot_date, search_id, page_no, fetched_at, card_pos,
+    raw_id, raw_price, address, prop_id, price. This is what the loads work
+    from: prices need no coordinates, and properties are geocoded only after
+    their first card has been picked.
+    """
+    return listing_cards(pages).withColumn("prop_id", parse_listing_id("raw_id")) \
+        .withColumn("price", parse_price("raw_price"))
+
+
 def card_table(pages: DataFrame, responses: DataFrame) -> DataFrame:
     """Every card with its parsed id and price and its geocoded fields.
 
-    Columns: page_id, snapshot_date, search_id, page_no, fetched_at, card_pos,
-    raw_id, raw_price, address, prop_id, price, postcode, latitude,
-    longitude (doubles as returned by the geocoder).
+    Columns: those of :func:`parsed_cards` plus postcode, latitude, longitude
+    (doubles as returned by the geocoder). One row per card, for the per-card
+    reports; the cards of a listing featured on every page share one look-up
+    key, which adaptive execution splits across tasks.
     """
     return card_table_from_cache(pages, geocode_cache(responses))
 
 
 def card_table_from_cache(pages: DataFrame, cache: DataFrame) -> DataFrame:
     """:func:`card_table` with an already built geocoder look-up table."""
-    cards = listing_cards(pages).withColumn("prop_id", parse_listing_id("raw_id")) \
-        .withColumn("price", parse_price("raw_price"))
-    return geocoded_listings(cards, cache)
+    return geocoded_listings(parsed_cards(pages), cache)
 
 
 def parse_listing_ids(cards: DataFrame) -> DataFrame:
@@ -80,20 +91,33 @@ def first_per_key(table: DataFrame, keys: list[str], fields: list[str],
 
 
 _PROPERTY_FIELDS = ["page_id", "card_pos", "snapshot_date", "address", "postcode", "latitude", "longitude"]
+_CARD_FIELDS = ["page_id", "card_pos", "snapshot_date", "address"]
 
 
-def property_candidates(table: DataFrame, order: list[str] | None = None) -> DataFrame:
+def property_candidates(cards: DataFrame, cache: DataFrame | None = None,
+                        order: list[str] | None = None) -> DataFrame:
     """First card per listing id (cards without an id dropped), with its property fields.
 
     Columns: prop_id, page_id, card_pos, snapshot_date, address, postcode,
     latitude decimal(10,8), longitude decimal(11,8).
+
+    With a geocoder look-up table ``cache``, ``cards`` are parsed cards and
+    only the first card of each listing is geocoded: one row per listing
+    reaches the join, so a listing shown on every page is no hot key there.
+    Without one, ``cards`` must already carry postcode, latitude, longitude.
     """
     order = order or config.CARD_ORDER
-    extra = [c for c in order if c not in _PROPERTY_FIELDS]
-    rows = table.where(F.col("prop_id").isNotNull()).select(
-        "prop_id", *extra, "page_id", "card_pos", "snapshot_date", "address", "postcode",
-        to_decimal("latitude", 10, 8).alias("latitude"), to_decimal("longitude", 11, 8).alias("longitude"))
-    return first_per_key(rows, ["prop_id"], _PROPERTY_FIELDS, order)
+    rows = cards.where(F.col("prop_id").isNotNull())
+    if cache is None:
+        extra = [c for c in order if c not in _PROPERTY_FIELDS]
+        rows = rows.select("prop_id", *extra, *_CARD_FIELDS, "postcode",
+                           to_decimal("latitude", 10, 8).alias("latitude"),
+                           to_decimal("longitude", 11, 8).alias("longitude"))
+        return first_per_key(rows, ["prop_id"], _PROPERTY_FIELDS, order)
+    first = first_per_key(rows, ["prop_id"], _CARD_FIELDS, order)
+    return geocoded_listings(first, cache).select(
+        "prop_id", *_CARD_FIELDS, "postcode", to_decimal("latitude", 10, 8).alias("latitude"),
+        to_decimal("longitude", 11, 8).alias("longitude"))
 
 
 def rejection_reason() -> Column:
@@ -119,13 +143,24 @@ def price_candidates(table: DataFrame, order: list[str] | None = None) -> DataFr
     return first.withColumnRenamed("snapshot_date", "date")
 
 
+def rents_on_dates_of(rents: DataFrame, prices: DataFrame) -> DataFrame:
+    """Keys of the rent rows dated on a snapshot date of ``prices``.
+
+    The dates are few (snapshots of one load, bounded by the calendar), so
+    they are read first and filtered as literals: the filter reaches the scan
+    and prunes a date-partitioned rents table to the dates that can clash.
+    """
+    dates = [r[0] for r in prices.select("date").distinct().collect()]
+    return rents.where(F.col("date").isin(dates)).select("prop_id", "date")
+
+
 def new_prices(prices: DataFrame, rents: DataFrame, known_ids: DataFrame) -> DataFrame:
     """Price rows whose key is not yet in rents and whose listing is (or is about to be) a home.
 
     ``known_ids`` holds the ids of homes plus those of the properties being
     inserted in the same load.
     """
-    return (prices.join(rents.select("prop_id", "date"), ["prop_id", "date"], "left_anti")
+    return (prices.join(rents_on_dates_of(rents, prices), ["prop_id", "date"], "left_anti")
             .join(known_ids.select("prop_id"), "prop_id", "left_semi")
             .select("prop_id", "date", "price"))
 
@@ -148,7 +183,7 @@ def constraint_violations(table: DataFrame, candidates: DataFrame, prices: DataF
                        "page_id", "card_pos", "reason"))
     valid_ids = candidates.where(rejection_reason().isNull()).select("prop_id")
     known = homes.select("prop_id").unionByName(valid_ids)
-    orphans = (prices.join(rents.select("prop_id", "date"), ["prop_id", "date"], "left_anti")
+    orphans = (prices.join(rents_on_dates_of(rents, prices), ["prop_id", "date"], "left_anti")
                .join(known, "prop_id", "left_anti")
                .select(F.lit("rents").alias("table_name"), "prop_id", "date", "page_id", "card_pos",
                        F.lit("orphan").alias("reason")))

@@ -41,7 +41,8 @@ def base_tables(seed_dir: str | None, append_dir: str) -> dict[str, AppendTable]
     for name in BASE_TABLES:
         seed = [f"{seed_dir.rstrip('/')}/{name}.parquet"] if seed_dir else []
         out[name] = AppendTable(name=name, schema=schemas.TABLES[name], keys=BASE_KEYS[name],
-                                write_path=f"{append_dir.rstrip('/')}/{name}", read_paths=seed)
+                                write_path=f"{append_dir.rstrip('/')}/{name}", read_paths=seed,
+                                partition_by=["date"] if name == "rents" else [])
     return out
 
 
@@ -51,23 +52,23 @@ def write_geocode_cache(spark: SparkSession, responses: DataFrame, path: str) ->
     return spark.read.parquet(path)
 
 
-def stage_cards(spark: SparkSession, inputs: RawInputs, work_dir: str) -> DataFrame:
-    """Parse and geocode every card once and keep the result as a table in the run folder.
+def stage_cards(spark: SparkSession, inputs: RawInputs, work_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Parse every card once and build the geocoder look-up table, both kept in the run folder.
 
-    The candidate, price and rejection steps all read this table, so the page
-    parsing runs once and a lost executor costs a re-read, not a re-parse.
+    The candidate, price and rejection steps all read these tables, so the
+    page parsing runs once and a lost executor costs a re-read, not a
+    re-parse. Returns (parsed cards, look-up table).
     """
     cache = write_geocode_cache(spark, inputs.geocode_responses, f"{work_dir}/geocode_cache")
-    cards = load.card_table_from_cache(inputs.listing_pages, cache)
-    cards.write.mode("overwrite").parquet(f"{work_dir}/cards")
-    return spark.read.parquet(f"{work_dir}/cards")
+    load.parsed_cards(inputs.listing_pages).write.mode("overwrite").parquet(f"{work_dir}/cards")
+    return spark.read.parquet(f"{work_dir}/cards"), cache
 
 
-def load_listings(spark: SparkSession, cards: DataFrame, tables: dict[str, AppendTable], work_dir: str,
-                  order: list[str] | None = None) -> dict[str, int]:
+def load_listings(spark: SparkSession, cards: DataFrame, cache: DataFrame, tables: dict[str, AppendTable],
+                  work_dir: str, order: list[str] | None = None) -> dict[str, int]:
     """Quarantine rejects, then append new homes and then new rents. Returns rows loaded per table."""
     homes, rents = tables["homes"], tables["rents"]
-    candidates = load.property_candidates(cards, order)
+    candidates = load.property_candidates(cards, cache, order)
     prices = load.price_candidates(cards, order)
     current_homes, current_rents = homes.read(spark), rents.read(spark)
     (load.constraint_violations(cards, candidates, prices, current_homes, current_rents)
@@ -96,8 +97,8 @@ def snapshot_ingest(spark: SparkSession, inputs: RawInputs, tables: dict[str, Ap
     against the count read back after the appends.
     """
     before = {name: tables[name].count(spark) for name in BASE_TABLES}
-    cards = stage_cards(spark, inputs, work_dir)
-    loaded = load_listings(spark, cards, tables, work_dir)
+    cards, cache = stage_cards(spark, inputs, work_dir)
+    loaded = load_listings(spark, cards, cache, tables, work_dir)
     loaded.update(load_feeds(spark, inputs, tables))
     rows = []
     for name in BASE_TABLES:
@@ -117,9 +118,9 @@ def append_new_prices(spark: SparkSession, inputs: RawInputs, tables: dict[str,
     Prices of listings that are neither homes nor valid new properties are
     not appended, exactly as in the whole load.
     """
-    cards = stage_cards(spark, inputs, work_dir)
+    cards, cache = stage_cards(spark, inputs, work_dir)
     homes, rents = tables["homes"], tables["rents"]
-    candidates = load.property_candidates(cards)
+    candidates = load.property_candidates(cards, cache)
     current_homes = homes.read(spark)
     props = load.new_properties(candidates, current_homes)
     known = current_homes.select("prop_id").unionByName(props.select("prop_id"))

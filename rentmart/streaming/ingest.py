@@ -28,10 +28,10 @@ def load_page_batch(spark: SparkSession, pages: DataFrame, batch_id: int, cache:
                     homes: AppendTable, rents: AppendTable, rejected: AppendTable, state_dir: str) -> None:
     """Load one micro-batch of pages: rejected ids, then new homes, then new rents."""
     cards_path = f"{state_dir}/cards/batch_id={batch_id}"
-    load.card_table_from_cache(pages, cache).write.mode("overwrite").parquet(cards_path)
+    load.parsed_cards(pages).write.mode("overwrite").parquet(cards_path)
     cards = spark.read.parquet(cards_path)
     order = config.ARRIVAL_ORDER
-    candidates = load.property_candidates(cards, order)
+    candidates = load.property_candidates(cards, cache, order)
     unknown = (candidates.join(homes.read(spark).select("prop_id"), "prop_id", "left_anti")
                .join(rejected.read(spark), "prop_id", "left_anti"))
     reason = load.rejection_reason()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from rentmart.operators import load
 from rentmart.plans import ingest, mart
 from rentmart.sources.tables import Tables
 
@@ -43,10 +44,9 @@ def test_retry_after_stop_between_writes(spark, small_dir, tmp_path):
     ingest.snapshot_ingest(spark, _inputs(t), full, str(tmp_path / "full_run"))
 
     broken = ingest.base_tables(small_dir, str(tmp_path / "broken"))
-    cards = ingest.stage_cards(spark, _inputs(t), str(tmp_path / "stage"))
+    cards, cache = ingest.stage_cards(spark, _inputs(t), str(tmp_path / "stage"))
     # The homes write succeeds, then the run stops before rents are written.
-    from rentmart.operators import load
-    broken["homes"].insert_new(spark, load.new_properties(load.property_candidates(cards),
+    broken["homes"].insert_new(spark, load.new_properties(load.property_candidates(cards, cache),
                                                           broken["homes"].read(spark)))
     audit = {r.table_name: r.rows_loaded for r in
              ingest.snapshot_ingest(spark, _inputs(t), broken, str(tmp_path / "retry")).collect()}

@@ -44,7 +44,7 @@ def _expected_stream_rents(spark, small_dir):
     """The batch load with arrival order, which the stream must reproduce."""
     t = Tables(spark, small_dir)
     cards = load.card_table(t.listing_pages, t.geocode_responses)
-    cands = load.property_candidates(cards, config.ARRIVAL_ORDER)
+    cands = load.property_candidates(cards, order=config.ARRIVAL_ORDER)
     props = load.new_properties(cands, t.homes)
     known = t.homes.select("prop_id").unionByName(props.select("prop_id"))
     return load.new_prices(load.price_candidates(cards, config.ARRIVAL_ORDER), t.rents, known)
