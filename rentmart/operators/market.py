@@ -134,17 +134,22 @@ def listing_episodes(rents: DataFrame, max_gap_days: int = 7) -> DataFrame:
 def rolling_median_rent(rents: DataFrame, homes: DataFrame, areas: DataFrame, window: int = 4) -> DataFrame:
     """Median rent per listed area and 'all' over the ``window`` latest snapshot dates up to each date.
 
-    Each row is copied to the (at most ``window``) snapshot dates whose window
-    holds it, then one aggregation over the grouping sets (date, area) and
-    (date) does the rest. Columns: date, area_code, observations, median_price.
+    Rows are first reduced to a price histogram per (date, area) (a count per
+    distinct price, combined map-side). Each histogram row is then copied to
+    the (at most ``window``) snapshot dates whose window holds it, and one
+    aggregation over the grouping sets (date, area) and (date) takes the
+    exact median with ``percentile``'s frequency argument. The copies are of
+    histogram rows, not of rent rows. Columns: date, area_code, observations,
+    median_price.
     """
     idx = snapshot_index(rents)
-    rows = rents_with_area(rents, homes, areas).join(idx, "date", "inner")
-    spread = rows.select("area_code", "price",
-                         F.explode(F.sequence(F.col("idx"), F.col("idx") + (window - 1))).alias("idx"))
+    histogram = (rents_with_area(rents, homes, areas)
+                 .groupBy("date", "area_code", "price").agg(F.count(F.lit(1)).alias("_n")))
+    spread = histogram.join(idx, "date", "inner").select(
+        "area_code", "price", "_n", F.explode(F.sequence(F.col("idx"), F.col("idx") + (window - 1))).alias("idx"))
     targets = spread.join(idx.withColumnRenamed("date", "target"), "idx", "inner")
     grouped = targets.groupingSets([["target", "area_code"], ["target"]], "target", "area_code").agg(
-        F.count(F.lit(1)).alias("observations"), F.percentile("price", F.lit(0.5)).alias("median_price"),
+        F.sum("_n").alias("observations"), F.percentile("price", F.lit(0.5), F.col("_n")).alias("median_price"),
         F.grouping_id().alias("_level"))
     return (_labelled(grouped, "target")
             .select(F.col("target").alias("date"), "area_code", "observations", "median_price"))

@@ -9,7 +9,7 @@ from rentmart import config, schemas
 
 # Largest area list the operators broadcast to every task. A list is a set of
 # outward codes of one region, so it is tiny; the check keeps that promise.
-MAX_AREA_ROWS = 100_000
+MAX_AREA_ROWS = 10_000
 
 
 class AreaListError(ValueError):
