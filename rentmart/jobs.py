@@ -342,6 +342,17 @@ def month_over_month_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.month_over_month_change(monthly_area_rent(spark, data_dir))
 
 
+def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's monthly median rent against the same month a year earlier."""
+    return market.year_over_year_change(monthly_area_rent(spark, data_dir))
+
+
+def area_rent_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly rent quartiles and interquartile range per listed area and overall."""
+    t = _t(spark, data_dir)
+    return market.area_rent_spread(t.rents, t.homes, t.area_codes)
+
+
 def listing_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each listing stayed up, its returns, first and last rent."""
     return market.listing_lifetimes(_t(spark, data_dir).rents)

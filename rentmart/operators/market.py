@@ -62,6 +62,36 @@ def month_over_month_change(monthly: DataFrame) -> DataFrame:
                     (F.try_divide(F.col("median_price"), F.col("prev_median")) - 1).alias("change")))
 
 
+def year_over_year_change(monthly: DataFrame) -> DataFrame:
+    """Each monthly median beside the same area's median twelve months earlier.
+
+    Columns: month, area_code, median_price, year_ago_median, change.
+    """
+    ago = monthly.select(F.add_months("month", 12).alias("month"), "area_code",
+                         F.col("median_price").alias("year_ago_median"))
+    return (monthly.select("month", "area_code", "median_price")
+            .join(ago, ["month", "area_code"], "left")
+            .select("month", "area_code", "median_price", "year_ago_median",
+                    (F.try_divide(F.col("median_price"), F.col("year_ago_median")) - 1).alias("change")))
+
+
+def area_rent_spread(rents: DataFrame, homes: DataFrame, areas: DataFrame) -> DataFrame:
+    """Monthly quartiles of rent per listed area and overall ('all'), for the spread view.
+
+    Exact quartiles with linear interpolation, from one ``percentile``
+    aggregation over the grouping sets (month, area) and (month).
+    Columns: month, area_code, observations, q1, median_price, q3, iqr.
+    """
+    rows = rents_with_area(rents, homes, areas).withColumn("month", F.trunc("date", "month"))
+    grouped = rows.groupingSets([["month", "area_code"], ["month"]], "month", "area_code").agg(
+        F.count(F.lit(1)).alias("observations"),
+        F.percentile("price", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
+        F.grouping_id().alias("_level"))
+    return _labelled(grouped, "month").select(
+        "month", "area_code", "observations", F.get("_q", 0).alias("q1"), F.get("_q", 1).alias("median_price"),
+        F.get("_q", 2).alias("q3"), (F.get("_q", 2) - F.get("_q", 0)).alias("iqr"))
+
+
 def _with_index(rents: DataFrame) -> DataFrame:
     return rents.select("prop_id", "date", "price").join(snapshot_index(rents), "date", "inner")
 
@@ -262,3 +292,23 @@ SELECT r.prop_id, r.date, r.area_code, r.price, q.q1, q.q3
 FROM rows r JOIN q ON r.date = q.date AND r.area_code = q.area_code
 WHERE r.price IS NOT NULL AND (r.price < q.q1 - 1.5 * (q.q3 - q.q1) OR r.price > q.q3 + 1.5 * (q.q3 - q.q1))
 """
+
+YEAR_OVER_YEAR_CHANGE_SQL = f"""
+WITH m AS ({MONTHLY_AREA_RENT_SQL})
+SELECT a.month, a.area_code, a.median_price, b.median_price AS year_ago_median,
+       a.median_price / b.median_price - 1 AS change
+FROM m a LEFT JOIN m b ON b.area_code = a.area_code AND b.month = CAST(a.month - INTERVAL 12 MONTH AS DATE)
+"""
+
+AREA_RENT_SPREAD_SQL = f"""
+WITH {_CODED},
+x AS (SELECT CAST(date_trunc('month', date) AS DATE) AS month, area_code, price FROM rows)
+SELECT month, area_code, count(*) AS observations, quantile_cont(price, 0.25) AS q1,
+       quantile_cont(price, 0.5) AS median_price, quantile_cont(price, 0.75) AS q3,
+       quantile_cont(price, 0.75) - quantile_cont(price, 0.25) AS iqr
+FROM x WHERE area_code IS NOT NULL GROUP BY 1, 2
+UNION ALL
+SELECT month, 'all', count(*), quantile_cont(price, 0.25), quantile_cont(price, 0.5), quantile_cont(price, 0.75),
+       quantile_cont(price, 0.75) - quantile_cont(price, 0.25)
+FROM x GROUP BY 1
+"""
