@@ -25,7 +25,8 @@ def snapshot_index(rents: DataFrame) -> DataFrame:
     return dates.select("date", F.row_number().over(Window.orderBy("date")).alias("idx"))
 
 
-def _labelled(grouped: DataFrame, key: str) -> DataFrame:
+def _labelled(grouped: DataFrame) -> DataFrame:
+    """Keep per-area rows with a listed area and label the overall rows 'all'."""
     overall = F.col("_level") == 1
     return (grouped.where(overall | F.col("area_code").isNotNull())
             .withColumn("area_code", F.when(overall, F.lit(config.ALL_AREA)).otherwise(F.col("area_code")))
@@ -45,7 +46,7 @@ def monthly_area_rent(rents: DataFrame, homes: DataFrame, areas: DataFrame) -> D
         F.percentile("price", F.lit(0.5)).alias("median_price"),
         F.avg("price").alias("mean_price"),
         F.grouping_id().alias("_level"))
-    return _labelled(grouped, "month").select("month", "area_code", "observations", "listings",
+    return _labelled(grouped).select("month", "area_code", "observations", "listings",
                                               "median_price", "mean_price")
 
 
@@ -87,7 +88,7 @@ def area_rent_spread(rents: DataFrame, homes: DataFrame, areas: DataFrame) -> Da
         F.count(F.lit(1)).alias("observations"),
         F.percentile("price", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
         F.grouping_id().alias("_level"))
-    return _labelled(grouped, "month").select(
+    return _labelled(grouped).select(
         "month", "area_code", "observations", F.get("_q", 0).alias("q1"), F.get("_q", 1).alias("median_price"),
         F.get("_q", 2).alias("q3"), (F.get("_q", 2) - F.get("_q", 0)).alias("iqr"))
 
@@ -181,7 +182,7 @@ def rolling_median_rent(rents: DataFrame, homes: DataFrame, areas: DataFrame, wi
     grouped = targets.groupingSets([["target", "area_code"], ["target"]], "target", "area_code").agg(
         F.sum("_n").alias("observations"), F.percentile("price", F.lit(0.5), F.col("_n")).alias("median_price"),
         F.grouping_id().alias("_level"))
-    return (_labelled(grouped, "target")
+    return (_labelled(grouped)
             .select(F.col("target").alias("date"), "area_code", "observations", "median_price"))
 
 
