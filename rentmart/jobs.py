@@ -182,7 +182,7 @@ def price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def _load_inputs(spark: SparkSession, data_dir: str):
     """Parsed cards, kept once in the checkpoint folder, and the geocoder look-up table."""
     t = _t(spark, data_dir)
-    return t, staged(load.parsed_cards(t.listing_pages)), geocoder.geocode_cache(t.geocode_responses)
+    return t, staged(load.parsed_cards(t.listing_pages)), staged(geocoder.geocode_cache(t.geocode_responses))
 
 
 def first_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -440,7 +440,7 @@ def rent_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_parse_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per crawl: pages, empty pages, cards and unreadable fields."""
     t = _t(spark, data_dir)
-    return quality.page_parse_report(t.listing_pages, pages.listing_cards(t.listing_pages))
+    return quality.page_parse_report(t.listing_pages)
 
 
 def geocode_failures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,35 +10,44 @@ from rentmart.functions.dates import utc_date
 from rentmart.functions.text import outward_code, parse_listing_id, parse_price
 from rentmart.sources.areas import area_lookup
 from rentmart.sources.feeds import RATES_CSV_SQL
-from rentmart.sources.geocoder import bing_fields, google_fields
+from rentmart.sources.geocoder import response_fields
+from rentmart.sources.pages import page_cards
 
 
-def page_parse_report(pages: DataFrame, cards: DataFrame) -> DataFrame:
+def page_parse_report(pages: DataFrame) -> DataFrame:
     """Per crawl (snapshot_date, search_id): pages, NULL pages, pages without cards, cards,
-    unreadable ids, missing prices and unparsed prices."""
-    per_page = cards.groupBy("page_id").agg(
-        F.count(F.lit(1)).alias("_cards"),
-        F.count(F.when(parse_listing_id("raw_id").isNull(), 1)).alias("_bad_ids"),
-        F.count(F.when(F.col("raw_price").isNull(), 1)).alias("_missing"),
-        F.count(F.when(F.col("raw_price").isNotNull() & parse_price("raw_price").isNull(), 1)).alias("_unparsed"))
-    joined = pages.select("page_id", "snapshot_date", "search_id", F.col("html").isNull().alias("_null")) \
-        .join(per_page, "page_id", "left")
-    return joined.groupBy("snapshot_date", "search_id").agg(
+    unreadable ids, missing prices and unparsed prices.
+
+    Each page is read and parsed once; its card counts come from array
+    functions over the page's cards, so there is no second read of the page
+    text and no join.
+    """
+    per_page = page_cards(pages, ["snapshot_date", "search_id", "html"])
+    cards = F.col("cards")
+
+    def count_where(pred):
+        return F.coalesce(F.size(F.filter(cards, pred)), F.lit(0))
+
+    stats = per_page.select(
+        "snapshot_date", "search_id", F.col("html").isNull().alias("_null"),
+        F.coalesce(F.size(cards), F.lit(0)).alias("_cards"),
+        count_where(lambda c: parse_listing_id(c["raw_id"]).isNull()).alias("_bad_ids"),
+        count_where(lambda c: c["raw_price"].isNull()).alias("_missing"),
+        count_where(lambda c: c["raw_price"].isNotNull() & parse_price(c["raw_price"]).isNull()).alias("_unparsed"))
+    return stats.groupBy("snapshot_date", "search_id").agg(
         F.count(F.lit(1)).alias("pages"),
         F.count(F.when(F.col("_null"), 1)).alias("null_pages"),
-        F.count(F.when(~F.col("_null") & F.col("_cards").isNull(), 1)).alias("pages_without_cards"),
-        F.coalesce(F.sum("_cards"), F.lit(0)).alias("cards"),
-        F.coalesce(F.sum("_bad_ids"), F.lit(0)).alias("bad_ids"),
-        F.coalesce(F.sum("_missing"), F.lit(0)).alias("missing_prices"),
-        F.coalesce(F.sum("_unparsed"), F.lit(0)).alias("unparsed_prices"))
+        F.count(F.when(~F.col("_null") & (F.col("_cards") == 0), 1)).alias("pages_without_cards"),
+        F.sum("_cards").cast("long").alias("cards"),
+        F.sum("_bad_ids").cast("long").alias("bad_ids"),
+        F.sum("_missing").cast("long").alias("missing_prices"),
+        F.sum("_unparsed").cast("long").alias("unparsed_prices"))
 
 
 def geocode_failures(responses: DataFrame) -> DataFrame:
     """Stored geocoder calls by provider and first failure reason: provider, reason, calls, queries."""
     keep = ["query", "provider", "status", F.col("body").isNull().alias("_no_body")]
-    bing = responses.where(F.col("provider") == "bing")
-    other = responses.where(~(F.col("provider") == "bing") | F.col("provider").isNull())
-    parsed = google_fields(other, keep).unionByName(bing_fields(bing, keep))
+    parsed = response_fields(responses, keep)
     reason = (F.when(F.col("status") >= 300, "http_error")
               .when(F.col("_no_body"), "no_body")
               .when(~F.col("parses"), "bad_json")

@@ -25,65 +25,75 @@ def _body_parses(parsed) -> F.Column:
     return parsed.isNotNull() & parsed["_corrupt_record"].isNull()
 
 
-def google_fields(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Fields of the first result of a Google-shaped body.
-
-    postcode is the ``long_name`` of the first address component whose first
-    type contains ``postal_code`` (so an outward-only ``postal_code_prefix``
-    matches), latitude and longitude come from ``geometry.location``. An HTTP
-    status of 300 or more, a missing or unparsable body or an empty result list
-    gives NULL in all three; a missing field gives NULL for that field only.
-    Extra columns: ``parses`` and ``results`` (number of results) for reports.
-    """
-    keep = keep if keep is not None else [c for c in responses.columns if c != "body"]
-    # Parse once into a column; the fields below read that column, so the
-    # body is not parsed again inside each conditional branch.
-    parsed = spread(responses, "query").select(*keep, F.col("status").alias("_status"),
-                                               _parsed(schemas.GOOGLE_BODY).alias("_j"))
-    j = F.col("_j")
+def _google_parts(j):
+    """(postcode, latitude, longitude, results) of a parsed Google body column."""
     first = F.get(j["results"], 0)
     postal = F.get(F.filter(first["address_components"],
                             lambda comp: F.contains(F.get(comp["types"], 0), F.lit("postal_code"))), 0)
-    parses = _body_parses(j)
-    usable = (F.col("_status") < 300) & parses & (F.size(j["results"]) > 0)
-    kept = [c for c in parsed.columns if c not in ("_status", "_j")]
-    return parsed.select(
-        *kept,
-        F.when(usable, postal["long_name"]).alias("postcode"),
-        F.when(usable, first["geometry"]["location"]["lat"]).alias("latitude"),
-        F.when(usable, first["geometry"]["location"]["lng"]).alias("longitude"),
-        parses.alias("parses"),
-        F.coalesce(F.when(parses, F.size(j["results"])), F.lit(-1)).alias("results"),
-    )
+    return (postal["long_name"], first["geometry"]["location"]["lat"], first["geometry"]["location"]["lng"],
+            F.size(j["results"]))
 
 
-def bing_fields(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Fields of the first resource of the first resource set of a Bing-shaped body.
-
-    postcode is ``address.postalCode``; latitude and longitude are the first
-    and second coordinate of the first geocode point. Failure rules as for
-    :func:`google_fields`.
+def _bing_parts(j):
+    """(postcode, latitude, longitude, results) of a parsed Bing body column."""
+    resources = F.get(j["resourceSets"], 0)["resources"]
+    resource = F.get(resources, 0)
+    coords = F.get(resource["geocodePoints"], 0)["coordinates"]
+    return (resource["address"]["postalCode"], F.get(coords, 0), F.get(coords, 1),
+            F.coalesce(F.size(resources), F.lit(0)))
+
+
+def response_fields(responses: DataFrame, keep: list[str] | None = None, shape: str | None = None) -> DataFrame:
+    """Postcode and coordinates of every stored response, Google- or Bing-shaped by provider.
+
+    Google: from the first result, postcode is the ``long_name`` of the first
+    address component whose first type contains ``postal_code`` (so an
+    outward-only ``postal_code_prefix`` matches), coordinates come from
+    ``geometry.location``. Bing: from the first resource of the first
+    resource set, ``address.postalCode`` and the first geocode point's
+    coordinates. An HTTP status of 300 or more, a missing or unparsable body
+    or no result gives NULL in all three; a missing field gives NULL for that
+    field only. Extra columns for reports: ``parses`` and ``results`` (number
+    of results, -1 when the body does not parse).
+
+    One scan: each row's body is parsed once, with the schema of its provider
+    (or of ``shape``, "google" or "bing", when given), into a column that the
+    fields then read.
     """
     keep = keep if keep is not None else [c for c in responses.columns if c != "body"]
-    parsed = spread(responses, "query").select(*keep, F.col("status").alias("_status"),
-                                               _parsed(schemas.BING_BODY).alias("_j"))
-    j = F.col("_j")
-    resource = F.get(F.get(j["resourceSets"], 0)["resources"], 0)
-    coords = F.get(resource["geocodePoints"], 0)["coordinates"]
-    parses = _body_parses(j)
-    usable = (F.col("_status") < 300) & parses & resource.isNotNull()
-    kept = [c for c in parsed.columns if c not in ("_status", "_j")]
+    if shape is None:
+        is_bing = F.coalesce(F.col("provider") == "bing", F.lit(False))
+    else:
+        is_bing = F.lit(shape == "bing")
+    parsed = spread(responses, "query").select(
+        *keep, F.col("status").alias("_status"), is_bing.alias("_bing"),
+        F.when(is_bing, _parsed(schemas.BING_BODY)).alias("_b"),
+        F.when(~is_bing, _parsed(schemas.GOOGLE_BODY)).alias("_g"))
+    g, b = _google_parts(F.col("_g")), _bing_parts(F.col("_b"))
+    bing = F.col("_bing")
+    parses = F.when(bing, _body_parses(F.col("_b"))).otherwise(_body_parses(F.col("_g")))
+    results = F.when(parses, F.when(bing, b[3]).otherwise(g[3]))
+    usable = (F.col("_status") < 300) & parses & (results > 0)
+    kept = [c for c in parsed.columns if c not in ("_status", "_bing", "_b", "_g")]
     return parsed.select(
         *kept,
-        F.when(usable, resource["address"]["postalCode"]).alias("postcode"),
-        F.when(usable, F.get(coords, 0)).alias("latitude"),
-        F.when(usable, F.get(coords, 1)).alias("longitude"),
+        *[F.when(usable, F.when(bing, b[i]).otherwise(g[i])).alias(name)
+          for i, name in enumerate(["postcode", "latitude", "longitude"])],
         parses.alias("parses"),
-        F.coalesce(F.when(parses, F.coalesce(F.size(F.get(j["resourceSets"], 0)["resources"]), F.lit(0))),
-                   F.lit(-1)).alias("results"),
+        F.coalesce(results, F.lit(-1)).alias("results"),
     )
 
 
+def google_fields(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """:func:`response_fields` of responses read as Google-shaped bodies."""
+    return response_fields(responses, keep, shape="google")
+
+
+def bing_fields(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """:func:`response_fields` of responses read as Bing-shaped bodies."""
+    return response_fields(responses, keep, shape="bing")
+
+
 def geocode_google_fields(responses: DataFrame) -> DataFrame:
     """Every Google response row, duplicates kept: query, fetched_at, status, postcode, latitude, longitude."""
     rows = responses.where(F.col("provider") == "google")
@@ -108,8 +118,10 @@ def geocode_cache(responses: DataFrame) -> DataFrame:
     before the shuffle, so the heavily repeated query of a featured listing is
     reduced in every task rather than gathered in one.
     """
-    parsed = google_fields(responses.select("query", "provider", "status", "body", "fetched_at"),
-                           ["query", "provider", "status", "fetched_at", "body"])
+    # Only Google responses can be chosen, so only their bodies are parsed.
+    google = F.col("provider") == "google"
+    rows = responses.select("query", "provider", "status", "fetched_at", F.when(google, F.col("body")).alias("body"))
+    parsed = google_fields(rows, ["query", "provider", "status", "fetched_at", "body"])
     good = ((F.col("provider") == "google") & (F.col("status") < 300) & F.col("parses")
             & (F.col("results") > 0))
     order = F.struct((-F.unix_micros("fetched_at")).alias("t"), F.col("body").alias("b"))

@@ -39,6 +39,32 @@ def _attribute_of(tag, name: str):
     return F.when(tag.rlike(pattern), F.regexp_extract(tag, pattern, 1))
 
 
+def page_cards(pages: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per page: the ``keep`` columns and ``cards``, the page's cards in order.
+
+    ``cards`` is an array of struct(raw_id, raw_price, address) — empty for a
+    page without cards, NULL for a NULL page. Each card's text is scanned once
+    per element for its tag; the short tags found are read in a second pass
+    over the array, so no card is scanned twice.
+    """
+    clean = F.regexp_replace(F.col("html"), _COMMENT, "")
+    # A leading space keeps the text before the first card as element 0 even
+    # when a page starts with a card; element 0 is then dropped.
+    chunks = F.split(F.concat(F.lit(" "), clean), _CARD_START)
+    body = F.slice(chunks, 2, F.greatest(F.size(chunks) - 1, F.lit(0)))
+    tags = spread(pages, "page_id").select(*keep, F.transform(body, lambda c: F.struct(
+        F.regexp_substr(c, F.lit(_ANCHOR)).alias("a"),
+        F.regexp_substr(c, F.lit(_ADDRESS)).alias("d"),
+        F.regexp_substr(c, F.lit(_PRICE)).alias("p"))).alias("_tags"))
+    return tags.select(*keep, F.transform("_tags", lambda t: F.struct(
+        _attribute_of(t["a"], "id").alias("raw_id"),
+        trim_space(F.regexp_replace(t["p"], r"^<[^>]*>", "")).alias("raw_price"),
+        decode_entities(_attribute_of(t["d"], "title")).alias("address"))).alias("cards"))
+
+
+_PAGE_COLUMNS = ["page_id", "snapshot_date", "search_id", "page_no", "fetched_at"]
+
+
 def listing_cards(pages: DataFrame) -> DataFrame:
     """One row per card on every stored page, duplicates kept.
 
@@ -48,26 +74,8 @@ def listing_cards(pages: DataFrame) -> DataFrame:
     A missing element gives NULL. NULL pages, error pages and pages without
     cards give no rows.
     """
-    clean = F.regexp_replace(F.col("html"), _COMMENT, "")
-    # A leading space keeps the text before the first card as element 0 even
-    # when a page starts with a card.
-    chunks = F.split(F.concat(F.lit(" "), clean), _CARD_START)
-    exploded = (spread(pages.where(F.col("html").isNotNull()), "page_id")
-                .select("page_id", "snapshot_date", "search_id", "page_no", "fetched_at",
-                        F.posexplode(chunks).alias("card_pos", "chunk"))
-                .where(F.col("card_pos") > 0))
-    # Each card's text is scanned once per element; the short tags found are
-    # read in a second projection, so no card is scanned twice.
-    chunk = F.col("chunk")
-    tags = exploded.select(
-        "page_id", "snapshot_date", "search_id", "page_no", "fetched_at",
-        F.col("card_pos").cast("int").alias("card_pos"),
-        F.regexp_substr(chunk, F.lit(_ANCHOR)).alias("_anchor"),
-        F.regexp_substr(chunk, F.lit(_ADDRESS)).alias("_address"),
-        F.regexp_substr(chunk, F.lit(_PRICE)).alias("_price"))
-    return tags.select(
-        "page_id", "snapshot_date", "search_id", "page_no", "fetched_at", "card_pos",
-        _attribute_of(F.col("_anchor"), "id").alias("raw_id"),
-        trim_space(F.regexp_replace("_price", r"^<[^>]*>", "")).alias("raw_price"),
-        decode_entities(_attribute_of(F.col("_address"), "title")).alias("address"),
-    )
+    per_page = page_cards(pages.where(F.col("html").isNotNull()), _PAGE_COLUMNS)
+    return per_page.select(*_PAGE_COLUMNS, F.posexplode("cards").alias("_pos", "_card")).select(
+        *_PAGE_COLUMNS, (F.col("_pos") + 1).cast("int").alias("card_pos"),
+        F.col("_card.raw_id").alias("raw_id"), F.col("_card.raw_price").alias("raw_price"),
+        F.col("_card.address").alias("address"))
