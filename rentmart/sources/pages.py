@@ -73,9 +73,25 @@ def listing_cards(pages: DataFrame) -> DataFrame:
     trimmed) and address (title of the address element, entities decoded).
     A missing element gives NULL. NULL pages, error pages and pages without
     cards give no rows.
+
+    The page is cut into card texts which are exploded to rows first; each
+    card text is then scanned once per element, and the short tags found are
+    read in a second projection.
     """
-    per_page = page_cards(pages.where(F.col("html").isNotNull()), _PAGE_COLUMNS)
-    return per_page.select(*_PAGE_COLUMNS, F.posexplode("cards").alias("_pos", "_card")).select(
-        *_PAGE_COLUMNS, (F.col("_pos") + 1).cast("int").alias("card_pos"),
-        F.col("_card.raw_id").alias("raw_id"), F.col("_card.raw_price").alias("raw_price"),
-        F.col("_card.address").alias("address"))
+    clean = F.regexp_replace(F.col("html"), _COMMENT, "")
+    chunks = F.split(F.concat(F.lit(" "), clean), _CARD_START)
+    exploded = (spread(pages.where(F.col("html").isNotNull()), "page_id")
+                .select(*_PAGE_COLUMNS, F.posexplode(chunks).alias("card_pos", "chunk"))
+                .where(F.col("card_pos") > 0))
+    chunk = F.col("chunk")
+    tags = exploded.select(
+        *_PAGE_COLUMNS, F.col("card_pos").cast("int").alias("card_pos"),
+        F.regexp_substr(chunk, F.lit(_ANCHOR)).alias("_anchor"),
+        F.regexp_substr(chunk, F.lit(_ADDRESS)).alias("_address"),
+        F.regexp_substr(chunk, F.lit(_PRICE)).alias("_price"))
+    return tags.select(
+        *_PAGE_COLUMNS, "card_pos",
+        _attribute_of(F.col("_anchor"), "id").alias("raw_id"),
+        trim_space(F.regexp_replace("_price", r"^<[^>]*>", "")).alias("raw_price"),
+        decode_entities(_attribute_of(F.col("_address"), "title")).alias("address"),
+    )
