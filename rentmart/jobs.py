@@ -22,6 +22,7 @@ from rentmart.session import run_dir, staged
 from rentmart.sources import feeds, geocoder, pages
 from rentmart.sources import areas as area_src
 from rentmart.sources.tables import Tables
+from rentmart.streaming import episodes as stream_episodes
 from rentmart.streaming import facts as stream_facts
 from rentmart.streaming import feeds as stream_feeds
 from rentmart.streaming import ingest as stream_ingest
@@ -622,3 +623,9 @@ def stream_geocode_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     t, run = _t(spark, data_dir), run_dir(spark, "stream_geocode_enrich")
     return stream_pages.stream_geocode_enrich(spark, data_dir, t.geocode_responses, run,
                                              file_pattern="listing_pages.parquet")
+
+
+def stream_listing_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing episodes kept current from a stream of rent rows."""
+    run = run_dir(spark, "stream_listing_episodes")
+    return stream_episodes.stream_listing_episodes(spark, data_dir, run, file_pattern="rents.parquet")

@@ -23,16 +23,17 @@ from rentmart.streaming import ingest as stream_ingest
 from rentmart.streaming import pages as stream_pages
 
 
-def _land(src: str, folder, sort_keys, parts: int, start: int = 0, stop: int | None = None) -> str:
+def _land(src: str, folder, sort_keys, parts: int, start: int = 0, stop: int | None = None,
+          prefix: str = "part", first_time: int = 1_700_000_000) -> str:
     """Write the rows of ``src`` in ``sort_keys`` order as ``parts`` files, oldest first."""
     table = pq.read_table(src)
     table = table.take(pc.sort_indices(table, sort_keys=[(k, "ascending") for k in sort_keys]))
     folder.mkdir(parents=True, exist_ok=True)
     size = -(-table.num_rows // parts)
     for i in range(start, parts if stop is None else stop):
-        path = folder / f"part-{i:04d}.parquet"
+        path = folder / f"{prefix}-{i:04d}.parquet"
         pq.write_table(table.slice(i * size, size), path)
-        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+        os.utime(path, (first_time + i, first_time + i))
     return str(folder)
 
 
@@ -132,3 +133,17 @@ def test_stream_page_counts_and_enrichment(spark, small_dir, tmp_path):
     batch = geocoded_listings(listing_cards(t.listing_pages), geocode_cache(t.geocode_responses))
     cols = ["page_id", "card_pos", "address", "postcode", "latitude", "longitude"]
     assert _rows(enriched, cols) == _rows(batch, cols)
+
+
+def test_stream_listing_episodes_equal_batch(spark, small_dir, tmp_path):
+    from rentmart.operators import market
+    from rentmart.streaming import episodes as stream_episodes
+    t = Tables(spark, small_dir)
+    # Rows land ordered by listing, not by date, so later files carry earlier
+    # dates; then part of the rows arrive a second time.
+    landing = _land(f"{small_dir}/rents.parquet", tmp_path / "rents", ["prop_id", "date"], parts=3)
+    _land(f"{small_dir}/rents.parquet", tmp_path / "rents", ["date"], parts=2, start=1, prefix="again",
+          first_time=1_700_000_100)
+    got = stream_episodes.stream_listing_episodes(spark, landing, str(tmp_path / "state"), max_files_per_trigger=1)
+    cols = ["prop_id", "episode", "start_date", "end_date", "snapshots", "min_price", "max_price"]
+    assert _rows(got, cols) == _rows(market.listing_episodes(t.rents), cols)
