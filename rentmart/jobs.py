@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rentmart.functions import dates as _dates
 from rentmart.functions import numeric as _numeric
@@ -117,14 +118,15 @@ def mart_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- raw inputs and loads -------------------------------------------------
 
 
-# Default run date of the feed jobs: the last scheduled run of the stored data.
-DEFAULT_RUN_DATE = "2024-12-30"
-
-
 def _day(value) -> _dt.date:
     return value if isinstance(value, _dt.date) else _dt.date.fromisoformat(value)
 
 
+def _latest_run(df: DataFrame) -> _dt.date:
+    """The latest run recorded in a feed table: the default run date of the feed jobs."""
+    return df.agg(F.max("run_date")).first()[0]
+
+
 def _cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.listing_cards(_t(spark, data_dir).listing_pages)
 
@@ -228,14 +230,20 @@ def new_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.new_rates(feeds.rates_csv(t.rate_downloads), t.interest_rates)
 
 
-def rates_high_water(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
-    """Date the next rate download starts from."""
-    return load.rates_high_water(_t(spark, data_dir).interest_rates, _day(run_date))
+def rates_high_water(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame:
+    """Date the next rate download starts from (run date: default the latest recorded download run)."""
+    t = _t(spark, data_dir)
+    run_date = _latest_run(t.rate_downloads) if run_date is None else _day(run_date)
+    return load.rates_high_water(t.interest_rates, run_date)
+
 
+def rates_in_window(spark: SparkSession, data_dir: str, lo=None, hi=None) -> DataFrame:
+    """Downloaded rate rows between the high-water date and the run date, both inclusive.
 
-def rates_in_window(spark: SparkSession, data_dir: str, lo=None, hi=DEFAULT_RUN_DATE) -> DataFrame:
-    """Downloaded rate rows between the high-water date and the run date, both inclusive."""
+    Defaults: hi is the latest recorded download run, lo the high-water date for it.
+    """
     t = _t(spark, data_dir)
+    hi = _latest_run(t.rate_downloads) if hi is None else _day(hi)
     if lo is None:
         lo = load.rates_high_water(t.interest_rates, _day(hi)).first()["high_water"]
     return load.rates_in_window(feeds.rates_csv(t.rate_downloads), _day(lo), _day(hi))
@@ -252,9 +260,10 @@ def new_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.new_closes(feeds.latest_close(t.quote_feed), t.index_close)
 
 
-def quote_history(spark: SparkSession, data_dir: str, as_of=DEFAULT_RUN_DATE) -> DataFrame:
-    """Bars of the five latest trading dates before the run date, as then known."""
-    return feeds.quote_history(_t(spark, data_dir).quote_feed, _day(as_of))
+def quote_history(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Bars of the five latest trading dates before the run date (default: the latest feed run), as then known."""
+    quotes = _t(spark, data_dir).quote_feed
+    return feeds.quote_history(quotes, _latest_run(quotes) if as_of is None else _day(as_of))
 
 
 # --- scalar functions over whole tables ----------------------------------
