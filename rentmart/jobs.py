@@ -338,7 +338,7 @@ def rent_trend(spark: SparkSession, data_dir: str, areas=None) -> DataFrame:
 def rent_with_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overall rent per date beside the latest interest rate and index close."""
     t, fact = _fact_and_tables(spark, data_dir)
-    return dashboard.rent_with_indicators(fact, t.interest_rates, t.index_close)
+    return dashboard.rent_with_indicators(fact, t.interest_rates, t.index_close, t.rents)
 
 
 def monthly_area_rent(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,13 +66,18 @@ def as_of(dates: DataFrame, series: DataFrame, value_cols: list[str], prefix_dat
         "date", *[F.col("_v")[c].alias(c) for c in [prefix_date] + value_cols])
 
 
-def rent_with_indicators(fact: DataFrame, interest_rates: DataFrame, index_close: DataFrame) -> DataFrame:
+def rent_with_indicators(fact: DataFrame, interest_rates: DataFrame, index_close: DataFrame,
+                         rents: DataFrame | None = None) -> DataFrame:
     """Overall rent per snapshot date beside the latest rate and index close on or before it.
 
+    One row per distinct date of ``rents`` (or of the fact when rents are not
+    given); a date without an overall fact row keeps NULL measures.
     Columns: date, avg_price, median_price, num_properties, rate_date, rate, close_date, close.
     """
     overall = fact.where(F.col("area_code") == config.ALL_AREA).select(
         "date", "avg_price", "median_price", "num_properties")
+    if rents is not None:
+        overall = rents.select("date").distinct().join(overall, "date", "left")
     rate = as_of(overall, interest_rates.select("date", F.col("IUMSOIA").alias("rate")), ["rate"], "rate_date")
     close = as_of(overall, index_close.select("date", "close"), ["close"], "close_date")
     return (overall.join(rate, "date", "left").join(close, "date", "left")
@@ -103,11 +108,13 @@ GROUP BY c.area_code, c.district
 """
 
 RENT_WITH_INDICATORS_SQL = """
-WITH overall AS (
+WITH fact AS (
   SELECT r.date, CAST(CAST(sum(price) AS BIGINT) // count(price) AS INTEGER) AS avg_price,
          CAST(trunc(quantile_cont(price, 0.5)) AS INTEGER) AS median_price,
          CAST(count(*) AS INTEGER) AS num_properties
-  FROM rents r JOIN homes h ON r.prop_id = h.prop_id GROUP BY r.date)
+  FROM rents r JOIN homes h ON r.prop_id = h.prop_id GROUP BY r.date),
+overall AS (SELECT d.date, f.avg_price, f.median_price, f.num_properties
+            FROM (SELECT DISTINCT date FROM rents) d LEFT JOIN fact f ON f.date = d.date)
 SELECT o.date, o.avg_price, o.median_price, o.num_properties,
        (SELECT max(i.date) FROM interest_rates i WHERE i.date <= o.date) AS rate_date,
        (SELECT i.IUMSOIA FROM interest_rates i WHERE i.date = (SELECT max(i2.date) FROM interest_rates i2

@@ -113,3 +113,21 @@ def test_table_scan_refuses_misfit(spark, tmp_path):
     spark.createDataFrame([(1, "a")], "prop_id bigint, address string").write.parquet(str(missing))
     with pytest.raises(ValueError, match="missing column postcode"):
         read_table(spark, str(missing), schemas.HOMES, "homes")
+
+
+def test_indicators_keep_dates_without_homes(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from rentmart import schemas
+    homes, rents, areas = frames(spark)
+    orphan_day = dt.date(2023, 9, 8)
+    rents = rents.unionByName(spark.createDataFrame([(99, orphan_day, 1000)], schemas.RENTS))
+    rates = spark.createDataFrame([(dt.date(2023, 9, 2), Decimal("5.1"))], schemas.INTEREST_RATES)
+    closes = spark.createDataFrame([(dt.date(2023, 8, 31), Decimal("450.5"))], schemas.INDEX_CLOSE)
+    fact = facts.property_fact(rents, homes, areas)
+    rows = {r.date: r for r in dashboard.rent_with_indicators(fact, rates, closes, rents).collect()}
+    assert set(rows) == {D1, D2, orphan_day}
+    assert rows[orphan_day].num_properties is None and rows[orphan_day].rate_date == dt.date(2023, 9, 2)
+    assert rows[D1].rate is None and rows[D1].close_date == dt.date(2023, 8, 31)
+    assert rows[D2].avg_price == 2500
