@@ -11,37 +11,32 @@ from rentmart.functions.text import outward_code, parse_listing_id, parse_price
 from rentmart.sources.areas import area_lookup
 from rentmart.sources.feeds import RATES_CSV_SQL
 from rentmart.sources.geocoder import response_fields
-from rentmart.sources.pages import page_cards
+from rentmart.sources.pages import card_fields, card_texts
 
 
 def page_parse_report(pages: DataFrame) -> DataFrame:
     """Per crawl (snapshot_date, search_id): pages, NULL pages, pages without cards, cards,
     unreadable ids, missing prices and unparsed prices.
 
-    Each page is read and parsed once; its card counts come from array
-    functions over the page's cards, so there is no second read of the page
-    text and no join.
+    One scan of the pages: each page yields one row per card plus one row for
+    the page itself, and a single aggregation by crawl (combined map-side)
+    counts both, so there is no second read of the page text and no join.
     """
-    per_page = page_cards(pages, ["snapshot_date", "search_id", "html"])
-    cards = F.col("cards")
-
-    def count_where(pred):
-        return F.coalesce(F.size(F.filter(cards, pred)), F.lit(0))
-
-    stats = per_page.select(
-        "snapshot_date", "search_id", F.col("html").isNull().alias("_null"),
-        F.coalesce(F.size(cards), F.lit(0)).alias("_cards"),
-        count_where(lambda c: parse_listing_id(c["raw_id"]).isNull()).alias("_bad_ids"),
-        count_where(lambda c: c["raw_price"].isNull()).alias("_missing"),
-        count_where(lambda c: c["raw_price"].isNotNull() & parse_price(c["raw_price"]).isNull()).alias("_unparsed"))
-    return stats.groupBy("snapshot_date", "search_id").agg(
-        F.count(F.lit(1)).alias("pages"),
-        F.count(F.when(F.col("_null"), 1)).alias("null_pages"),
-        F.count(F.when(~F.col("_null") & (F.col("_cards") == 0), 1)).alias("pages_without_cards"),
-        F.sum("_cards").cast("long").alias("cards"),
-        F.sum("_bad_ids").cast("long").alias("bad_ids"),
-        F.sum("_missing").cast("long").alias("missing_prices"),
-        F.sum("_unparsed").cast("long").alias("unparsed_prices"))
+    keep = ["snapshot_date", "search_id", "_null", "_n_cards", "card_pos"]
+    texts = card_texts(pages.withColumn("_null", F.col("html").isNull()),
+                       ["snapshot_date", "search_id", "_null"], outer=True)
+    rows = card_fields(texts, keep)
+    page = F.coalesce(F.col("card_pos"), F.lit(0)) == 0
+    card = ~page
+    raw_id, raw_price = F.col("raw_id"), F.col("raw_price")
+    return rows.groupBy("snapshot_date", "search_id").agg(
+        F.count(F.when(page, 1)).alias("pages"),
+        F.count(F.when(page & F.col("_null"), 1)).alias("null_pages"),
+        F.count(F.when(page & ~F.col("_null") & (F.col("_n_cards") == 0), 1)).alias("pages_without_cards"),
+        F.count(F.when(card, 1)).alias("cards"),
+        F.count(F.when(card & parse_listing_id(raw_id).isNull(), 1)).alias("bad_ids"),
+        F.count(F.when(card & raw_price.isNull(), 1)).alias("missing_prices"),
+        F.count(F.when(card & raw_price.isNotNull() & parse_price(raw_price).isNull(), 1)).alias("unparsed_prices"))
 
 
 def geocode_failures(responses: DataFrame) -> DataFrame:

@@ -39,30 +39,48 @@ def _attribute_of(tag, name: str):
     return F.when(tag.rlike(pattern), F.regexp_extract(tag, pattern, 1))
 
 
-def page_cards(pages: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per page: the ``keep`` columns and ``cards``, the page's cards in order.
+_PAGE_COLUMNS = ["page_id", "snapshot_date", "search_id", "page_no", "fetched_at"]
+
+
+def card_texts(pages: DataFrame, keep: list[str], outer: bool = False) -> DataFrame:
+    """Cut every page into card texts: ``keep`` columns, ``card_pos`` and ``chunk`` per card.
 
-    ``cards`` is an array of struct(raw_id, raw_price, address) — empty for a
-    page without cards, NULL for a NULL page. Each card's text is scanned once
-    per element for its tag; the short tags found are read in a second pass
-    over the array, so no card is scanned twice.
+    With ``outer`` every page also keeps one row with ``card_pos`` 0 (NULL
+    for a NULL page) and ``_n_cards``, its number of cards, for page-level
+    counts from the same scan. The comment removal and the split run once
+    per page.
     """
     clean = F.regexp_replace(F.col("html"), _COMMENT, "")
     # A leading space keeps the text before the first card as element 0 even
-    # when a page starts with a card; element 0 is then dropped.
+    # when a page starts with a card.
     chunks = F.split(F.concat(F.lit(" "), clean), _CARD_START)
-    body = F.slice(chunks, 2, F.greatest(F.size(chunks) - 1, F.lit(0)))
-    tags = spread(pages, "page_id").select(*keep, F.transform(body, lambda c: F.struct(
-        F.regexp_substr(c, F.lit(_ANCHOR)).alias("a"),
-        F.regexp_substr(c, F.lit(_ADDRESS)).alias("d"),
-        F.regexp_substr(c, F.lit(_PRICE)).alias("p"))).alias("_tags"))
-    return tags.select(*keep, F.transform("_tags", lambda t: F.struct(
-        _attribute_of(t["a"], "id").alias("raw_id"),
-        trim_space(F.regexp_replace(t["p"], r"^<[^>]*>", "")).alias("raw_price"),
-        decode_entities(_attribute_of(t["d"], "title")).alias("address"))).alias("cards"))
+    if not outer:
+        exploded = (spread(pages.where(F.col("html").isNotNull()), "page_id")
+                    .select(*keep, F.posexplode(chunks).alias("card_pos", "chunk"))
+                    .where(F.col("card_pos") > 0))
+        return exploded.select(*keep, F.col("card_pos").cast("int").alias("card_pos"), "chunk")
+    split = spread(pages, "page_id").select(*keep, chunks.alias("_chunks"))
+    return split.select(*keep, (F.size("_chunks") - 1).alias("_n_cards"),
+                        F.posexplode_outer("_chunks").alias("card_pos", "chunk"))
 
 
-_PAGE_COLUMNS = ["page_id", "snapshot_date", "search_id", "page_no", "fetched_at"]
+def card_fields(texts: DataFrame, keep: list[str]) -> DataFrame:
+    """raw_id, raw_price and address of each card text (NULL chunk gives NULL fields).
+
+    Each card text is scanned once per element; the short tags found are read
+    in a second projection, so no card is scanned twice.
+    """
+    chunk = F.col("chunk")
+    tags = texts.select(
+        *keep, F.regexp_substr(chunk, F.lit(_ANCHOR)).alias("_anchor"),
+        F.regexp_substr(chunk, F.lit(_ADDRESS)).alias("_address"),
+        F.regexp_substr(chunk, F.lit(_PRICE)).alias("_price"))
+    return tags.select(
+        *keep,
+        _attribute_of(F.col("_anchor"), "id").alias("raw_id"),
+        trim_space(F.regexp_replace("_price", r"^<[^>]*>", "")).alias("raw_price"),
+        decode_entities(_attribute_of(F.col("_address"), "title")).alias("address"),
+    )
 
 
 def listing_cards(pages: DataFrame) -> DataFrame:
@@ -74,24 +92,8 @@ def listing_cards(pages: DataFrame) -> DataFrame:
     A missing element gives NULL. NULL pages, error pages and pages without
     cards give no rows.
 
-    The page is cut into card texts which are exploded to rows first; each
-    card text is then scanned once per element, and the short tags found are
-    read in a second projection.
+    The page is cut into card texts which are exploded to rows first, then
+    each card's fields are read.
     """
-    clean = F.regexp_replace(F.col("html"), _COMMENT, "")
-    chunks = F.split(F.concat(F.lit(" "), clean), _CARD_START)
-    exploded = (spread(pages.where(F.col("html").isNotNull()), "page_id")
-                .select(*_PAGE_COLUMNS, F.posexplode(chunks).alias("card_pos", "chunk"))
-                .where(F.col("card_pos") > 0))
-    chunk = F.col("chunk")
-    tags = exploded.select(
-        *_PAGE_COLUMNS, F.col("card_pos").cast("int").alias("card_pos"),
-        F.regexp_substr(chunk, F.lit(_ANCHOR)).alias("_anchor"),
-        F.regexp_substr(chunk, F.lit(_ADDRESS)).alias("_address"),
-        F.regexp_substr(chunk, F.lit(_PRICE)).alias("_price"))
-    return tags.select(
-        *_PAGE_COLUMNS, "card_pos",
-        _attribute_of(F.col("_anchor"), "id").alias("raw_id"),
-        trim_space(F.regexp_replace("_price", r"^<[^>]*>", "")).alias("raw_price"),
-        decode_entities(_attribute_of(F.col("_address"), "title")).alias("address"),
-    )
+    keep = _PAGE_COLUMNS + ["card_pos"]
+    return card_fields(card_texts(pages, _PAGE_COLUMNS), keep)

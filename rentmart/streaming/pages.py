@@ -9,7 +9,7 @@ from rentmart import schemas
 from rentmart.functions.text import parse_listing_id
 from rentmart.plans.ingest import write_geocode_cache
 from rentmart.sources.geocoder import geocoded_listings
-from rentmart.sources.pages import listing_cards, page_cards
+from rentmart.sources.pages import card_fields, card_texts, listing_cards
 from rentmart.streaming.common import file_stream, run_until_caught_up
 
 
@@ -18,8 +18,8 @@ def stream_crawl_counts(spark: SparkSession, pages_path: str, state_dir: str,
         file_pattern: str | None = None) -> DataFrame:
     """Running cards, distinct listings and pages per crawl; returns the counts after catching up.
 
-    Each micro-batch parses its pages once and writes one row per page (card
-    count and distinct listing ids) into a folder named by the batch id,
+    Each micro-batch parses its pages once and writes one small row per page
+    and per card (its listing id) into a folder named by the batch id,
     replacing it on a replay, so a batch counts once. The totals are an
     aggregation over those rows; late pages count under their own snapshot
     date.
@@ -27,13 +27,13 @@ def stream_crawl_counts(spark: SparkSession, pages_path: str, state_dir: str,
     stream = file_stream(spark, pages_path, schemas.LISTING_PAGES, max_files_per_trigger, file_pattern)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        # One row per page: its card count and the distinct listing ids on it.
-        per_page = page_cards(batch, ["snapshot_date", "search_id"]).select(
-            "snapshot_date", "search_id", F.coalesce(F.size("cards"), F.lit(0)).alias("cards"),
-            F.coalesce(F.array_distinct(F.filter(F.transform("cards", lambda c: parse_listing_id(c["raw_id"])),
-                                                 lambda x: x.isNotNull())),
-                       F.array().cast("array<bigint>")).alias("prop_ids"))
-        per_page.write.mode("overwrite").parquet(f"{state_dir}/pages/batch_id={batch_id}")
+        # One small row per page (card_pos 0 or NULL) and per card (its listing id).
+        texts = card_texts(batch, ["snapshot_date", "search_id"], outer=True)
+        rows = card_fields(texts, ["snapshot_date", "search_id", "card_pos"])
+        is_page = F.coalesce(F.col("card_pos"), F.lit(0)) == 0
+        (rows.select("snapshot_date", "search_id", is_page.alias("is_page"),
+                     F.when(~is_page, parse_listing_id("raw_id")).alias("prop_id"))
+         .write.mode("overwrite").parquet(f"{state_dir}/rows/batch_id={batch_id}"))
 
     run_until_caught_up(stream.writeStream.foreachBatch(each_batch), f"{state_dir}/checkpoint")
     return read_crawl_counts(spark, state_dir)
@@ -41,14 +41,11 @@ def stream_crawl_counts(spark: SparkSession, pages_path: str, state_dir: str,
 
 def read_crawl_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     """Current totals: snapshot_date, search_id, cards, listings, pages."""
-    per_page = spark.read.parquet(f"{state_dir}/pages")
-    totals = per_page.groupBy("snapshot_date", "search_id").agg(
-        F.sum("cards").cast("long").alias("cards"), F.count(F.lit(1)).alias("pages"))
-    listings = (per_page.select("snapshot_date", "search_id", F.explode("prop_ids").alias("prop_id"))
-                .groupBy("snapshot_date", "search_id").agg(F.count_distinct("prop_id").alias("listings")))
-    return (totals.join(listings, ["snapshot_date", "search_id"], "left")
-            .select("snapshot_date", "search_id", "cards", F.coalesce("listings", F.lit(0)).alias("listings"),
-                    "pages"))
+    rows = spark.read.parquet(f"{state_dir}/rows")
+    return rows.groupBy("snapshot_date", "search_id").agg(
+        F.count(F.when(~F.col("is_page"), 1)).alias("cards"),
+        F.count_distinct("prop_id").alias("listings"),
+        F.count(F.when(F.col("is_page"), 1)).alias("pages"))
 
 
 def stream_geocode_enrich(spark: SparkSession, pages_path: str, responses: DataFrame, state_dir: str,
