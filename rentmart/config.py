@@ -30,8 +30,8 @@ RATE_CSV_DATE_PATTERN = "dd MMM yyyy"
 # Number of latest trading days the quote feed returns per request.
 QUOTE_HISTORY_DAYS = 5
 
-# Default listed areas of the original South West London study: outward code
-# and district, in the order they were first defined.
+# Default listed areas: fourteen South West London outward codes and their
+# districts.
 DEFAULT_AREAS = [
     ("SW2", "Brixton"),
     ("SW4", "Clapham"),
