@@ -85,3 +85,33 @@ def test_register_views(spark, small_dir):
                            "date_dim_view", "current_properties_view"}
     assert counts["property_fact_view"] == counts["property_area_fact_view"] + counts["property_all_fact_view"]
     assert spark.sql("SELECT count(*) FROM property_fact_view").first()[0] == counts["property_fact_view"]
+
+
+def test_scheduled_run_retries_once_and_guards_the_mart(spark, small_dir, tmp_path, monkeypatch):
+    from rentmart.plans import schedule
+    t = Tables(spark, small_dir)
+    real_ingest = schedule.snapshot_ingest
+    calls = {"n": 0}
+
+    def flaky(*args, **kwargs):
+        calls["n"] += 1
+        if calls["n"] == 1:
+            raise RuntimeError("executor lost")  # made up for the test
+        return real_ingest(*args, **kwargs)
+
+    monkeypatch.setattr(schedule, "snapshot_ingest", flaky)
+    tables = ingest.base_tables(small_dir, str(tmp_path / "tables"))
+    root = str(tmp_path / "mart")
+    fact = schedule.scheduled_run(spark, _inputs(t), tables, t.area_codes, str(tmp_path / "run"), root)
+    assert calls["n"] == 2
+    expected = mart.facts.property_fact(tables["rents"].read(spark), tables["homes"].read(spark), t.area_codes)
+    assert sorted(map(tuple, fact.collect())) == sorted(map(tuple, expected.collect()))
+
+    def broken(*args, **kwargs):
+        raise RuntimeError("source unreadable")  # made up for the test
+
+    monkeypatch.setattr(schedule, "snapshot_ingest", broken)
+    root2 = str(tmp_path / "mart2")
+    with pytest.raises(RuntimeError):
+        schedule.scheduled_run(spark, _inputs(t), tables, t.area_codes, str(tmp_path / "run2"), root2)
+    assert mart.published_version(spark, root2) is None
