@@ -197,10 +197,8 @@ def first_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid first-seen properties not yet in homes."""
-    t = _t(spark, data_dir)
-    candidates = load.property_candidates(load.parsed_cards(t.listing_pages),
-                                          geocoder.geocode_cache(t.geocode_responses))
-    return load.new_properties(candidates, t.homes)
+    t, cards, cache = _load_inputs(spark, data_dir)
+    return load.new_properties(load.property_candidates(cards, cache), t.homes)
 
 
 def new_prices(spark: SparkSession, data_dir: str) -> DataFrame:

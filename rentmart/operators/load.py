@@ -22,6 +22,37 @@ from rentmart.sources.geocoder import geocode_cache, geocoded_listings
 from rentmart.sources.pages import listing_cards
 
 
+# Most distinct keys a load hands to every task when it looks them up in a
+# large table (homes, rents); above it the lookup is a shuffled join.
+BROADCAST_KEYS_MAX = 5_000_000
+
+
+def _found_keys(batch: DataFrame, table: DataFrame, keys: list[str],
+                max_broadcast: int = BROADCAST_KEYS_MAX) -> DataFrame | None:
+    """Keys of ``batch`` present in ``table``, or None when the batch has too many keys.
+
+    The batch's distinct keys are counted first; when there are at most
+    ``max_broadcast`` of them they are broadcast and ``table`` is semi-joined
+    against them, so the large table is scanned but not shuffled.
+    """
+    batch_keys = batch.select(*keys).distinct()
+    if batch_keys.count() > max_broadcast:
+        return None
+    return table.select(*keys).join(F.broadcast(batch_keys), keys, "left_semi")
+
+
+def without_known_keys(batch: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``batch`` whose key is not in ``table`` (see :func:`_found_keys`)."""
+    found = _found_keys(batch, table, keys)
+    return batch.join(table.select(*keys) if found is None else found, keys, "left_anti")
+
+
+def with_known_keys(batch: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``batch`` whose key is in ``table`` (see :func:`_found_keys`)."""
+    found = _found_keys(batch, table, keys)
+    return batch.join(table.select(*keys) if found is None else found, keys, "left_semi")
+
+
 def parsed_cards(pages: DataFrame) -> DataFrame:
     """Every card with its parsed listing id and monthly price (no geocoding).
 
@@ -131,7 +162,7 @@ def rejection_reason() -> Column:
 def new_properties(candidates: DataFrame, homes: DataFrame) -> DataFrame:
     """Valid first-seen candidates whose id is not yet in homes; known ids are never updated."""
     valid = candidates.where(rejection_reason().isNull())
-    return (valid.join(homes.select("prop_id"), "prop_id", "left_anti")
+    return (without_known_keys(valid, homes, ["prop_id"])
             .select("prop_id", "address", "postcode", "latitude", "longitude"))
 
 
@@ -160,9 +191,8 @@ def new_prices(prices: DataFrame, rents: DataFrame, known_ids: DataFrame) -> Dat
     ``known_ids`` holds the ids of homes plus those of the properties being
     inserted in the same load.
     """
-    return (prices.join(rents_on_dates_of(rents, prices), ["prop_id", "date"], "left_anti")
-            .join(known_ids.select("prop_id"), "prop_id", "left_semi")
-            .select("prop_id", "date", "price"))
+    fresh = prices.join(rents_on_dates_of(rents, prices), ["prop_id", "date"], "left_anti")
+    return with_known_keys(fresh, known_ids, ["prop_id"]).select("prop_id", "date", "price")
 
 
 def constraint_violations(table: DataFrame, candidates: DataFrame, prices: DataFrame,
@@ -177,14 +207,14 @@ def constraint_violations(table: DataFrame, candidates: DataFrame, prices: DataF
     bad_ids = table.where(F.col("prop_id").isNull()).select(
         F.lit("cards").alias("table_name"), F.col("prop_id").cast("long").alias("prop_id"),
         F.col("snapshot_date").alias("date"), "page_id", "card_pos", F.lit("bad_id").alias("reason"))
-    invalid = (candidates.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
-               .join(homes.select("prop_id"), "prop_id", "left_anti")
+    invalid = (without_known_keys(candidates.withColumn("reason", rejection_reason())
+                                  .where(F.col("reason").isNotNull()), homes, ["prop_id"])
                .select(F.lit("homes").alias("table_name"), "prop_id", F.lit(None).cast("date").alias("date"),
                        "page_id", "card_pos", "reason"))
     valid_ids = candidates.where(rejection_reason().isNull()).select("prop_id")
     known = homes.select("prop_id").unionByName(valid_ids)
-    orphans = (prices.join(rents_on_dates_of(rents, prices), ["prop_id", "date"], "left_anti")
-               .join(known, "prop_id", "left_anti")
+    orphans = (without_known_keys(prices.join(rents_on_dates_of(rents, prices), ["prop_id", "date"], "left_anti"),
+                                  known, ["prop_id"])
                .select(F.lit("rents").alias("table_name"), "prop_id", "date", "page_id", "card_pos",
                        F.lit("orphan").alias("reason")))
     return bad_ids.unionByName(invalid).unionByName(orphans)
