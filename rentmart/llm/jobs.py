@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentmart.llm.pieces import decode_pieces, encode_pieces
+from rentmart.llm.repeats import remove_repeats
 from rentmart.llm.search import top_k
 from rentmart.llm.sharding import assign_shards
+from rentmart.llm.simhash import near_copies
 from rentmart.llm.token_counts import token_counts
 from rentmart.llm.token_files import read_token_files, write_token_files
 from rentmart.llm.url_filter import judge_urls
@@ -23,6 +25,8 @@ from rentmart.sources.tables import table_path
 TOKEN_LIMIT = 1024
 SHARDS = 40
 END_ID = 2
+COPY_WORDS, COPY_BITS = 4, 4
+REPEAT_WORDS = 50
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
 
@@ -58,6 +62,20 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
 
 
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the smallest id among its near copies."""
+    found = near_copies(table(spark, data_dir, "documents"), run_dir(spark, "near_copies"), words=COPY_WORDS, distance=COPY_BITS)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document earlier ones already have in runs of fifty, and a digest of the rest."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    whole = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return remove_repeats(docs, window=REPEAT_WORDS).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.coalesce("kept", whole), 256).alias("kept_sha256"))
+
+
 def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents' ids to plane files and describe each document as read back."""
     folder = f"{run_dir(spark, 'token_files')}/ids"

@@ -95,7 +95,7 @@ def top_k(vectors: DataFrame, queries: Column, k: int, *, id_col: str = "vec_id"
         """Each block of queries beside each block of candidates."""
         blocks = asking.join(state, "id").select("id", "vector", "low", "width").mapInArrow(_blocks, BLOCK)
         blocks = blocks.select(F.col("dim"), F.struct("ids", "vectors", "low", "width", "dim").alias("query"),
-                               F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).cast("long").alias("part"))
+                               F.explode(F.sequence(F.lit(0).cast("long"), F.lit(spread - 1).cast("long"))).alias("part"))
         beside = candidates.select("dim", "part", F.struct("ids", "vectors", "dim").alias("candidate"))
         return beside.join(blocks, ["dim", "part"]).select("query", "candidate").mapInArrow(work, schema)
 
