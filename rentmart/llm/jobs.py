@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentmart.llm.decontaminate import find_leaks
 from rentmart.llm.pieces import decode_pieces, encode_pieces
 from rentmart.llm.repeats import remove_repeats
 from rentmart.llm.search import top_k
@@ -18,6 +19,7 @@ from rentmart.llm.sharding import assign_shards
 from rentmart.llm.simhash import near_copies
 from rentmart.llm.token_counts import token_counts
 from rentmart.llm.token_files import read_token_files, write_token_files
+from rentmart.llm.toxicity import ToxicityModel, fit_toxicity, toxicity
 from rentmart.llm.url_filter import judge_urls
 from rentmart.session import run_dir
 from rentmart.sources.tables import table_path
@@ -56,6 +58,31 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")}))
 
 
+def held_out(doc_id: Column) -> Column:
+    """A fifth of all documents, by their ids; their labels are never learned from."""
+    return F.crc32(doc_id.cast("string")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """Learned from the labels of the other four fifths."""
+    labels = table(spark, data_dir, "labels").where(~held_out(F.col("doc_id")))
+    return fit_toxicity(docs, labels, run_dir(spark, "toxicity"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity_model(spark, docs, data_dir)
+    return (docs.select("doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"),
+                        toxicity(F.col("text"), model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold an item of the benchmark, copied or paraphrased."""
+    return find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
