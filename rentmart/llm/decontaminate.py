@@ -1,7 +1,7 @@
 """Benchmark items in documents, found in a latent semantic space.
 
 Documents and items are cut into overlapping passages, weighted by TF-IDF over
-the words of the items. One pass over all documents gives a randomised singular
+the rarest words of each item. One pass over all documents gives a randomised singular
 value decomposition of their passages; another compares each passage with all
 items by cosine in the space of the leading singular vectors, which also brings
 up paraphrases. A candidate counts once the longest common subsequence of words
@@ -23,10 +23,10 @@ from rentmart.llm.segments import Memo
 from rentmart.llm.toxicity import EDGES
 
 HALF = 32  # words; a passage is two halves, and the next one starts a half later
-RANK, EXTRA = 96, 16
-COMMON = 0.02  # words in more of all halves than this have no weight
+RANK, EXTRA = 288, 16  # more directions than items at a time, so each item has its own
+RAREST = 12  # words that stand for an item in the latent space
 CHUNK_WORDS = 1 << 19
-ITEMS = 2_000
+ITEMS = 256
 TERM_SLICE = 256
 SENTENCE_END = re.compile(r"[.!?]\s+(?=\S)")
 
@@ -118,11 +118,12 @@ def _passages(halves: np.ndarray, terms: np.ndarray, table: np.ndarray) -> tuple
     return _sums(np.r_[rows, rows - 1], np.concatenate([sums, sums]))
 
 
-def latent_space(texts: DataFrame, terms: Terms, seed: int = 7) -> np.ndarray:
+def latent_space(texts: DataFrame, terms: Terms, items: np.ndarray, share: float, seed: int = 7) -> np.ndarray:
     """Leading right singular vectors of the passages' TF-IDF matrix A, one row for each term.
 
     A random test matrix W gives B = A'(AW) in one pass, summed over all tasks;
-    B and W'B then determine the decomposition.
+    B and W'B then determine the decomposition. The rows of ``items`` belong to A
+    too, each ``share`` times, lest the items' own directions drown in the corpus.
     """
     test = np.random.default_rng(seed).standard_normal((len(terms.words), min(RANK + EXTRA, len(terms.words)))).astype(np.float32)
     weighted = test * terms.weights[:, None].astype(np.float32)
@@ -146,27 +147,23 @@ def latent_space(texts: DataFrame, terms: Terms, seed: int = 7) -> np.ndarray:
 
     schema = "first int, part binary"
     parts = sorted(texts.mapInArrow(work, schema).groupBy("first").applyInArrow(add, schema).collect())
-    if not parts:
-        return test[:, :RANK] * 0.0
-    image = np.frombuffer(b"".join(p.part for p in parts)).reshape(test.shape)
+    image = share * (items.T @ (items @ test))
+    if parts:
+        image += np.frombuffer(b"".join(p.part for p in parts)).reshape(test.shape)
     values, vectors = np.linalg.eigh((test.T @ image + image.T @ test) / 2)
     kept = values > max(values.max(), 1e-9) * 1e-7
     left, strength, _ = np.linalg.svd(image @ (vectors[:, kept] / np.sqrt(values[kept])), full_matrices=False)
     return left[:, :RANK]
 
 
-def _unit(rows: np.ndarray) -> np.ndarray:
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
-
-
-def find_leaks(docs: DataFrame, items: DataFrame, *, cosine: float = 0.35, covered: float = 0.8, partly: float = 0.6,
+def find_leaks(docs: DataFrame, items: DataFrame, *, cosine: float = 0.25, held: float = 0.35, covered: float = 0.8, partly: float = 0.6,
                answered: float = 0.8, item_rows: int = ITEMS, id_col: str = "doc_id", text_col: str = "text",
                item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Documents that hold a benchmark item: ``id_col``, ``item_col``, ``cosine``, ``covered``, ``answered``.
 
     One row for each document id and item, with the best passage's values. A
-    passage whose ``cosine`` to an item is high enough is compared word by word;
-    the item is there when a common subsequence covers the share ``covered`` of
+    passage that has at least ``cosine`` to an item, and the share ``held`` of the
+    item's length along its direction, is compared word by word; the item is there when a common subsequence covers the share ``covered`` of
     its words, or the share ``partly`` with ``answered`` of its last sentence.
     Items without words and null texts match nothing. Items are worked through
     ``item_rows`` at a time, each time over all documents, so any number will do.
@@ -181,7 +178,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, *, cosine: float = 0.35, cover
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
         known = [item for item in (Item(r.id, r.text) for r in rows) if item.words]
         if known:
-            search = _searcher(texts, known, (cosine, covered, partly, answered), (id_col, item_col))
+            search = _searcher(texts, known, (cosine, held, covered, partly, answered), (id_col, item_col))
             found = found.union(texts.mapInArrow(search, schema))
     best = F.max(F.struct("covered", "answered", "cosine")).alias("best")
     return found.groupBy(id_col, item_col).agg(best).select(id_col, item_col, "best.cosine", "best.covered", "best.answered")
@@ -202,16 +199,25 @@ def _term_counts(terms: Terms):
 
 def _searcher(texts: DataFrame, items: list[Item], limits: tuple, names: tuple):
     """A function of documents to the items in them, after two passes over all documents."""
-    cosine, covered, partly, answered = limits
+    cosine, held, covered, partly, answered = limits
     terms = Terms(items)
     counts = dict(texts.mapInArrow(_term_counts(terms), "term long, n long").groupBy("term").agg(F.sum("n")).collect())
     seen, total = np.array([counts.get(i, 0) for i in range(len(terms.words))]), counts.get(len(terms.words), 0)
-    # Where every word is common, as in a handful of texts, all keep their weight.
-    terms.weights = np.log((2 + total) / (1 + seen)) * (seen <= max(10, COMMON * total))
-    space = latent_space(texts, terms) * terms.weights[:, None]
+    number = {w: i for i, w in enumerate(terms.words)}
+    telling = np.zeros(len(seen), bool)
+    for item in items:
+        telling[sorted({number[w] for w in item.words}, key=lambda i: (seen[i], i))[:RAREST]] = True
+    terms.weights = np.log((2 + total) / (1 + seen)) * telling
+    rows = np.array([np.bincount([number[w] for w in item.words], minlength=len(seen)) for item in items]) * terms.weights
+    space = latent_space(texts, terms, rows, max(1.0, total / len(items))) * terms.weights[:, None]
     halves, found, firsts = _entries([item.words for item in items], terms.numbers())
     passages, sums = _passages(halves, found, space)
-    owner, points = np.searchsorted(firsts, np.maximum(passages, 0), side="right") - 1, _unit(sums)
+    owner, strengths = np.searchsorted(firsts, np.maximum(passages, 0), side="right") - 1, np.linalg.norm(sums, axis=1)
+    # The passages at an item's edges hold little of it; those with most of its terms stand for it.
+    most = np.zeros(len(items))
+    np.maximum.at(most, owner, strengths)
+    full = strengths >= np.maximum(0.7 * most[owner], 1e-9)
+    owner, strengths, points = owner[full], strengths[full], sums[full] / strengths[full, None]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = terms.numbers()
@@ -220,8 +226,10 @@ def _searcher(texts: DataFrame, items: list[Item], limits: tuple, names: tuple):
             passages, sums = _passages(halves, found, space)
             out = []
             for at in range(0, len(passages), 8192):
-                close = _unit(sums[at:at + 8192]) @ points.T
-                for row, point in np.argwhere(close >= cosine).tolist():
+                part = sums[at:at + 8192]
+                along = part @ points.T
+                close = along / np.maximum(np.linalg.norm(part, axis=1, keepdims=True), 1e-12)
+                for row, point in np.argwhere((close >= cosine) & (along >= held * strengths)).tolist():
                     passage, item = max(0, int(passages[at + row])), items[owner[point]]
                     doc = int(np.searchsorted(firsts, passage, side="right")) - 1
                     start, n = (passage - int(firsts[doc])) * HALF, len(item.words)
