@@ -23,8 +23,8 @@ from rentmart.llm.segments import Memo
 from rentmart.llm.toxicity import EDGES
 
 HALF = 32  # words; a passage is two halves, and the next one starts a half later
-RANK, EXTRA = 288, 16  # more directions than items at a time, so each item has its own
-RAREST = 12  # words that stand for an item in the latent space
+RANK, EXTRA = 272, 8  # more directions than items at a time, so each item has its own
+RAREST = 8  # words that stand for an item in the latent space
 CHUNK_WORDS = 1 << 19
 ITEMS = 256
 TERM_SLICE = 256
@@ -188,11 +188,10 @@ def _term_counts(terms: Terms):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, counts = terms.numbers(), np.zeros(len(terms.words) + 1, np.int64)
         for rows in _chunks(batches):
-            halves, found, firsts = _entries([words for _, words in rows], numbers)
-            pairs = np.unique(halves * len(terms.words) + found)
-            counts[:-1] += np.bincount(pairs % len(terms.words), minlength=len(terms.words))
-            counts[-1] += firsts[-1] - len(rows)
-        yield pa.RecordBatch.from_pydict({"term": np.arange(len(counts)), "n": counts})
+            for _, words in rows:
+                found = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+                counts += np.bincount(found + 1, minlength=len(counts))
+        yield pa.RecordBatch.from_pydict({"term": np.arange(-1, len(terms.words)), "n": counts})
 
     return work
 
@@ -202,12 +201,12 @@ def _searcher(texts: DataFrame, items: list[Item], limits: tuple, names: tuple):
     cosine, held, covered, partly, answered = limits
     terms = Terms(items)
     counts = dict(texts.mapInArrow(_term_counts(terms), "term long, n long").groupBy("term").agg(F.sum("n")).collect())
-    seen, total = np.array([counts.get(i, 0) for i in range(len(terms.words))]), counts.get(len(terms.words), 0)
+    seen, total = np.array([counts.get(i, 0) for i in range(len(terms.words))]), sum(counts.values()) // HALF
     number = {w: i for i, w in enumerate(terms.words)}
     telling = np.zeros(len(seen), bool)
     for item in items:
         telling[sorted({number[w] for w in item.words}, key=lambda i: (seen[i], i))[:RAREST]] = True
-    terms.weights = np.log((2 + total) / (1 + seen)) * telling
+    terms.weights = np.log(2 + total / (1 + seen)) * telling
     rows = np.array([np.bincount([number[w] for w in item.words], minlength=len(seen)) for item in items]) * terms.weights
     space = latent_space(texts, terms, rows, max(1.0, total / len(items))) * terms.weights[:, None]
     halves, found, firsts = _entries([item.words for item in items], terms.numbers())
@@ -218,19 +217,22 @@ def _searcher(texts: DataFrame, items: list[Item], limits: tuple, names: tuple):
     np.maximum.at(most, owner, strengths)
     full = strengths >= np.maximum(0.7 * most[owner], 1e-9)
     owner, strengths, points = owner[full], strengths[full], sums[full] / strengths[full, None]
+    # What each word adds to a passage's length along each item.
+    space, along_items = space.astype(np.float32), (space @ points.T).astype(np.float32)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = terms.numbers()
         for rows in _chunks(batches):
             halves, found, firsts = _entries([words for _, words in rows], numbers)
-            passages, sums = _passages(halves, found, space)
+            passages, along = _passages(halves, found, along_items)
+            near, point = np.nonzero(along >= held * strengths)
+            some = np.isin(halves, passages[near]) | np.isin(halves - 1, passages[near])
+            latent, sums = _passages(halves[some], found[some], space)
+            close = along[near, point] / np.linalg.norm(sums[np.searchsorted(latent, passages[near])], axis=1).clip(1e-9)
             out = []
-            for at in range(0, len(passages), 8192):
-                part = sums[at:at + 8192]
-                along = part @ points.T
-                close = along / np.maximum(np.linalg.norm(part, axis=1, keepdims=True), 1e-12)
-                for row, point in np.argwhere((close >= cosine) & (along >= held * strengths)).tolist():
-                    passage, item = max(0, int(passages[at + row])), items[owner[point]]
+            for row, item, likeness in zip(near.tolist(), owner[point].tolist(), close.tolist()):
+                if likeness >= cosine:
+                    passage, item = max(0, int(passages[row])), items[item]
                     doc = int(np.searchsorted(firsts, passage, side="right")) - 1
                     start, n = (passage - int(firsts[doc])) * HALF, len(item.words)
                     words = [plain(w) for w in rows[doc][1][max(0, start - n):start + 2 * HALF + n]]
@@ -238,7 +240,7 @@ def _searcher(texts: DataFrame, items: list[Item], limits: tuple, names: tuple):
                     if share >= partly:
                         answer = common_length(item.answer_places, len(item.answer), words) / max(1, len(item.answer))
                         if share >= covered or answer >= answered:
-                            out.append((rows[doc][0], item.id, float(close[row, point]), share, answer))
+                            out.append((rows[doc][0], item.id, likeness, share, answer))
             if out:
                 yield pa.RecordBatch.from_pydict(dict(zip([*names, "cosine", "covered", "answered"], map(list, zip(*out)))))
 
