@@ -25,6 +25,7 @@ FACTOR = np.uint64(0x9E3779B97F4A7C15)
 CHUNK_WORDS = 1 << 19
 NO_ID = 2**63 - 1
 PACKED = "slice int, ids binary, counts binary, data binary, flags binary"
+PACKED_SCHEMA = pa.schema([("slice", pa.int32()), *((c, pa.binary()) for c in ("ids", "counts", "data", "flags"))])
 
 
 def anchors(words: list[bytes], size: int) -> np.ndarray:
@@ -65,8 +66,7 @@ def _packed(ids: list[int], counts: list[int], hashes: np.ndarray, data: np.ndar
         row = (int(part[a]), ids[docs[a:b][first]], np.diff(np.r_[first, b - a]).astype(np.uint32), data[a:b], np.packbits(flags[a:b]))
         for column, value in zip(columns, row):
             column.append(value if isinstance(value, int) else value.tobytes())
-    yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])],
-                                     ["slice", "ids", "counts", "data", "flags"])
+    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, PACKED_SCHEMA.types)], schema=PACKED_SCHEMA)
 
 
 def _unpacked(table: pa.Table, kind) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -80,13 +80,27 @@ def _unpacked(table: pa.Table, kind) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return np.concatenate(ids), np.concatenate(data), np.concatenate(flags)
 
 
-def _by_document(ids: np.ndarray, data: np.ndarray) -> pa.Table:
-    """One row for each document with its data as bytes."""
+def _by_document(ids: np.ndarray, data: np.ndarray, slices: int) -> pa.Table:
+    """Findings dealt out by document: one packed row for each slice of the ids."""
     order = np.argsort(ids, kind="stable")
-    ids, data = ids[order], data[order]
-    first = np.flatnonzero(np.r_[True, np.diff(ids) != 0])[:len(ids)]
-    return pa.table({"found_id": pa.array(ids[first], pa.int64()),
-                     "found": pa.array([data[a:b].tobytes() for a, b in pairwise([*first.tolist(), len(ids)])], pa.binary())})
+    ids, counts = np.unique(ids[order], return_counts=True)
+    mixed = ids.view(np.uint64) * FACTOR
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * FACTOR
+    packed = _packed(ids.tolist(), counts, np.repeat(mixed, counts), data[order], np.zeros(len(order), bool), slices)
+    return pa.Table.from_batches(packed, PACKED_SCHEMA)
+
+
+def _gathered(kind):
+    """A function of one slice of the ids to a row for each document with all that was found for it."""
+    def gather(table: pa.Table) -> pa.Table:
+        ids, data, _ = _unpacked(table, kind)
+        order = np.argsort(ids, kind="stable")
+        ids, data = ids[order], data[order]
+        first = np.flatnonzero(np.r_[True, np.diff(ids) != 0])[:len(ids)].tolist()
+        return pa.table({"found_id": pa.array(ids[first], pa.int64()),
+                         "hits": pa.array([data[a:b].tobytes() for a, b in pairwise([*first, len(ids)])], pa.binary())})
+
+    return gather
 
 
 # The lower 40 bits of a hash; the slice it is in tells most of the others.
@@ -127,13 +141,13 @@ def _prober(block: int, slices: int, keys: list[str]):
     return probe
 
 
-def _hits(table: pa.Table) -> pa.Table:
+def _hits(table: pa.Table, slices: int) -> pa.Table:
     """Of one slice: each document's hashes that equal a reference block and occur in two documents or more."""
     ids, data, blocks = _unpacked(table, SHORT)
     hashes = _long(data)
     index = np.unique(hashes[blocks])
     if not len(index):
-        return _by_document(ids[:0], data[:0])
+        return PACKED_SCHEMA.empty_table()
     at = np.minimum(np.searchsorted(index, hashes), len(index) - 1)
     hit = index[at] == hashes
     ids, data, at = ids[hit], data[hit], at[hit]
@@ -141,7 +155,7 @@ def _hits(table: pa.Table) -> pa.Table:
     np.minimum.at(low, at, ids)
     np.maximum.at(high, at, ids)
     shared = (low < high)[at]
-    return _by_document(ids[shared], data[shared])
+    return _by_document(ids[shared], data[shared], slices)
 
 
 def _extender(window: int, block: int, slices: int, key: str, text_col: str):
@@ -151,7 +165,7 @@ def _extender(window: int, block: int, slices: int, key: str, text_col: str):
             ids, counts, digests, held = [], [], [], 0
             for i, text, hits in zip(batch[key].to_pylist(), batch[text_col].cast(pa.binary()), batch["hits"]):
                 words = text.as_py().split()
-                known = np.frombuffer(b"".join(hits.as_py()), SHORT)
+                known = np.frombuffer(hits.as_py(), SHORT)
                 marked = np.isin(_long(_short(anchors(words, block))), _long(known))
                 upto = np.r_[0, np.cumsum(marked)]
                 n = len(words) - window + 1
@@ -185,7 +199,7 @@ def window_digests(words: list[bytes], starts: np.ndarray, window: int) -> np.nd
     return np.frombuffer(b"".join(digest(joined[a:b])[:12] for a, b in zip(begins[starts].tolist(), ends[starts + window - 1].tolist())), "V12")
 
 
-def _later(table: pa.Table) -> pa.Table:
+def _later(table: pa.Table, slices: int) -> pa.Table:
     """Of one slice: each document's windows that a document with a smaller id has too, as 64-bit hashes."""
     ids, data, _ = _unpacked(table, "V12")
     words = np.frombuffer(data.tobytes(), "<u4").reshape(-1, 3)
@@ -194,7 +208,7 @@ def _later(table: pa.Table) -> pa.Table:
     new = np.r_[True, (np.diff(words.astype(np.int64), axis=0) != 0).any(axis=1)]
     smallest = ids[np.maximum.accumulate(np.where(new, np.arange(len(ids)), 0))]
     later = ids > smallest
-    return _by_document(ids[later], np.ascontiguousarray(words[later, :2]).view(np.uint64).ravel())
+    return _by_document(ids[later], np.ascontiguousarray(words[later, :2]).view(np.uint64).ravel(), slices)
 
 
 def _cleaner(window: int, text: Column, later: Column) -> Column:
@@ -209,7 +223,7 @@ def _cleaner(window: int, text: Column, later: Column) -> Column:
                 continue
             every = window_digests(words, np.arange(max(0, len(words) - window + 1)), window)
             hashes = np.ascontiguousarray(np.frombuffer(every.tobytes(), "<u4").reshape(-1, 3)[:, :2]).view(np.uint64).ravel()
-            starts = np.isin(hashes, np.frombuffer(b"".join(known.as_py()), np.uint64))
+            starts = np.isin(hashes, np.frombuffer(known.as_py(), np.uint64))
             change = np.zeros(len(words) + 1, np.int64)
             change[:len(starts)] += starts
             change[window:window + len(starts)] -= starts
@@ -236,18 +250,17 @@ def remove_repeats(docs: DataFrame, *, window: int = 50, id_col: str = "doc_id",
     block = window // 2
     slices = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     docs = docs.drop("n_words", "n_removed", "kept").withColumn("_key", F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)))
-    found = "found_id long, found binary"
 
-    def of_documents(packed: DataFrame, work) -> DataFrame:
-        rows = packed.groupBy("slice").applyInArrow(work, found)
-        return rows.groupBy("found_id").agg(F.collect_list("found").alias("hits")).hint("shuffle_hash")
+    def of_documents(packed: DataFrame, work, kind) -> DataFrame:
+        found = packed.groupBy("slice").applyInArrow(lambda table: work(table, slices), PACKED)
+        return found.groupBy("slice").applyInArrow(_gathered(kind), "found_id long, hits binary").hint("shuffle_hash")
 
     probes = docs.select("_key", text_col).mapInArrow(_prober(block, slices, ["_key", text_col]), PACKED)
-    hits = of_documents(probes, _hits)
+    hits = of_documents(probes, _hits, SHORT)
     # All columns go along, so that this exchange of the documents serves the last join too.
     windows = (docs.join(hits, F.col("_key") == F.col("found_id"))
                .mapInArrow(_extender(window, block, slices, "_key", text_col), PACKED))
-    later = of_documents(windows, _later)
+    later = of_documents(windows, _later, np.uint64)
     cleaned = docs.join(later, F.col("_key") == F.col("found_id"), "left")
     return (cleaned.withColumn("_done", _cleaner(window, F.col(text_col), F.col("hits")))
             .withColumns({c: F.col(f"_done.{c}") for c in ("n_words", "n_removed", "kept")})

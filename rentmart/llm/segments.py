@@ -13,6 +13,9 @@ from collections.abc import Callable
 ASCII_SPACE = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f "
 OTHER_SPACE = "\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
 
+# Marks that pre-tokenizers split from the letters before them.
+STOPS = tuple(".,;:!?")
+
 
 class Memo(dict):
     """Results of ``work`` by key, bounded in number and in the length of its keys.

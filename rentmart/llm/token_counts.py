@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentmart.llm.segments import Memo, space_led_parts, spaces_stand_alone
+from rentmart.llm.segments import STOPS, Memo, space_led_parts, spaces_stand_alone
 
 CACHE_SCHEMA = "tokenizer string, digest string, n_tokens long"
 
@@ -57,7 +57,13 @@ def _counter(path: str) -> Callable[[str], int]:
              and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or " " in t["content"] for t in spec["added_tokens"]))
     if not plain:
         return count
-    inner = Memo(lambda word: count(" " + word))
+
+    def count_word(word: str) -> int:
+        if word[-1:] in STOPS and word[:-1].isalpha():
+            return inner[word[:-1]] + inner_stop[word[-1]]
+        return count(" " + word)
+
+    inner, inner_stop = Memo(count_word), Memo(count)
 
     def count_by_word(text: str) -> int:
         if spaces_stand_alone(text):

@@ -31,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rentmart.llm.segments import Memo
+from rentmart.llm.segments import STOPS, Memo
 
 MAGIC = b"IDPLANES"
 TAIL = struct.Struct("<QQ8s")
@@ -64,12 +64,19 @@ def id_encoder(path: str) -> Callable[[str], bytes]:
         spec = json.load(f)
     normalisers = {n["type"] for n in (spec.get("normalizer") or {}).get("normalizers", [])}
     first = ((spec.get("pre_tokenizer") or {}).get("pretokenizers") or [{}])[0]
-    by_word = (normalisers <= SPACE_FREE_NORMALISERS and first.get("type") == "Split" and first.get("invert")
+    by_word = (normalisers == SPACE_FREE_NORMALISERS and first.get("type") == "Split" and first.get("invert")
                and first.get("behavior") == "Removed" and first.get("pattern") == {"Regex": WORDS}
                and not any(" " in t["content"] or "\n" in t["content"] or t["single_word"] for t in spec["added_tokens"]))
     if not by_word:
         return encode
-    memo = Memo(encode)
+
+    def encode_word(word: str) -> bytes:
+        """Letters and a stop after them are split, and case is dropped, so most words share an entry."""
+        if word[-1:] in STOPS and word[:-1].isalpha():
+            return memo[word[:-1]] + memo[word[-1]]
+        return memo[word.lower()] if word.isascii() and word.isalpha() and not word.islower() else encode(word)
+
+    memo = Memo(encode_word)
     return lambda text: b"".join(map(memo.__getitem__, text.replace("\n", " ").split(" ")))
 
 
