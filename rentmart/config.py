@@ -30,24 +30,8 @@ RATE_CSV_DATE_PATTERN = "dd MMM yyyy"
 # Number of latest trading days the quote feed returns per request.
 QUOTE_HISTORY_DAYS = 5
 
-# Default listed areas: fourteen South West London outward codes and their
-# districts.
-DEFAULT_AREAS = [
-    ("SW2", "Brixton"),
-    ("SW4", "Clapham"),
-    ("SW8", "South Lambeth"),
-    ("SW9", "Stockwell"),
-    ("SW11", "Battersea"),
-    ("SW12", "Balham"),
-    ("SW13", "Barnes"),
-    ("SW14", "Mortlake"),
-    ("SW15", "Putney"),
-    ("SW16", "Streatham"),
-    ("SW17", "Tooting"),
-    ("SW18", "Wandsworth"),
-    ("SW19", "Wimbledon"),
-    ("SW20", "West Wimbledon"),
-]
+# Clusters of listings when no number is given.
+LOCATION_CLUSTERS = 14
 
 # Card order: the order in which stored cards were seen in a batch load.
 CARD_ORDER = ["snapshot_date", "search_id", "page_no", "fetched_at", "page_id", "card_pos"]

@@ -13,7 +13,7 @@ MONTHLY_PRICE = r"^£([0-9]{1,3}(?:,[0-9]{3})+|[0-9]+) pcm$"
 
 # Listing ids are "prop" followed by the numeric id.
 LISTING_ID_PREFIX = "prop"
-LISTING_ID_DIGITS = r"^([0-9]{1,18})$"
+LISTING_ID_DIGITS = r"^([0-9]{1,18})\z"
 
 # The five character references HTML attributes use, decoded "&amp;" last so
 # that an escaped reference such as "&amp;lt;" stays "&lt;".

@@ -26,7 +26,7 @@ def district_avg_price(current: DataFrame, areas: DataFrame) -> DataFrame:
     """
     validate_areas(areas)
     listed = current.where(F.col("area_code").isNotNull())
-    return (listed.join(F.broadcast(areas.select("area_code", "district")), "area_code", "inner")
+    return (listed.join(areas.select("area_code", "district"), "area_code", "inner")
             .groupBy("area_code", "district")
             .agg(F.count(F.lit(1)).alias("num_listings"), F.avg("price").alias("avg_price")))
 
@@ -39,7 +39,7 @@ def rent_trend(fact: DataFrame, areas: DataFrame, selected: Iterable[str] | None
     """
     validate_areas(areas)
     rows = fact if selected is None else fact.where(F.col("area_code").isin(list(selected)))
-    return (rows.join(F.broadcast(area_dim(areas)), "area_code", "inner")
+    return (rows.join(area_dim(areas), "area_code", "inner")
             .select("date", "area_code", "district", *date_parts("date"),
                     "avg_price", "median_price", "num_properties"))
 

@@ -145,7 +145,7 @@ def location_clusters(homes: DataFrame, k: int | None = None, seed: int = 7) ->
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    k = k or len(config.DEFAULT_AREAS)
+    k = k or config.LOCATION_CLUSTERS
     points = homes.select("prop_id", F.col("latitude").cast("double").alias("lat"),
                           F.col("longitude").cast("double").alias("lon")).where("lat IS NOT NULL AND lon IS NOT NULL")
     features = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(points)
@@ -179,21 +179,23 @@ def rent_forecast(rents: DataFrame, homes: DataFrame, areas: DataFrame, interest
                   w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
               .withColumn("next_median", F.lead("median_price").over(w))
               .withColumn("next_month", F.lead("month").over(w)))
+    # A month before the first known rate takes the mean rate; without any rate, all months take 0.
+    mean_rate = rate.agg(F.avg("rate")).first()[0] or 0.0
+    series = series.withColumn("known_rate", F.coalesce("rate", F.lit(mean_rate)))
     indexer = StringIndexer(inputCol="area_code", outputCol="_area_idx", handleInvalid="keep").fit(series)
     encoded = OneHotEncoder(inputCols=["_area_idx"], outputCols=["_area_vec"], handleInvalid="keep") \
         .fit(indexer.transform(series))
-    assembler = VectorAssembler(inputCols=["median_price", "rate", "_area_vec"], outputCol="features",
-                                handleInvalid="skip")
+    assembler = VectorAssembler(inputCols=["median_price", "known_rate", "_area_vec"], outputCol="features",
+                                handleInvalid="error")
 
     def prepare(df):
         return assembler.transform(encoded.transform(indexer.transform(df)))
 
-    train = prepare(series.where(F.col("next_median").isNotNull() & (F.months_between("next_month", "month") == 1)))
-    latest = prepare(series.where(F.col("next_median").isNull()))
-    if train.limit(2).count() < 2:
-        return latest.select("area_code", F.add_months("month", 1).alias("month"), F.col("month").alias("last_month"),
-                             F.col("median_price").alias("last_median"), "rate",
-                             F.col("median_price").alias("forecast_median"))
+    # An area's last month also counts as one unchanged month, so every area has a row to learn from.
+    last = series.where(F.col("next_median").isNull())
+    train = prepare(series.where(F.months_between("next_month", "month") == 1)
+                    .unionByName(last.withColumn("next_median", F.col("median_price").cast("double"))))
+    latest = prepare(last)
     model = LinearRegression(featuresCol="features", labelCol="next_median", regParam=0.01).fit(train)
     return model.transform(latest).select(
         "area_code", F.add_months("month", 1).alias("month"), F.col("month").alias("last_month"),

@@ -77,20 +77,16 @@ def staged(df: DataFrame) -> DataFrame:
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-spread ``df`` on ``keys`` when its scan yields fewer partitions than cores.
+    """Hash-spread ``df`` on ``keys`` when its scan keeps at most half of the cores busy.
 
     For CPU-heavy per-row work (HTML and JSON parsing) on inputs stored in a
     few large files, which would otherwise leave most cores idle. A large
-    input already has more partitions than cores and is left alone, so this
+    input already has enough partitions and is left alone, so this
     adds no shuffle at scale.
     """
     if df.isStreaming:
         return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect): leave the plan as it is
-        return df
-    if partitions >= cores:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if 2 * df.rdd.getNumPartitions() > cores:
         return df
     return df.repartition(cores, *keys)

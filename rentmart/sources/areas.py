@@ -2,31 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentmart import config, schemas
 
-# Largest area list the operators broadcast to every task. A list is a set of
-# outward codes of one region, so it is tiny; the check keeps that promise.
-MAX_AREA_ROWS = 10_000
-
 
 class AreaListError(ValueError):
     """The area list cannot be used as the mart's list of areas."""
 
 
-def default_areas(spark: SparkSession) -> DataFrame:
-    """The built-in area list of the original study, as an ``area_codes`` table."""
-    return spark.createDataFrame(config.DEFAULT_AREAS, schemas.AREA_CODES)
-
-
 def validate_areas(areas: DataFrame) -> int:
     """Check the area list and return its row count.
 
     Refused when an area code is NULL, repeated ignoring case, longer than 4
     characters or equal to ``all`` ignoring case, or when a district is NULL or
-    longer than 15 characters, or when the list is too large to broadcast.
+    longer than 15 characters. A list may have any number of rows.
     One small aggregation, run once per job.
     """
     code, district = F.col("area_code"), F.col("district")
@@ -53,8 +44,6 @@ def validate_areas(areas: DataFrame) -> int:
         problems.append(f"{stats['null_districts']} NULL districts")
     if stats["long_districts"]:
         problems.append(f"{stats['long_districts']} districts longer than {config.DISTRICT_MAX_LEN}")
-    if rows > MAX_AREA_ROWS:
-        problems.append(f"{rows} areas is more than {MAX_AREA_ROWS}")
     if problems:
         raise AreaListError("area list refused: " + "; ".join(problems))
     return rows
@@ -74,11 +63,9 @@ def area_dim(areas: DataFrame) -> DataFrame:
 
 
 def area_lookup(areas: DataFrame) -> DataFrame:
-    """Broadcastable look-up from upper-cased outward code to the list's spelling.
+    """Look-up from upper-cased outward code to the spelling of the (validated) list.
 
-    The list is validated first; validation bounds its size, which is what
-    makes the broadcast safe.
+    Spark broadcasts it by itself where it is small.
     """
     validate_areas(areas)
-    return F.broadcast(areas.select(F.upper("area_code").alias("_area_key"),
-                                    F.col("area_code").alias("_listed_code")))
+    return areas.select(F.upper("area_code").alias("_area_key"), F.col("area_code").alias("_listed_code"))

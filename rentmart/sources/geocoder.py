@@ -10,37 +10,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentmart import schemas
 from rentmart.functions.text import geocode_query
 from rentmart.session import spread
 
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
 
+def _field(value, path: str, kind: str = "string"):
+    """A field of a parsed body; NULL when it is missing or does not fit the type."""
+    return F.try_variant_get(value, path, kind)
 
-def _parsed(body_schema):
-    return F.from_json(F.col("body"), body_schema, _JSON_OPTIONS)
 
+def _parsed(body):
+    """The body inside a one-element array, or NULL when it is not one JSON value and nothing else.
 
-def _body_parses(parsed) -> F.Column:
-    return parsed.isNotNull() & parsed["_corrupt_record"].isNull()
+    The brackets make text after the value an error; without them it would be ignored.
+    """
+    value = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    return F.when(F.size(_field(value, "$", "array<variant>")) == 1, value)
 
 
 def _google_parts(j):
     """(postcode, latitude, longitude, results) of a parsed Google body column."""
-    first = F.get(j["results"], 0)
-    postal = F.get(F.filter(first["address_components"],
-                            lambda comp: F.contains(F.get(comp["types"], 0), F.lit("postal_code"))), 0)
-    return (postal["long_name"], first["geometry"]["location"]["lat"], first["geometry"]["location"]["lng"],
-            F.size(j["results"]))
+    def kind(component):  # the first type, also where the types are plain text
+        return F.coalesce(_field(component, "$.types[0]"), _field(component, "$.types"))
+
+    components = _field(j, "$[0].results[0].address_components", "array<variant>")
+    postal = F.get(F.filter(components, lambda c: F.contains(kind(c), F.lit("postal_code"))), 0)
+    place = "$[0].results[0].geometry.location"
+    return (_field(postal, "$.long_name"), _field(j, f"{place}.lat", "double"), _field(j, f"{place}.lng", "double"),
+            F.size(_field(j, "$[0].results", "array<variant>")))
 
 
 def _bing_parts(j):
     """(postcode, latitude, longitude, results) of a parsed Bing body column."""
-    resources = F.get(j["resourceSets"], 0)["resources"]
-    resource = F.get(resources, 0)
-    coords = F.get(resource["geocodePoints"], 0)["coordinates"]
-    return (resource["address"]["postalCode"], F.get(coords, 0), F.get(coords, 1),
-            F.coalesce(F.size(resources), F.lit(0)))
+    first = "$[0].resourceSets[0].resources"
+    point = f"{first}[0].geocodePoints[0].coordinates"
+    return (_field(j, f"{first}[0].address.postalCode"), _field(j, f"{point}[0]", "double"), _field(j, f"{point}[1]", "double"),
+            F.size(_field(j, first, "array<variant>")))
 
 
 def response_fields(responses: DataFrame, keep: list[str] | None = None, shape: str | None = None) -> DataFrame:
@@ -56,25 +61,21 @@ def response_fields(responses: DataFrame, keep: list[str] | None = None, shape:
     field only. Extra columns for reports: ``parses`` and ``results`` (number
     of results, -1 when the body does not parse).
 
-    One scan: each row's body is parsed once, with the schema of its provider
-    (or of ``shape``, "google" or "bing", when given), into a column that the
-    fields then read.
+    One scan: each row's body is parsed once, into a column that the fields of
+    its provider (or of ``shape``, "google" or "bing", when given) then read.
     """
     keep = keep if keep is not None else [c for c in responses.columns if c != "body"]
     if shape is None:
         is_bing = F.coalesce(F.col("provider") == "bing", F.lit(False))
     else:
         is_bing = F.lit(shape == "bing")
-    parsed = spread(responses, "query").select(
-        *keep, F.col("status").alias("_status"), is_bing.alias("_bing"),
-        F.when(is_bing, _parsed(schemas.BING_BODY)).alias("_b"),
-        F.when(~is_bing, _parsed(schemas.GOOGLE_BODY)).alias("_g"))
-    g, b = _google_parts(F.col("_g")), _bing_parts(F.col("_b"))
-    bing = F.col("_bing")
-    parses = F.when(bing, _body_parses(F.col("_b"))).otherwise(_body_parses(F.col("_g")))
-    results = F.when(parses, F.when(bing, b[3]).otherwise(g[3]))
+    parsed = spread(responses, "query", "fetched_at").select(
+        *keep, F.col("status").alias("_status"), is_bing.alias("_bing"), _parsed(F.col("body")).alias("_json"))
+    g, b = _google_parts(F.col("_json")), _bing_parts(F.col("_json"))
+    bing, parses = F.col("_bing"), F.col("_json").isNotNull()
+    results = F.when(parses, F.coalesce(F.when(bing, b[3]).otherwise(g[3]), F.lit(0)))
     usable = (F.col("_status") < 300) & parses & (results > 0)
-    kept = [c for c in parsed.columns if c not in ("_status", "_bing", "_b", "_g")]
+    kept = [c for c in parsed.columns if c not in ("_status", "_bing", "_json")]
     return parsed.select(
         *kept,
         *[F.when(usable, F.when(bing, b[i]).otherwise(g[i])).alias(name)

@@ -20,23 +20,28 @@ from rentmart.session import spread
 _COMMENT = r"<!--[\s\S]*?(?:-->|\z)"
 
 
+# What may stand in a tag: quoted values may hold a ">".
+_IN_TAG = r"""(?:[^>"']|"[^"]*"|'[^']*')"""
+
+
 def _class_token(token: str) -> str:
-    """Pattern of a start tag whose class attribute holds ``token`` as a whole word."""
-    return (r"<[A-Za-z][A-Za-z0-9]*(?:\s[^>]*?)?\sclass\s*=\s*\"(?:[^\"]*\s)?"
-            + token + r"(?:\s[^\"]*)?\"[^>]*>")
+    """Pattern of a start tag whose class attribute holds ``token`` as a whole word; group 1 is its name."""
+    values = "|".join(rf"{q}(?:[^{q}]*\s)?{token}(?:\s[^{q}]*)?{q}" for q in "\"'")
+    return rf"<([A-Za-z][A-Za-z0-9]*)(?=\s){_IN_TAG}*?\sclass\s*=\s*(?:{values}){_IN_TAG}*>"
 
 
 _CARD_START = "(?=" + _class_token("l-searchResult") + ")"
 _ANCHOR = _class_token("propertyCard-anchor")
 _ADDRESS = _class_token("propertyCard-address")
-# The price element's start tag and the text that follows it up to the next tag.
-_PRICE = _class_token("propertyCard-priceValue") + r"[^<]*"
+# The price element up to its end tag, or up to the next tag where that is missing.
+_PRICE = _class_token("propertyCard-priceValue") + r"(?:[\s\S]*?(?=</\1\s*>)|[^<]*)"
 
 
 def _attribute_of(tag, name: str):
     """Value of attribute ``name`` of a start tag (a short string); NULL when absent."""
-    pattern = r"\s" + name + r"\s*=\s*\"([^\"]*)\""
-    return F.when(tag.rlike(pattern), F.regexp_extract(tag, pattern, 1))
+    pattern = rf"""\s{name}\s*=\s*(?:"([^"]*)"|'([^']*)')"""
+    value = F.concat(F.regexp_extract(tag, pattern, 1), F.regexp_extract(tag, pattern, 2))
+    return F.when(tag.rlike(pattern), value)
 
 
 _PAGE_COLUMNS = ["page_id", "snapshot_date", "search_id", "page_no", "fetched_at"]
@@ -78,7 +83,7 @@ def card_fields(texts: DataFrame, keep: list[str]) -> DataFrame:
     return tags.select(
         *keep,
         _attribute_of(F.col("_anchor"), "id").alias("raw_id"),
-        trim_space(F.regexp_replace("_price", r"^<[^>]*>", "")).alias("raw_price"),
+        trim_space(F.regexp_replace("_price", rf"<{_IN_TAG}*>", "")).alias("raw_price"),
         decode_entities(_attribute_of(F.col("_address"), "title")).alias("address"),
     )
 
