@@ -52,30 +52,3 @@ TABLES = {
     "rate_downloads": RATE_DOWNLOADS,
     "quote_feed": QUOTE_FEED,
 }
-
-# Google geocoder body: only the fields the loader reads.
-GOOGLE_BODY = T.StructType([
-    T.StructField("results", T.ArrayType(T.StructType([
-        T.StructField("address_components", T.ArrayType(T.StructType([
-            T.StructField("long_name", _S),
-            T.StructField("types", T.ArrayType(_S)),
-        ]))),
-        T.StructField("geometry", T.StructType([
-            T.StructField("location", T.StructType([
-                T.StructField("lat", _DBL), T.StructField("lng", _DBL)])),
-        ])),
-    ]))),
-    T.StructField("_corrupt_record", _S),
-])
-
-# Bing geocoder body: only the fields the loader reads.
-BING_BODY = T.StructType([
-    T.StructField("resourceSets", T.ArrayType(T.StructType([
-        T.StructField("resources", T.ArrayType(T.StructType([
-            T.StructField("address", T.StructType([T.StructField("postalCode", _S)])),
-            T.StructField("geocodePoints", T.ArrayType(T.StructType([
-                T.StructField("coordinates", T.ArrayType(_DBL))]))),
-        ]))),
-    ]))),
-    T.StructField("_corrupt_record", _S),
-])

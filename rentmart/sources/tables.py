@@ -71,18 +71,15 @@ class Tables:
     """The base tables and stored inputs of one data folder, read on demand.
 
     ``Tables(spark, folder).rents`` reads ``folder/rents.parquet`` with the
-    declared schema of ``rents``. Extra parts (for example rows appended by a
-    load into another folder) can be added with ``extra_parts``.
+    declared schema of ``rents``.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str,
-                 extra_parts: dict[str, list[str]] | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
-        self.extra_parts = extra_parts or {}
 
     def paths(self, name: str) -> list[str]:
-        return [table_path(self.data_dir, name)] + list(self.extra_parts.get(name, []))
+        return [table_path(self.data_dir, name)]
 
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.paths(name), schemas.TABLES[name], name)
