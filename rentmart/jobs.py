@@ -17,7 +17,7 @@ from rentmart.functions import dates as _dates
 from rentmart.functions import numeric as _numeric
 from rentmart.functions import text as _text
 from rentmart.operators import areas as area_ops
-from rentmart.operators import dashboard, facts, load, market, models, quality, sketches
+from rentmart.operators import dashboard, facts, load, market, models, quality, reports, sketches
 from rentmart.plans import ingest, mart, schedule
 from rentmart.session import run_dir, staged
 from rentmart.sources import feeds, geocoder, pages
@@ -337,8 +337,8 @@ def rent_trend(spark: SparkSession, data_dir: str, areas=None) -> DataFrame:
 
 def rent_with_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overall rent per date beside the latest interest rate and index close."""
-    t, fact = _fact_and_tables(spark, data_dir)
-    return dashboard.rent_with_indicators(fact, t.interest_rates, t.index_close, t.rents)
+    t = _t(spark, data_dir)
+    return dashboard.rent_with_indicators(facts.overall_fact(t.rents, t.homes), t.interest_rates, t.index_close, t.rents)
 
 
 def monthly_area_rent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,6 +383,33 @@ def listing_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.listing_episodes(_t(spark, data_dir).rents)
 
 
+def relisted_homes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Homes back on the market under a new listing id, after this load's new homes and rents."""
+    t, cards, cache = _load_inputs(spark, data_dir)
+    props = load.new_properties(load.property_candidates(cards, cache), t.homes)
+    homes = staged(t.homes.unionByName(props))
+    prices = load.new_prices(load.price_candidates(cards), t.rents, homes.select("prop_id"))
+    return reports.relisted_homes(t.rents.unionByName(prices), homes)
+
+
+def area_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock, median rent, new, gone and reduced listings per area against four weeks earlier."""
+    t = _t(spark, data_dir)
+    return reports.area_market_report(t.rents, t.homes, t.area_codes)
+
+
+def time_to_let(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of listings still up after each number of days, per area."""
+    t = _t(spark, data_dir)
+    return reports.time_to_let(t.rents, t.homes, t.area_codes)
+
+
+def misplaced_homes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Homes whose address names another listed area than their postcode."""
+    t = _t(spark, data_dir)
+    return reports.misplaced_homes(t.homes, t.rents, t.area_codes)
+
+
 def rolling_median_rent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median rent per area and overall over the four latest snapshots up to each date."""
     t = _t(spark, data_dir)

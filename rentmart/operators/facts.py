@@ -106,18 +106,19 @@ def date_median_window(rents: DataFrame, homes: DataFrame) -> DataFrame:
     """Each rent row with a home, with the exact median price of its date (not truncated).
 
     The median is an aggregate per date joined back on the date, not a window:
-    a window would send every row of a date to one task.
+    a window would send every row of a date to one task. It is broadcast: there
+    is one per snapshot date, however many rents.
     """
     rows = rents.select("prop_id", "date", "price").join(homes.select("prop_id"), "prop_id", "inner")
     medians = rows.groupBy("date").agg(F.percentile("price", F.lit(0.5)).alias("median_price"))
-    return rows.join(medians, "date", "left").select("prop_id", "date", "price", "median_price")
+    return rows.join(F.broadcast(medians), "date", "left").select("prop_id", "date", "price", "median_price")
 
 
 def area_median_window(rents: DataFrame, homes: DataFrame, areas: DataFrame) -> DataFrame:
     """Each in-area rent row with the exact median price of its (date, area) (not truncated)."""
     rows = rents_with_area(rents, homes, areas).where(F.col("area_code").isNotNull())
     medians = rows.groupBy("date", "area_code").agg(F.percentile("price", F.lit(0.5)).alias("median_price"))
-    return (rows.join(medians, ["date", "area_code"], "left")
+    return (rows.join(F.broadcast(medians), ["date", "area_code"], "left")
             .select("prop_id", "date", "area_code", "price", "median_price"))
 
 

@@ -25,9 +25,9 @@ def snapshot_index(rents: DataFrame) -> DataFrame:
     return dates.select("date", F.row_number().over(Window.orderBy("date")).alias("idx"))
 
 
-def _labelled(grouped: DataFrame) -> DataFrame:
-    """Keep per-area rows with a listed area and label the overall rows 'all'."""
-    overall = F.col("_level") == 1
+def labelled(grouped: DataFrame, level: int = 1) -> DataFrame:
+    """Keep per-area rows with a listed area and label the overall rows, those at ``level``, 'all'."""
+    overall = F.col("_level") == level
     return (grouped.where(overall | F.col("area_code").isNotNull())
             .withColumn("area_code", F.when(overall, F.lit(config.ALL_AREA)).otherwise(F.col("area_code")))
             .drop("_level"))
@@ -37,17 +37,24 @@ def monthly_area_rent(rents: DataFrame, homes: DataFrame, areas: DataFrame) -> D
     """Monthly rent statistics per listed area and overall ('all').
 
     Columns: month (first day), area_code, observations, listings (distinct
-    listings), median_price (exact), mean_price.
+    listings), median_price (exact), mean_price. Prices are counted first, so
+    that medians and means come from few rows, and listings are counted by
+    themselves; together, a median would be kept for each listing.
     """
     rows = rents_with_area(rents, homes, areas).withColumn("month", F.trunc("date", "month"))
-    grouped = rows.groupingSets([["month", "area_code"], ["month"]], "month", "area_code").agg(
-        F.count(F.lit(1)).alias("observations"),
-        F.count_distinct("prop_id").alias("listings"),
-        F.percentile("price", F.lit(0.5)).alias("median_price"),
-        F.avg("price").alias("mean_price"),
-        F.grouping_id().alias("_level"))
-    return _labelled(grouped).select("month", "area_code", "observations", "listings",
-                                              "median_price", "mean_price")
+    sets = [["month", "area_code"], ["month"]]
+    priced = F.when(F.col("price").isNotNull(), F.col("_n"))
+    prices = (rows.groupBy("month", "area_code", "price").agg(F.count(F.lit(1)).alias("_n"))
+              .groupingSets(sets, "month", "area_code").agg(
+                  F.sum("_n").alias("observations"),
+                  F.percentile("price", F.lit(0.5), F.col("_n")).alias("median_price"),
+                  F.try_divide(F.sum(F.col("price").cast("long") * F.col("_n")), F.sum(priced)).alias("mean_price"),
+                  F.grouping_id().alias("_level")))
+    listings = (rows.select("month", "area_code", "prop_id").distinct()
+                .groupingSets(sets, "month", "area_code")
+                .agg(F.count_distinct("prop_id").alias("listings"), F.grouping_id().alias("_level")))
+    return (labelled(prices).join(labelled(listings), ["month", "area_code"])
+            .select("month", "area_code", "observations", "listings", "median_price", "mean_price"))
 
 
 def month_over_month_change(monthly: DataFrame) -> DataFrame:
@@ -88,13 +95,14 @@ def area_rent_spread(rents: DataFrame, homes: DataFrame, areas: DataFrame) -> Da
         F.count(F.lit(1)).alias("observations"),
         F.percentile("price", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
         F.grouping_id().alias("_level"))
-    return _labelled(grouped).select(
+    return labelled(grouped).select(
         "month", "area_code", "observations", F.get("_q", 0).alias("q1"), F.get("_q", 1).alias("median_price"),
         F.get("_q", 2).alias("q3"), (F.get("_q", 2) - F.get("_q", 0)).alias("iqr"))
 
 
 def _with_index(rents: DataFrame) -> DataFrame:
-    return rents.select("prop_id", "date", "price").join(snapshot_index(rents), "date", "inner")
+    # One row per snapshot date, so it is small at any size; rents stay where they are.
+    return rents.select("prop_id", "date", "price").join(F.broadcast(snapshot_index(rents)), "date", "inner")
 
 
 def listing_lifetimes(rents: DataFrame) -> DataFrame:
@@ -128,7 +136,7 @@ def price_cuts(rents: DataFrame) -> DataFrame:
 def market_flow(rents: DataFrame) -> DataFrame:
     """Per snapshot date: active listings, new ones, ones back after a gap, ones gone since the last date."""
     idx = snapshot_index(rents)
-    rows = rents.select("prop_id", "date").join(idx, "date", "inner")
+    rows = rents.select("prop_id", "date").join(F.broadcast(idx), "date", "inner")  # one row per snapshot date
     w = Window.partitionBy("prop_id").orderBy("idx")
     marked = rows.select("prop_id", "idx", F.lag("idx").over(w).alias("_prev"),
                          F.lead("idx").over(w).alias("_next"))
@@ -182,7 +190,7 @@ def rolling_median_rent(rents: DataFrame, homes: DataFrame, areas: DataFrame, wi
     grouped = targets.groupingSets([["target", "area_code"], ["target"]], "target", "area_code").agg(
         F.sum("_n").alias("observations"), F.percentile("price", F.lit(0.5), F.col("_n")).alias("median_price"),
         F.grouping_id().alias("_level"))
-    return (_labelled(grouped)
+    return (labelled(grouped)
             .select(F.col("target").alias("date"), "area_code", "observations", "median_price"))
 
 
@@ -196,7 +204,7 @@ def price_outliers(rents: DataFrame, homes: DataFrame, areas: DataFrame, k: floa
         F.col("area_code").isNotNull() & F.col("price").isNotNull())
     quartiles = rows.groupBy("date", "area_code").agg(
         F.percentile("price", F.array(F.lit(0.25), F.lit(0.75))).alias("_q"))
-    fenced = rows.join(quartiles, ["date", "area_code"], "inner").select(
+    fenced = rows.join(F.broadcast(quartiles), ["date", "area_code"], "inner").select(
         "prop_id", "date", "area_code", "price", F.get("_q", 0).alias("q1"), F.get("_q", 1).alias("q3"))
     iqr = F.col("q3") - F.col("q1")
     return fenced.where((F.col("price") < F.col("q1") - k * iqr) | (F.col("price") > F.col("q3") + k * iqr))

@@ -132,9 +132,10 @@ def refetched_pages(pages: DataFrame) -> DataFrame:
     Columns: snapshot_date, search_id, page_no, copies, identical, first_page_id.
     Copies agree when every html is NULL, or none is and all are equal.
     """
+    digest = F.unhex(F.sha2("html", 256))  # page texts stay out of the shuffle
     per_slot = pages.groupBy("snapshot_date", "search_id", "page_no").agg(
         F.count(F.lit(1)).alias("copies"), F.count("html").alias("_with_html"),
-        F.min("html").alias("_lo"), F.max("html").alias("_hi"),
+        F.min(digest).alias("_lo"), F.max(digest).alias("_hi"),
         F.min_by("page_id", F.struct("fetched_at", "page_id")).alias("first_page_id"))
     identical = (F.col("_with_html") == 0) | (
         (F.col("_with_html") == F.col("copies")) & (F.col("_lo") == F.col("_hi")))
