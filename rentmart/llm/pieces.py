@@ -86,26 +86,29 @@ class PieceCodec:
         longest = [0] * len(part)
         for end, n in self.matcher.iter(part):
             longest[end + 1 - n] = n  # matches come by their end, so the last is the longest
-        failed = bytearray(len(part) // 8 + 1)
-        found: list[str] = []
-        at, piece = 0, part[:longest[0]]
-        while at < len(part):
-            if not longest[at]:  # a character outside the vocabulary merges with nothing
+        failed: bytearray | None = None  # a bit for each position, made when the first way fails
+        fits, found, at, last, length = self.fits, [], 0, "", len(part)
+        piece = part[:longest[0]]
+        while at < length:
+            if not piece:  # a character outside the vocabulary merges with nothing
                 found.append("")
-                at += 1
-                piece = part[at:at + longest[at]] if at < len(part) else ""
-                continue
-            end = at + len(piece)
-            if not failed[end >> 3] >> (end & 7) & 1 and (not found or not found[-1] or self.fits(found[-1], piece)):
+                at, last = at + 1, ""
+            else:
+                end = at + len(piece)
+                while last and not fits(last, piece) or failed and failed[end >> 3] >> (end & 7) & 1:
+                    while not (shorter := self.shorter[piece]):
+                        failed = failed or bytearray(length // 8 + 1)
+                        failed[at >> 3] |= 1 << (at & 7)
+                        piece = found.pop()
+                        at -= len(piece)
+                        last = found[-1] if found else ""
+                    piece = shorter
+                    end = at + len(piece)
                 found.append(piece)
-                at = end
-                piece = part[at:at + longest[at]] if at < len(part) else ""
-                continue
-            while not (shorter := self.shorter[piece]):
-                failed[at >> 3] |= 1 << (at & 7)
-                piece = found.pop()
-                at -= len(piece)
-            piece = shorter
+                at, last = end, piece
+            piece = part[at:at + longest[at]] if at < length else ""
+        if "" not in found:
+            return array("i", map(self.ids.__getitem__, found)).tobytes()
         ids, at = [], 0
         for piece in found:
             if piece:

@@ -18,10 +18,12 @@ behind are not in it and are never read.
 
 from __future__ import annotations
 
+import string
 import struct
 import uuid
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +33,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rentmart.llm.segments import STOPS, Memo
+from rentmart.llm.segments import Memo
 
 MAGIC = b"IDPLANES"
 TAIL = struct.Struct("<QQ8s")
@@ -40,6 +42,12 @@ OUTPUT_BYTES = 16 << 20
 # The pre-tokenizer pattern of vocabularies that drop white space, with their normalisers.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 SPACE_FREE_NORMALISERS = {"NFC", "Replace", "Lowercase"}
+# Marks that the pattern splits from letters before them; an apostrophe may belong to what follows.
+MARKS = string.punctuation.replace("'", "")
+LAST_LATIN = "\u017f"
+# Byte-level models write a byte as its Latin-1 character if that is visible, else as the next free one from U+0100 on.
+HIDDEN = [*range(33), *range(127, 161), 173]
+BYTE_SIGNS = {byte: 256 + i for i, byte in enumerate(HIDDEN)}
 
 
 @lru_cache(maxsize=2)
@@ -66,17 +74,24 @@ def id_encoder(path: str) -> Callable[[str], bytes]:
     first = ((spec.get("pre_tokenizer") or {}).get("pretokenizers") or [{}])[0]
     by_word = (normalisers == SPACE_FREE_NORMALISERS and first.get("type") == "Split" and first.get("invert")
                and first.get("behavior") == "Removed" and first.get("pattern") == {"Regex": WORDS}
-               and not any(" " in t["content"] or "\n" in t["content"] or t["single_word"] for t in spec["added_tokens"]))
+               and not any(" " in t["content"] or "\n" in t["content"] or t["single_word"] or t["content"].rstrip(MARKS).isalpha()
+                       for t in spec["added_tokens"]))
     if not by_word:
         return encode
 
     def encode_word(word: str) -> bytes:
-        """Letters and a stop after them are split, and case is dropped, so most words share an entry."""
-        if word[-1:] in STOPS and word[:-1].isalpha():
-            return memo[word[:-1]] + memo[word[-1]]
-        return memo[word.lower()] if word.isascii() and word.isalpha() and not word.islower() else encode(word)
-
-    memo = Memo(encode_word)
+        """Marks are split from the letters before them, and case is dropped, so most words share an entry."""
+        letters = word.rstrip(MARKS)
+        if not letters.lower().isalpha() or max(letters) > LAST_LATIN or not is_normalized("NFC", letters):
+            return encode(word)
+        if letters != word:
+            return memo[letters] + memo[word[len(letters):]]
+        if word != (lower := word.lower()):
+            return memo[lower]
+        # Neither normaliser nor pre-tokenizer changes such a word, so the model alone gives its ids.
+        return np.array([t.id for t in tokenize(word.encode().decode("latin-1").translate(BYTE_SIGNS))], "<u4").tobytes()
+
+    memo, tokenize = Memo(encode_word), tokenizer.model.tokenize
     return lambda text: b"".join(map(memo.__getitem__, text.replace("\n", " ").split(" ")))
 
 

@@ -20,7 +20,7 @@ from rentmart.llm.search import top_k
 from rentmart.llm.sharding import assign_shards, schedule
 from rentmart.llm.simhash import fingerprint, near_copies
 from rentmart.llm.token_counts import token_counts
-from rentmart.llm.token_files import from_planes, read_token_files, to_planes, write_token_files
+from rentmart.llm.token_files import from_planes, id_encoder, read_token_files, to_planes, write_token_files
 from rentmart.llm.toxicity import fit_toxicity, toxicity
 from rentmart.llm.url_filter import judge_urls
 
@@ -92,6 +92,15 @@ def test_token_files_round_trip(docs, folder, bits):
     assert [r.start for r in rows] == np.cumsum([0, *(len(r.ids) // 4 for r in rows)])[:-1].tolist()
 
 
+def test_words_encoded_by_themselves_equal_the_library():
+    from tokenizers import Tokenizer
+
+    library, encode = Tokenizer.from_file(path("word_bpe_49k.json")), id_encoder(path("word_bpe_49k.json"))
+    for _ in range(20000):
+        text = "".join(RNG.choice("abcXYZéÉßİıſñŸĲŉǅΣσ日'.,;!?$%*<|>09 \n\t\u0301\xad\xa0") for _ in range(RNG.randint(0, 12)))
+        assert np.frombuffer(encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
 def test_planes_of_any_length():
     for n in (1, 7, 8, 1001):
         ids = np.random.default_rng(n).integers(0, 2**32, n, np.uint32).tobytes()
