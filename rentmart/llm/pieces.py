@@ -12,6 +12,7 @@ tried again, so the work stays in proportion to the length.
 from __future__ import annotations
 
 import re
+import string
 from array import array
 from functools import lru_cache
 
@@ -59,8 +60,13 @@ class PieceCodec:
         known = set(formed)
         self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 0, -1) if p[:n] in known), None) for p in formed}
         self.fits = lru_cache(maxsize=300_000)(lambda left, right: self.merge(left + right) == [left, right])
-        # Ids of a word with the space before it, as the bytes of 32-bit integers.
-        self.words = Memo(lambda word: self.encode_part(SPACE + word))
+        self.joins_lines = any("\n" in p for p in normal)
+        # Marks that no piece joins to a letter before them.
+        joined = {b for p in formed for a, b in zip(p, p[1:]) if a.isalpha()}
+        self.marks = "".join(set(string.punctuation) - joined)
+        # Ids of a word with the space before it, and of one without, as the bytes of 32-bit integers.
+        self.words = Memo(lambda word: self.encode_word(SPACE, word, self.words))
+        self.inner = Memo(lambda word: self.encode_word("", word, self.inner))
         # What decoding writes for each id; control ids are left to the library.
         self.written = np.array([p.replace(SPACE, " ").encode() if p in normal else b"" for p in pieces], dtype=object)
         for byte, i in self.byte_ids.items():
@@ -120,6 +126,17 @@ class PieceCodec:
             at += len(piece) or 1
         return array("i", ids).tobytes()
 
+    def encode_word(self, space: str, word: str, memo: Memo) -> bytes:
+        """Ids of ``space`` and a word, which is cut where no piece reaches across, so that more words share an entry."""
+        if "\n" in word and not self.joins_lines:
+            first, *lines = word.split("\n")
+            line_break = self.encode_part("\n")
+            return memo[first] + b"".join(line_break + self.inner[line] for line in lines)
+        letters = word.rstrip(self.marks)
+        if letters != word and letters[-1:].isalpha():
+            return memo[letters] + self.inner[word[len(letters):]]
+        return self.encode_part(space + word) if space or word else b""
+
     def encode(self, text: str) -> np.ndarray:
         """All ids of a text, without begin or end ids; none for an empty text."""
         if not text:

@@ -96,8 +96,11 @@ def test_words_encoded_by_themselves_equal_the_library():
     from tokenizers import Tokenizer
 
     library, encode = Tokenizer.from_file(path("word_bpe_49k.json")), id_encoder(path("word_bpe_49k.json"))
+    pieces = codec(path("piece_bpe_32k.model")).library
+    rng = random.Random(6)
     for _ in range(20000):
-        text = "".join(RNG.choice("abcXYZéÉßİıſñŸĲŉǅΣσ日'.,;!?$%*<|>09 \n\t\u0301\xad\xa0") for _ in range(RNG.randint(0, 12)))
+        text = "".join(rng.choice("abcXYZéÉßİıſñŸĲŉǅΣσ日'.,;!?$%*<|>09 \n\t\u0301\xad\xa0") for _ in range(rng.randint(0, 12)))
+        assert codec(path("piece_bpe_32k.model")).encode(text).tolist() == pieces.encode(text), text
         assert np.frombuffer(encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 
