@@ -220,3 +220,13 @@ def test_leaks(spark):
     for rows in (256, 10):
         assert sorted((r.doc_id, r.item_id) for r in find_leaks(docs, bench, item_rows=rows).collect()) == [(1, 1), (2, 2), (3, 3)]
     assert find_leaks(docs.limit(0), bench).count() == 0 and find_leaks(docs, bench.limit(0)).count() == 0
+
+
+def test_leaks_with_other_names(spark):
+    """An item is found by its common words when all its rarest ones were replaced."""
+    words = prose(40).split()
+    item, reworded = (" ".join(f"{w} {name}{i}" if i % 5 == 0 else w for i, w in enumerate(words)) for name in ("Qu", "Zy"))
+    texts = [f"{prose(70)} {reworded} {prose(45)}", *(prose(300) for _ in range(30))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([(5, item)], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in find_leaks(docs, bench).collect()] == [(0, 5)]
