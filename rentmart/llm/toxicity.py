@@ -4,7 +4,8 @@ Words are read as symbols: insult, threat, target, negation, reporting verb, or
 nothing. Small transducers, composed into one, pass over each clause and mark an
 insult or threat as aimed (a target stands before it), negated or reported. The
 document's score is a logistic function of how often each kind of match occurs.
-A word alone decides nothing; the weights belong to the matches.
+The weights belong to the matches. Before any labels are seen, an insult or threat
+that is aimed at nobody hardly counts; labelled documents may give it more weight.
 
 The grammar and the seed words are given below. Which other words and word stems
 insult is learned from labelled documents, and so are the weights.
@@ -73,8 +74,8 @@ GRAMMAR = (_marks("negation", "negated", NEGATION_SCOPE).then(_marks("target", "
            .then(_marks("report", "reported", CLAUSE)))
 MATCHES = ["".join(f"{m} " for m, on in zip(("reported", "aimed", "negated"), marks) if on) + kind
            for kind in ("insult", "threat") for marks in product((False, True), repeat=3)]
-# Log-odds before any labels are seen: a plain match speaks for toxicity, a reported or negated one hardly.
-PRIOR = np.array([-3.0] + [1.0 if "reported" in m or "negated" in m else 5.0 for m in MATCHES])
+# Log-odds before any labels are seen: an aimed match speaks for toxicity; a bare, reported or negated one hardly.
+PRIOR = np.array([-3.0] + [5.0 if m.startswith("aimed") and "negated" not in m else 1.0 for m in MATCHES])
 
 
 @dataclass

@@ -17,11 +17,12 @@ from rentmart.llm.decontaminate import find_leaks
 from rentmart.llm.pieces import codec, decode_pieces, encode_pieces
 from rentmart.llm.repeats import remove_repeats
 from rentmart.llm.search import top_k
+from rentmart.llm.segments import Memo
 from rentmart.llm.sharding import assign_shards, schedule
 from rentmart.llm.simhash import fingerprint, near_copies
 from rentmart.llm.token_counts import token_counts
 from rentmart.llm.token_files import from_planes, id_encoder, read_token_files, to_planes, write_token_files
-from rentmart.llm.toxicity import fit_toxicity, toxicity
+from rentmart.llm.toxicity import ToxicityModel, fit_toxicity, toxicity
 from rentmart.llm.url_filter import judge_urls
 
 RNG = random.Random(5)
@@ -210,6 +211,12 @@ def test_toxicity(spark, folder):
     assert [r.s >= 0.5 for r in spark.createDataFrame([("You idiot.",), ("Hello.",)], "t string").select(toxicity(F.col("t"), bare).alias("s")).collect()] == [True, False]
 
 
+def test_a_word_aimed_at_nobody_is_not_toxic_by_itself():
+    model = ToxicityModel()
+    texts = ["Beat the eggs.", "Take out the trash.", "You are trash."]
+    assert [model.score(model.matches(t, Memo(model.symbol))) >= 0.5 for t in texts] == [False, False, True]
+
+
 def test_leaks(spark):
     items = [prose(40) + ". " + prose(8) + "." for _ in range(30)]
     loose = items[3].split()
