@@ -39,7 +39,7 @@ CLAUSE_END = tuple(".!?;:")
 STEMS = (4, 5, 6)
 NEGATION_SCOPE = 4
 SAMPLE_ROWS = 20_000
-LEXICON_ROWS = 5_000
+LEXICON_ROWS = 5_000  # patterns tested; rarer ones are insults by chance too often
 
 
 class Transducer:
@@ -122,7 +122,10 @@ def _patterns(text: str) -> set[str]:
 
 
 def _insults(rows: DataFrame, share: float, odds: float) -> set[str]:
-    """Patterns in at least ``share`` of the toxic texts and ``odds`` times as frequent there as elsewhere."""
+    """Patterns in at least ``share`` of the toxic texts and ``odds`` times as frequent there as elsewhere.
+
+    Only the LEXICON_ROWS patterns that most toxic texts have are tested.
+    """
     def count(wanted: frozenset | None):
         def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = Counter()
