@@ -20,7 +20,7 @@ from rentmart.session import run_dir
 BINS = 4096
 BLOCK_ROWS = 2048
 EXACT = float(2**53)
-LOWEST, FARTHEST = -(2**63), 2**61
+LOWEST, FARTHEST = -(2**63), 2**63 - 1
 BLOCK = "dim int, ids binary, vectors binary, low binary, width binary"
 
 
@@ -49,7 +49,7 @@ def _scores(query: dict, candidate: dict) -> np.ndarray:
     q, c = (np.frombuffer(x["vectors"], np.int64).reshape(-1, x["dim"]) for x in (query, candidate))
     if q.shape[1] * max(1.0, np.abs(q, dtype=float).max(initial=0)) * max(1.0, np.abs(c, dtype=float).max(initial=0)) < EXACT:
         scores = (q.astype(float) @ c.T.astype(float)).astype(np.int64)
-    else:  # beyond the whole numbers of a double; no score goes farther than 2**61
+    else:  # beyond the whole numbers of a double; scores end where a long does
         scores = np.clip(q.astype(object) @ c.T.astype(object), -FARTHEST, FARTHEST).astype(np.int64)
     own = np.frombuffer(query["ids"], np.int64)[:, None] == np.frombuffer(candidate["ids"], np.int64)
     return np.where(own, LOWEST, scores)
@@ -68,7 +68,7 @@ def top_k(vectors: DataFrame, queries: Column, k: int, *, id_col: str = "vec_id"
 
     Rows for which ``queries`` is true are queries; all rows but those with the
     query's own id are candidates. Scores are inner products of components
-    turned into ``floor(scale * x)``; ties go to the smaller id, and a query with
+    turned into ``floor(scale * x)``, exact wherever a long holds them; ties go to the smaller id, and a query with
     fewer candidates gets all. Vectors that are null, hold a null or non-finite
     component or have a null id take no part, and vectors of unlike length never
     meet. Of several rows with one query id, the smallest vector asks.
@@ -83,9 +83,10 @@ def top_k(vectors: DataFrame, queries: Column, k: int, *, id_col: str = "vec_id"
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x))
     longest = usable.agg(F.max(length)).first()[0] or 0.0
     asking = usable.where("_asks").groupBy("id").agg(F.min("vector").alias("vector"))
-    reach = F.least(F.ceil(length * longest * 1.001) + 1, F.lit(FARTHEST))
-    state = asking.select("id", (-reach).alias("low"), F.ceil(2 * reach / BINS).cast("long").alias("width"))
+    reach = F.ceil(F.least(length * longest * 1.001 + 1, F.lit(float(FARTHEST))))
+    state = asking.select("id", (-reach).alias("low"), F.ceil(reach / (BINS / 2)).cast("long").alias("width"))
     widest = min(2.01 * longest * longest + 3, 2.0 * FARTHEST) / BINS
+    wide = "decimal(20,0)"  # from the lowest score to the highest is farther than a long holds
 
     spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
     candidates = (usable.select("id", "vector").mapInArrow(_blocks, BLOCK).drop("low", "width")
@@ -106,7 +107,8 @@ def top_k(vectors: DataFrame, queries: Column, k: int, *, id_col: str = "vec_id"
                 scores = _scores(query, candidate.as_py())
                 ids, low, width = (np.frombuffer(query[x], np.int64) for x in ("ids", "low", "width"))
                 row, at = np.nonzero(_reaching(scores, k) & (scores >= low[:, None]))
-                found = np.minimum((scores[row, at] - low[row]) // width[row], BINS)  # the last one: above the bin
+                above = (scores[row, at] - low[row]).view(np.uint64)  # right even where the difference wraps around
+                found = np.minimum(above // width[row].view(np.uint64), BINS).astype(np.int64)  # the last one: above the bin
                 (row, found), n = np.unique(np.stack([row, found]), axis=1, return_counts=True)
                 yield pa.RecordBatch.from_pydict({"id": ids[row], "bin": found, "n": n})
 
@@ -131,7 +133,7 @@ def top_k(vectors: DataFrame, queries: Column, k: int, *, id_col: str = "vec_id"
                .groupBy("id").agg(F.max("bin").alias("bin")))
         # Without a k-th candidate the bound stays below every score, so everything reaches the cut.
         state = state.join(kth, "id", "left").select(
-            "id", (F.col("low") + F.coalesce("bin", F.lit(0)) * F.col("width")).alias("low"),
+            "id", (F.col("low").cast(wide) + F.coalesce("bin", F.lit(0)).cast(wide) * F.col("width").cast(wide)).cast("long").alias("low"),
             F.greatest(F.ceil(F.col("width") / BINS), F.lit(1)).cast("long").alias("width"))
         state.write.parquet(f"{folder}/cuts_{step}")
         state = spark.read.parquet(f"{folder}/cuts_{step}")

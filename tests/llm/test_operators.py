@@ -130,6 +130,14 @@ def test_top_k(spark):
     assert top_k(table.limit(0), F.lit(True), 5).count() == 0
 
 
+def test_top_k_of_scores_near_the_end_of_a_long(spark):
+    sizes = [2.9e6, 2.0e6, 2.1e6, 2.2e6, -2.9e6, -2.8e6]
+    table = spark.createDataFrame([(i, [x]) for i, x in enumerate(sizes)], "vec_id long, embedding array<double>")
+    for k in (2, 4):
+        got = top_k(table, F.col("vec_id") == 0, k).orderBy("rank").collect()
+        assert [(r.vec_id, r.score) for r in got] == [(i, int(sizes[0] * 1024) * int(sizes[i] * 1024)) for i in (3, 2, 1, 5)[:k]]
+
+
 def test_schedule_is_the_heap_schedule():
     for sizes in ([(90, 1), (7, 500), (3, 40), (1, 9)], [(5, 3)], []):
         loads, want = [0] * 6, [0] * 6
