@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentmart.llm.decontaminate import find_leaks
+from rentmart.llm.filter_audit import audit_filters, repeats_earlier
 from rentmart.llm.pieces import decode_pieces, encode_pieces
 from rentmart.llm.repeats import remove_repeats
 from rentmart.llm.search import top_k
@@ -123,3 +124,21 @@ def with_pieces(docs: DataFrame) -> DataFrame:
             .select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
                     F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
                     F.sha2(decode_pieces(F.col("ids"), model), 256).alias("decoded_sha256")))
+
+
+def quality_filters(text: Column) -> dict[str, Column]:
+    """On what a text fails each of four filters: short, repetitive, shouting, or with signs of code and markup."""
+    words = F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
+    return {"A": F.size(words) < 50,
+            "B": 100 * F.size(F.array_distinct(words)) < 65 * F.size(words),
+            "C": 100 * F.regexp_count(text, F.lit("[A-Z]")) > 5 * F.length(text),
+            "D": text.rlike(r"[#$%&*|]")}
+
+
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What four quality filters and one for repeated texts (E) remove per source, in all 120 orders."""
+    text = F.coalesce("text", F.lit(""))
+    docs = table(spark, data_dir, "documents").select("doc_id", "source", "text", *(c.alias(k) for k, c in quality_filters(text).items()))
+    labels = table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    return audit_filters(repeats_earlier(docs, "doc_id", "text", "E").join(labels, "doc_id", "left"), {k: F.col(k) for k in "ABCDE"},
+                         {"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1}, F.col("source"))
