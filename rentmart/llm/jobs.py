@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentmart.llm.collocations import collocations
 from rentmart.llm.decontaminate import find_leaks
 from rentmart.llm.filter_audit import audit_filters, repeats_earlier
 from rentmart.llm.pieces import decode_pieces, encode_pieces
@@ -142,3 +143,8 @@ def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
     return audit_filters(repeats_earlier(docs, "doc_id", "text", "E").join(labels, "doc_id", "left"), {k: F.col(k) for k in "ABCDE"},
                          {"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1}, F.col("source"))
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words hold together best."""
+    return collocations(table(spark, data_dir, "documents"), run_dir(spark, "collocations"))
