@@ -2,8 +2,8 @@
 
 A sequence of pieces is the one that merging gives exactly when merging the
 text of every two neighbours gives those two again. So an encoder can walk
-from left to right: take the longest piece that starts here (all matches of a
-part come from one Aho-Corasick pass), keep it if it is compatible with the
+from left to right: take the longest piece that starts here (an Aho-Corasick pass
+gives all matches of a part), keep it if it is compatible with the
 piece before, else try shorter ones, and go back a piece when none is left.
 Positions from which no way on was found are marked in a bit field and never
 tried again, so the work stays in proportion to the length.
@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 import string
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -26,6 +27,7 @@ from rentmart.llm.segments import Memo
 
 SPACE = "▁"
 NEVER = float("-inf")
+REMEMBERED = 300_000
 PART = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -55,24 +57,31 @@ class PieceCodec:
         self.matcher = ahocorasick.Automaton()
         formed = [p for p in normal if len(p) == 1 or self.merge(p) == [p]]
         for p in formed:
-            self.matcher.add_word(p, len(p))
+            self.matcher.add_word(p, (len(p) - 1, normal[p]))
         self.matcher.make_automaton()
         known = set(formed)
-        self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 0, -1) if p[:n] in known), None) for p in formed}
-        self.fits = lru_cache(maxsize=300_000)(lambda left, right: self.merge(left + right) == [left, right])
+        self.shorter = {normal[p]: next((normal[p[:n]] for n in range(len(p) - 1, 0, -1) if p[:n] in known), -1) for p in formed}
+        self.fits = lru_cache(maxsize=300_000)(lambda left, right: self.merge(pieces[left] + pieces[right]) == [pieces[left], pieces[right]])
         self.joins_lines = any("\n" in p for p in normal)
         # Marks that no piece joins to a letter before them.
         joined = {b for p in formed for a, b in zip(p, p[1:]) if a.isalpha()}
         self.marks = "".join(set(string.punctuation) - joined)
-        # Ids of a word with the space before it, and of one without, as the bytes of 32-bit integers.
-        self.words = Memo(lambda word: self.encode_word(SPACE, word, self.words))
-        self.inner = Memo(lambda word: self.encode_word("", word, self.inner))
+        self.sizes = list(map(len, pieces))
+        self.forget()
         # What decoding writes for each id; control ids are left to the library.
         self.written = np.array([p.replace(SPACE, " ").encode() if p in normal else b"" for p in pieces], dtype=object)
         for byte, i in self.byte_ids.items():
             self.written[i] = bytes([byte])
         self.special = np.array([p.type in (kinds.CONTROL, kinds.UNKNOWN) for p in spec.pieces])
 
+    def forget(self) -> None:
+        """Drop what was remembered of the texts so far; a worker lives on after its task."""
+        self.fits.cache_clear()
+        self.next = Memo(self.longest_fit, REMEMBERED)
+        # Ids of a word with the space before it, and of one without, as the bytes of 32-bit integers.
+        self.words = Memo(lambda word: self.encode_word(SPACE, word, self.words), REMEMBERED)
+        self.inner = Memo(lambda word: self.encode_word("", word, self.inner), REMEMBERED)
+
     def merge(self, text: str) -> list[str]:
         """Merge characters pair by pair, best score first, then leftmost."""
         parts, score = list(text), self.scores.get
@@ -89,42 +98,45 @@ class PieceCodec:
 
     def encode_part(self, part: str) -> bytes:
         """Ids of a part that no piece reaches out of, as the bytes of 32-bit integers."""
-        longest = [0] * len(part)
-        for end, n in self.matcher.iter(part):
-            longest[end + 1 - n] = n  # matches come by their end, so the last is the longest
-        failed: bytearray | None = None  # a bit for each position, made when the first way fails
-        fits, found, at, last, length = self.fits, [], 0, "", len(part)
-        piece = part[:longest[0]]
+        longest = [-1] * len(part)
+        for end, (before, i) in self.matcher.iter(part):
+            longest[end - before] = i  # matches come by their end, so the last is the longest
+        if -1 in longest:
+            return self.encode_unknown(part, longest)
+        found, at, last, length, wanted = [], 0, -1, len(part), longest[0]
+        following, shorter, sizes, failed = self.next, self.shorter, self.sizes, 0  # failed: a bit for each position
         while at < length:
-            if not piece:  # a character outside the vocabulary merges with nothing
-                found.append("")
-                at, last = at + 1, ""
+            piece = following[last, wanted]
+            if piece < 0:  # none fits here: go back and try a shorter one there
+                failed |= 1 << at
+                piece = found.pop()
+                at -= sizes[piece]
+                last, wanted = found[-1] if found else -1, shorter[piece]
+            elif failed and failed >> at + sizes[piece] & 1:
+                wanted = shorter[piece]
             else:
-                end = at + len(piece)
-                while last and not fits(last, piece) or failed and failed[end >> 3] >> (end & 7) & 1:
-                    while not (shorter := self.shorter[piece]):
-                        failed = failed or bytearray(length // 8 + 1)
-                        failed[at >> 3] |= 1 << (at & 7)
-                        piece = found.pop()
-                        at -= len(piece)
-                        last = found[-1] if found else ""
-                    piece = shorter
-                    end = at + len(piece)
                 found.append(piece)
-                at, last = end, piece
-            piece = part[at:at + longest[at]] if at < length else ""
-        if "" not in found:
-            return array("i", map(self.ids.__getitem__, found)).tobytes()
-        ids, at = [], 0
-        for piece in found:
-            if piece:
-                ids.append(self.ids[piece])
-            elif self.byte_ids:
-                ids += [self.byte_ids[b] for b in part[at].encode()]
-            else:
-                ids.append(self.unknown)
-            at += len(piece) or 1
-        return array("i", ids).tobytes()
+                at, last = at + sizes[piece], piece
+                wanted = longest[at] if at < length else -1
+        return array("i", found).tobytes()
+
+    def longest_fit(self, pair: tuple[int, int]) -> int:
+        """The longest beginning of the second piece that may follow the first (-1: the start); -1 if there is none."""
+        last, piece = pair
+        while piece >= 0 and last >= 0 and not self.fits(last, piece):
+            piece = self.shorter[piece]
+        return piece
+
+    def encode_unknown(self, part: str, longest: list[int]) -> bytes:
+        """A part with characters outside the vocabulary, which merge with nothing; the rest is encoded between them."""
+        ids, start = [], 0
+        for at in [i for i, piece in enumerate(longest) if piece < 0] + [len(part)]:
+            if start < at:
+                ids.append(self.encode_part(part[start:at]))
+            if at < len(part):
+                ids.append(array("i", [self.byte_ids[b] for b in part[at].encode()] if self.byte_ids else [self.unknown]).tobytes())
+            start = at + 1
+        return b"".join(ids)
 
     def encode_word(self, space: str, word: str, memo: Memo) -> bytes:
         """Ids of ``space`` and a word, which is cut where no piece reaches across, so that more words share an entry."""
@@ -169,11 +181,15 @@ def encode_pieces(text: Column, model_path: str) -> Column:
     A null or empty text gives an empty array.
     """
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = codec(model_path)
-        lists = [model.encode(t.as_py() or "") for t in texts]
-        ends = np.cumsum([0, *map(len, lists)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*lists, np.empty(0, np.int32)])))
+        try:
+            for texts in batches:
+                lists = [model.encode(t.as_py() or "") for t in texts]
+                ends = np.cumsum([0, *map(len, lists)])
+                yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*lists, np.empty(0, np.int32)])))
+        finally:
+            model.forget()
 
     return encode(text)
 
