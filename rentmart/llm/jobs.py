@@ -15,6 +15,7 @@ from rentmart.llm.collocations import collocations
 from rentmart.llm.decontaminate import find_leaks
 from rentmart.llm.filter_audit import audit_filters, repeats_earlier
 from rentmart.llm.pieces import decode_pieces, encode_pieces
+from rentmart.llm.pii import KINDS, fit_pii, pii_spans
 from rentmart.llm.repeats import remove_repeats
 from rentmart.llm.search import top_k
 from rentmart.llm.sharding import assign_shards
@@ -148,3 +149,18 @@ def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 phrases of each language whose words hold together best."""
     return collocations(table(spark, data_dir, "documents"), run_dir(spark, "collocations"))
+
+
+def document_pii(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: how much the patterns give, a digest of it, and all spans."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    certain = F.filter("found", lambda s: s["certain"])
+    return (docs.select("doc_id", pii_spans(F.col("text"), fit_pii(docs)).alias("found"))
+            .select("doc_id", *map(number, KINDS), F.sha2(listed(certain), 256).alias("base_sha256"), listed(F.col("found")).alias("spans")))
