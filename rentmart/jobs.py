@@ -17,8 +17,8 @@ from rentmart.functions import dates as _dates
 from rentmart.functions import numeric as _numeric
 from rentmart.functions import text as _text
 from rentmart.operators import areas as area_ops
-from rentmart.operators import dashboard, facts, load, market, models, quality, reports, sketches
-from rentmart.plans import ingest, mart, schedule
+from rentmart.operators import comparables, dashboard, facts, load, market, models, quality, reports, sketches
+from rentmart.plans import catalog, ingest, mart, revisions, schedule
 from rentmart.session import run_dir, staged
 from rentmart.sources import feeds, geocoder, pages
 from rentmart.sources import areas as area_src
@@ -561,6 +561,12 @@ HAVING count(*) > 0.01 * (SELECT count(*) FROM geocode_responses)
 """
 
 
+def comparable_rents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current listing's rent against the ten nearest current listings."""
+    t = _t(spark, data_dir)
+    return comparables.comparable_rents(t.rents, t.homes)
+
+
 # --- jobs that write --------------------------------------------------------
 # Base tables are read from the data folder plus this run's append folder and
 # new rows are appended to the run folder, so the stored tables stay as given.
@@ -593,6 +599,17 @@ def geocode_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.write_geocode_cache(spark, _t(spark, data_dir).geocode_responses, f"{run}/geocode_cache")
 
 
+def price_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring loaded rents in line with their stored pages; return what was corrected."""
+    t, run = _t(spark, data_dir), run_dir(spark, "price_corrections")
+    return revisions.correct_prices(load.parsed_cards(t.listing_pages), revisions.RevisedRents(t.rents, f"{run}/rents"), run)
+
+
+def catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the base tables and the mart under names in Spark's catalog; describe their columns."""
+    return catalog.catalog_tables(_t(spark, data_dir), run_dir(spark, "catalog_tables"))
+
+
 def mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and publish the mart; return the row count of each written table."""
     t, run = _t(spark, data_dir), run_dir(spark, "mart_refresh")

@@ -88,3 +88,10 @@ class Tables:
         if name in schemas.TABLES:
             return self.read(name)
         raise AttributeError(name)
+
+
+class CatalogTables(Tables):
+    """The same tables read by name from a database of Spark's catalog, in place of a folder."""
+
+    def read(self, name: str) -> DataFrame:
+        return conform(self.spark.table(f"`{self.data_dir}`.`{name}`"), schemas.TABLES[name], name)
