@@ -38,3 +38,6 @@ CARD_ORDER = ["snapshot_date", "search_id", "page_no", "fetched_at", "page_id",
 
 # Arrival order: the order in which cards reach a streaming load.
 ARRIVAL_ORDER = ["fetched_at", "page_id", "card_pos"]
+
+# Tasks among which the cards of one address are dealt out when all of them are geocoded.
+LOOKUP_COPIES = 8

@@ -182,10 +182,9 @@ def price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.price_rows(load.parsed_cards(_t(spark, data_dir).listing_pages))
 
 
-def _load_inputs(spark: SparkSession, data_dir: str):
-    """Parsed cards, kept once in the checkpoint folder, and the geocoder look-up table."""
-    t = _t(spark, data_dir)
-    return t, staged(load.parsed_cards(t.listing_pages)), staged(geocoder.geocode_cache(t.geocode_responses))
+def _judged(spark: SparkSession, t: Tables, job: str) -> ingest.JudgedListings:
+    """The load's candidates compared with the stored tables, kept in a new run folder."""
+    return ingest.judged_inputs(_raw_inputs(t), t.homes, t.rents, run_dir(spark, job))
 
 
 def first_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,18 +204,13 @@ def new_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """First price per listing and snapshot date not yet in rents, for known or new homes."""
-    t, cards, cache = _load_inputs(spark, data_dir)
-    homes = t.homes
-    props = load.new_properties(load.property_candidates(cards, cache), homes)
-    known = homes.select("prop_id").unionByName(props.select("prop_id"))
-    return load.new_prices(load.price_candidates(cards), t.rents, known)
+    return load.accepted_prices(_judged(spark, _t(spark, data_dir), "new_prices").prices)
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate row the load rejects, with the broken rule."""
-    t, cards, cache = _load_inputs(spark, data_dir)
-    return load.constraint_violations(cards, load.property_candidates(cards, cache), load.price_candidates(cards),
-                                      t.homes, t.rents)
+    found = _judged(spark, _t(spark, data_dir), "constraint_violations")
+    return load.constraint_violations(found.cards, found.properties, found.prices)
 
 
 def rates_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -385,11 +379,10 @@ def listing_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relisted_homes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Homes back on the market under a new listing id, after this load's new homes and rents."""
-    t, cards, cache = _load_inputs(spark, data_dir)
-    props = load.new_properties(load.property_candidates(cards, cache), t.homes)
-    homes = staged(t.homes.unionByName(props))
-    prices = load.new_prices(load.price_candidates(cards), t.rents, homes.select("prop_id"))
-    return reports.relisted_homes(t.rents.unionByName(prices), homes)
+    t = _t(spark, data_dir)
+    found = _judged(spark, t, "relisted_homes")
+    return reports.relisted_homes(t.rents.unionByName(load.accepted_prices(found.prices)),
+                                  t.homes.unionByName(load.accepted_properties(found.properties)))
 
 
 def area_market_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,15 +39,15 @@ def card_table(pages: DataFrame, responses: DataFrame) -> DataFrame:
 
     Columns: those of :func:`parsed_cards` plus postcode, latitude, longitude
     (doubles as returned by the geocoder). One row per card, for the per-card
-    reports; the cards of a listing featured on every page share one look-up
-    key, which adaptive execution splits across tasks.
+    reports; the cards of a listing featured on every page are dealt out among
+    several tasks.
     """
     return card_table_from_cache(pages, geocode_cache(responses))
 
 
 def card_table_from_cache(pages: DataFrame, cache: DataFrame) -> DataFrame:
     """:func:`card_table` with an already built geocoder look-up table."""
-    return geocoded_listings(parsed_cards(pages), cache)
+    return geocoded_listings(parsed_cards(pages), cache, config.LOOKUP_COPIES)
 
 
 def parse_listing_ids(cards: DataFrame) -> DataFrame:
@@ -128,13 +128,24 @@ def rejection_reason() -> Column:
             .when(F.col("latitude").isNull() | F.col("longitude").isNull(), F.lit("coordinates_null")))
 
 
-def new_properties(candidates: DataFrame, homes: DataFrame) -> DataFrame:
-    """Valid first-seen candidates whose id is not yet in homes; known ids are never updated."""
-    valid = candidates.where(rejection_reason().isNull())
-    return (valid.join(homes.select("prop_id"), "prop_id", "left_anti")
+def judged_properties(candidates: DataFrame, homes: DataFrame) -> DataFrame:
+    """Property candidates with ``known`` (already a home) and ``reason`` (the first broken rule, NULL when valid)."""
+    known = homes.select("prop_id").distinct().withColumn("known", F.lit(True))
+    return (candidates.join(known, "prop_id", "left")
+            .withColumns({"known": F.coalesce("known", F.lit(False)), "reason": rejection_reason()}))
+
+
+def accepted_properties(properties: DataFrame) -> DataFrame:
+    """Of judged properties, the rows to insert: valid ones that are not yet homes; known ids are never updated."""
+    return (properties.where("not known and reason is null")
             .select("prop_id", "address", "postcode", "latitude", "longitude"))
 
 
+def new_properties(candidates: DataFrame, homes: DataFrame) -> DataFrame:
+    """Valid first-seen candidates whose id is not yet in homes."""
+    return accepted_properties(judged_properties(candidates, homes))
+
+
 def price_candidates(table: DataFrame, order: list[str] | None = None) -> DataFrame:
     """First card per (listing id, snapshot date): prop_id, date, price, page_id, card_pos."""
     order = order or config.CARD_ORDER
@@ -143,15 +154,30 @@ def price_candidates(table: DataFrame, order: list[str] | None = None) -> DataFr
     return first.withColumnRenamed("snapshot_date", "date")
 
 
-def rents_on_dates_of(rents: DataFrame, prices: DataFrame) -> DataFrame:
-    """Keys of the rent rows dated on a snapshot date of ``prices``.
+def stored_keys(rents: DataFrame, dates: DataFrame) -> DataFrame:
+    """Keys of the rent rows dated on one of ``dates`` (its only column).
 
     The dates are few (snapshots of one load, bounded by the calendar), so
     they are read first and filtered as literals: the filter reaches the scan
     and prunes a date-partitioned rents table to the dates that can clash.
     """
-    dates = [r[0] for r in prices.select("date").distinct().collect()]
-    return rents.where(F.col("date").isin(dates)).select("prop_id", "date")
+    return rents.where(F.col("date").isin([r[0] for r in dates.distinct().collect()])).select("prop_id", "date")
+
+
+def judged_prices(prices: DataFrame, stored: DataFrame, properties: DataFrame) -> DataFrame:
+    """Price candidates with ``stored`` (the key is in rents) and ``accepted`` (the listing is a home, or about to be one).
+
+    ``stored`` holds the keys in rents on the dates of ``prices``, ``properties`` the judged candidates of the same cards.
+    """
+    stored = stored.distinct().withColumn("stored", F.lit(True))
+    accepted = properties.select("prop_id", (F.col("known") | F.col("reason").isNull()).alias("accepted"))
+    return (prices.join(stored, ["prop_id", "date"], "left").join(accepted, "prop_id", "left")
+            .withColumns({c: F.coalesce(c, F.lit(False)) for c in ("stored", "accepted")}))
+
+
+def accepted_prices(prices: DataFrame) -> DataFrame:
+    """Of judged prices, the rows to insert."""
+    return prices.where("accepted and not stored").select("prop_id", "date", "price")
 
 
 def new_prices(prices: DataFrame, rents: DataFrame, known_ids: DataFrame) -> DataFrame:
@@ -160,33 +186,26 @@ def new_prices(prices: DataFrame, rents: DataFrame, known_ids: DataFrame) -> Dat
     ``known_ids`` holds the ids of homes plus those of the properties being
     inserted in the same load.
     """
-    return (prices.join(rents_on_dates_of(rents, prices), ["prop_id", "date"], "left_anti")
+    return (prices.join(stored_keys(rents, prices.select("date")), ["prop_id", "date"], "left_anti")
             .join(known_ids.select("prop_id"), "prop_id", "left_semi")
             .select("prop_id", "date", "price"))
 
 
-def constraint_violations(table: DataFrame, candidates: DataFrame, prices: DataFrame,
-                          homes: DataFrame, rents: DataFrame) -> DataFrame:
-    """Every candidate row the load rejects, with the broken rule.
+def constraint_violations(cards: DataFrame, properties: DataFrame, prices: DataFrame) -> DataFrame:
+    """Every candidate row the load rejects, with the broken rule; ``properties`` and ``prices`` are judged.
 
     Columns: table_name, prop_id, date, page_id, card_pos, reason.
     'cards'/'bad_id' for a card whose id cannot be read; 'homes' with the first
     broken rule for an invalid first card of an unknown listing; 'rents'/'orphan'
     for a new price of a listing that is neither a home nor a valid candidate.
     """
-    bad_ids = table.where(F.col("prop_id").isNull()).select(
+    bad_ids = cards.where(F.col("prop_id").isNull()).select(
         F.lit("cards").alias("table_name"), F.col("prop_id").cast("long").alias("prop_id"),
         F.col("snapshot_date").alias("date"), "page_id", "card_pos", F.lit("bad_id").alias("reason"))
-    invalid = (candidates.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
-               .join(homes.select("prop_id"), "prop_id", "left_anti")
-               .select(F.lit("homes").alias("table_name"), "prop_id", F.lit(None).cast("date").alias("date"),
-                       "page_id", "card_pos", "reason"))
-    valid_ids = candidates.where(rejection_reason().isNull()).select("prop_id")
-    known = homes.select("prop_id").unionByName(valid_ids)
-    orphans = (prices.join(rents_on_dates_of(rents, prices), ["prop_id", "date"], "left_anti")
-               .join(known, "prop_id", "left_anti")
-               .select(F.lit("rents").alias("table_name"), "prop_id", "date", "page_id", "card_pos",
-                       F.lit("orphan").alias("reason")))
+    invalid = properties.where("not known and reason is not null").select(
+        F.lit("homes").alias("table_name"), "prop_id", F.lit(None).cast("date").alias("date"), "page_id", "card_pos", "reason")
+    orphans = prices.where("not accepted and not stored").select(
+        F.lit("rents").alias("table_name"), "prop_id", "date", "page_id", "card_pos", F.lit("orphan").alias("reason"))
     return bad_ids.unionByName(invalid).unionByName(orphans)
 
 

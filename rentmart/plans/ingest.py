@@ -2,8 +2,8 @@
 
 Order of writes: quarantine of rejected rows, new homes, new rents (whose
 listing must be a home by then), new rates, new index closes, and the audit.
-Each insert is guarded by its key, so a second run, or a retry after a stop
-between two writes, only completes what is missing.
+Every run compares its candidates with the tables as they stand, so a second run,
+or a retry after a stop between two writes, only completes what is missing.
 """
 
 from __future__ import annotations
@@ -52,32 +52,44 @@ def write_geocode_cache(spark: SparkSession, responses: DataFrame, path: str) ->
     return spark.read.parquet(path)
 
 
-def stage_cards(spark: SparkSession, inputs: RawInputs, work_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Parse every card once and build the geocoder look-up table, both kept in the run folder.
+@dataclass
+class JudgedListings:
+    """What a load found on its pages, each part written once: all cards, and the candidates beside what is stored."""
+
+    cards: DataFrame
+    properties: DataFrame
+    prices: DataFrame
+
+
+def judge_listings(cards: DataFrame, cache: DataFrame, homes: DataFrame, rents: DataFrame, work_dir: str,
+                   order: list[str] | None = None) -> JudgedListings:
+    """Write the candidates of parsed ``cards`` with what the load needs to know of each.
 
-    The candidate, price and rejection steps all read these tables, so the
-    page parsing runs once and a lost executor costs a re-read, not a
-    re-parse. Returns (parsed cards, look-up table).
+    Pages are parsed, first cards geocoded and candidates compared with homes
+    and rents only here; inserts and reports read the result. A lost executor
+    costs a re-read.
     """
-    cache = write_geocode_cache(spark, inputs.geocode_responses, f"{work_dir}/geocode_cache")
-    load.parsed_cards(inputs.listing_pages).write.mode("overwrite").parquet(f"{work_dir}/cards")
-    return spark.read.parquet(f"{work_dir}/cards"), cache
+    def written(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.mode("overwrite").parquet(f"{work_dir}/{name}")
+        return cards.sparkSession.read.parquet(f"{work_dir}/{name}")
+
+    cards = written("cards", cards)
+    properties = written("properties", load.judged_properties(load.property_candidates(cards, cache, order), homes))
+    stored = load.stored_keys(rents, cards.select("snapshot_date"))
+    return JudgedListings(cards, properties, written("prices", load.judged_prices(load.price_candidates(cards, order), stored, properties)))
+
+
+def judged_inputs(inputs: RawInputs, homes: DataFrame, rents: DataFrame, work_dir: str) -> JudgedListings:
+    """:func:`judge_listings` of the stored pages and geocoder responses."""
+    return judge_listings(load.parsed_cards(inputs.listing_pages), build_geocode_cache(inputs.geocode_responses), homes, rents, work_dir)
 
 
-def load_listings(spark: SparkSession, cards: DataFrame, cache: DataFrame, tables: dict[str, AppendTable],
-                  work_dir: str, order: list[str] | None = None) -> dict[str, int]:
+def load_listings(found: JudgedListings, spark: SparkSession, tables: dict[str, AppendTable], work_dir: str) -> dict[str, int]:
     """Quarantine rejects, then append new homes and then new rents. Returns rows loaded per table."""
-    homes, rents = tables["homes"], tables["rents"]
-    candidates = load.property_candidates(cards, cache, order)
-    prices = load.price_candidates(cards, order)
-    current_homes, current_rents = homes.read(spark), rents.read(spark)
-    (load.constraint_violations(cards, candidates, prices, current_homes, current_rents)
+    (load.constraint_violations(found.cards, found.properties, found.prices)
      .write.mode("overwrite").parquet(f"{work_dir}/rejected"))
-    loaded_homes = homes.insert_new(spark, load.new_properties(candidates, current_homes))
-    # Known listings are read after the homes write, so this load's new homes count.
-    loaded_rents = rents.insert_new(
-        spark, load.new_prices(prices, rents.read(spark), homes.read(spark).select("prop_id")))
-    return {"homes": loaded_homes, "rents": loaded_rents}
+    return {"homes": tables["homes"].append(load.accepted_properties(found.properties)),
+            "rents": tables["rents"].append(load.accepted_prices(found.prices))}
 
 
 def load_feeds(spark: SparkSession, inputs: RawInputs, tables: dict[str, AppendTable]) -> dict[str, int]:
@@ -97,8 +109,8 @@ def snapshot_ingest(spark: SparkSession, inputs: RawInputs, tables: dict[str, Ap
     against the count read back after the appends.
     """
     before = {name: tables[name].count(spark) for name in BASE_TABLES}
-    cards, cache = stage_cards(spark, inputs, work_dir)
-    loaded = load_listings(spark, cards, cache, tables, work_dir)
+    found = judged_inputs(inputs, tables["homes"].read(spark), tables["rents"].read(spark), work_dir)
+    loaded = load_listings(found, spark, tables, work_dir)
     loaded.update(load_feeds(spark, inputs, tables))
     rows = []
     for name in BASE_TABLES:
@@ -118,11 +130,7 @@ def append_new_prices(spark: SparkSession, inputs: RawInputs, tables: dict[str,
     Prices of listings that are neither homes nor valid new properties are
     not appended, exactly as in the whole load.
     """
-    cards, cache = stage_cards(spark, inputs, work_dir)
-    homes, rents = tables["homes"], tables["rents"]
-    candidates = load.property_candidates(cards, cache)
-    current_homes = homes.read(spark)
-    props = load.new_properties(candidates, current_homes)
-    known = current_homes.select("prop_id").unionByName(props.select("prop_id"))
-    rents.insert_new(spark, load.new_prices(load.price_candidates(cards), rents.read(spark), known))
+    rents = tables["rents"]
+    found = judged_inputs(inputs, tables["homes"].read(spark), rents.read(spark), work_dir)
+    rents.append(load.accepted_prices(found.prices))
     return rents.read(spark)

@@ -135,14 +135,20 @@ def geocode_cache(responses: DataFrame) -> DataFrame:
                     F.col("c.longitude").alias("longitude")))
 
 
-def geocoded_listings(cards: DataFrame, cache: DataFrame) -> DataFrame:
+def geocoded_listings(cards: DataFrame, cache: DataFrame, copies: int = 1) -> DataFrame:
     """Cards with postcode and coordinates from the look-up table, every card kept.
 
     Columns: page_id, card_pos, address, postcode, latitude, longitude, plus
     any other card columns given. A card with a NULL address or no chosen
-    response keeps NULL fields.
+    response keeps NULL fields. Where one listing may be on most pages, its
+    look-up row is repeated ``copies`` times, and its cards (by page_id and
+    card_pos) are dealt out among as many tasks.
     """
     keyed = cards.withColumn("_query", geocode_query("address"))
     found = cache.where(F.col("chosen_at").isNotNull()).select(
         F.col("query").alias("_query"), "postcode", "latitude", "longitude")
-    return keyed.join(found, "_query", "left").drop("_query")
+    if copies == 1:
+        return keyed.join(found, "_query", "left").drop("_query")
+    keyed = keyed.withColumn("_copy", F.pmod(F.xxhash64("page_id", "card_pos"), F.lit(copies)))
+    found = found.withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1).cast("long"))))
+    return keyed.join(found, ["_query", "_copy"], "left").drop("_query", "_copy")

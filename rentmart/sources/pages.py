@@ -3,8 +3,8 @@
 A card is an element whose ``class`` attribute holds the whole token
 ``l-searchResult``. Each page is cut at the start tag of every card, so one
 card's text runs to the next card; the three fields are then read from the tags
-with the card's classes. Comments are removed first, so a stale card left in a
-comment is not read. This is regular-expression work inside the JVM, one page
+with the card's classes. Comments and scripts are removed first, so a stale card
+left in one is not read. This is regular-expression work inside the JVM, one page
 at a time, with no Python per row.
 """
 
@@ -16,32 +16,37 @@ from pyspark.sql import functions as F
 from rentmart.functions.text import decode_entities, trim_space
 from rentmart.session import spread
 
-# An HTML comment, closed or running to the end of the page.
-_COMMENT = r"<!--[\s\S]*?(?:-->|\z)"
+# What a browser doesn't show as elements: comments, scripts and styles, closed or running to the end of the page.
+_HIDDEN = r"<!--[\s\S]*?(?:-->|\z)|(?i:<(script|style)(?=[\s/>])[\s\S]*?(?:</\1\s*>|\z))"
 
-
-# What may stand in a tag: quoted values may hold a ">".
-_IN_TAG = r"""(?:[^>"']|"[^"]*"|'[^']*')"""
+# One attribute of a tag, always taken whole, so that nothing inside a value is read as another one.
+_ATTRIBUTE = r"""(?>[\s/]*[^\s/>=]+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'>][^\s>]*))?)"""
+_NAME = r"[A-Za-z][^\s/>]*+"
 
 
 def _class_token(token: str) -> str:
     """Pattern of a start tag whose class attribute holds ``token`` as a whole word; group 1 is its name."""
-    values = "|".join(rf"{q}(?:[^{q}]*\s)?{token}(?:\s[^{q}]*)?{q}" for q in "\"'")
-    return rf"<([A-Za-z][A-Za-z0-9]*)(?=\s){_IN_TAG}*?\sclass\s*=\s*(?:{values}){_IN_TAG}*>"
+    quoted = "|".join(rf"{q}(?:[^{q}]*\s)?{token}(?:\s[^{q}]*)?{q}" for q in "\"'")
+    return rf"<({_NAME}){_ATTRIBUTE}*?[\s/]*(?i:class)\s*=\s*(?:{quoted}|{token}(?=[\s>])){_ATTRIBUTE}*[\s/]*>"
+
+
+def _content(depth: int) -> str:
+    """Pattern of all that stands in the element named by group 1, with up to ``depth`` of the same name in one another."""
+    inner = rf"|<(?i:\1)(?=[\s/>]){_ATTRIBUTE}*[\s/]*>{_content(depth - 1)}</(?i:\1)\s*>" if depth else ""
+    return rf"(?:[^<]++|<(?!/?(?i:\1)[\s/>]){inner})*+"
 
 
 _CARD_START = "(?=" + _class_token("l-searchResult") + ")"
 _ANCHOR = _class_token("propertyCard-anchor")
 _ADDRESS = _class_token("propertyCard-address")
 # The price element up to its end tag, or up to the next tag where that is missing.
-_PRICE = _class_token("propertyCard-priceValue") + r"(?:[\s\S]*?(?=</\1\s*>)|[^<]*)"
+_PRICE = _class_token("propertyCard-priceValue") + rf"(?:{_content(3)}(?=</(?i:\1)\s*>)|[^<]*)"
 
 
 def _attribute_of(tag, name: str):
     """Value of attribute ``name`` of a start tag (a short string); NULL when absent."""
-    pattern = rf"""\s{name}\s*=\s*(?:"([^"]*)"|'([^']*)')"""
-    value = F.concat(F.regexp_extract(tag, pattern, 1), F.regexp_extract(tag, pattern, 2))
-    return F.when(tag.rlike(pattern), value)
+    pattern = rf"""^<{_NAME}{_ATTRIBUTE}*?[\s/]*(?i:{name})\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>][^\s>]*))"""
+    return F.when(tag.rlike(pattern), F.concat(*(F.regexp_extract(tag, pattern, i) for i in (1, 2, 3))))
 
 
 _PAGE_COLUMNS = ["page_id", "snapshot_date", "search_id", "page_no", "fetched_at"]
@@ -55,7 +60,7 @@ def card_texts(pages: DataFrame, keep: list[str], outer: bool = False) -> DataFr
     counts from the same scan. The comment removal and the split run once
     per page.
     """
-    clean = F.regexp_replace(F.col("html"), _COMMENT, "")
+    clean = F.regexp_replace(F.col("html"), _HIDDEN, "")
     # A leading space keeps the text before the first card as element 0 even
     # when a page starts with a card.
     chunks = F.split(F.concat(F.lit(" "), clean), _CARD_START)
@@ -83,7 +88,7 @@ def card_fields(texts: DataFrame, keep: list[str]) -> DataFrame:
     return tags.select(
         *keep,
         _attribute_of(F.col("_anchor"), "id").alias("raw_id"),
-        trim_space(F.regexp_replace("_price", rf"<{_IN_TAG}*>", "")).alias("raw_price"),
+        trim_space(F.regexp_replace("_price", rf"</?{_NAME}{_ATTRIBUTE}*[\s/]*>", "")).alias("raw_price"),
         decode_entities(_attribute_of(F.col("_address"), "title")).alias("address"),
     )
 

@@ -3,8 +3,8 @@
 Each micro-batch of pages is turned into cards, geocoded from a look-up table
 built once, and loaded like the batch load, with card order replaced by
 arrival order (fetched_at, page_id, card_pos). The tables themselves are the
-state: every insert is key-guarded, so a batch replayed after a crash adds
-nothing, and a listing whose first-arriving card was invalid is remembered in
+state: each batch is compared with them first, so one replayed after a crash adds
+nothing twice, and a listing whose first-arriving card was invalid is remembered in
 a rejected-ids table so that its later cards add neither a home nor prices.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from rentmart import config, schemas
 from rentmart.operators import load
-from rentmart.plans.ingest import write_geocode_cache
+from rentmart.plans.ingest import judge_listings, write_geocode_cache
 from rentmart.plans.mart import mart_refresh
 from rentmart.plans.warehouse import AppendTable
 from rentmart.streaming.common import file_stream, run_until_caught_up
@@ -26,20 +26,15 @@ REJECTED_IDS = T.StructType([T.StructField("prop_id", T.LongType())])
 
 def load_page_batch(spark: SparkSession, pages: DataFrame, batch_id: int, cache: DataFrame,
                     homes: AppendTable, rents: AppendTable, rejected: AppendTable, state_dir: str) -> None:
-    """Load one micro-batch of pages: rejected ids, then new homes, then new rents."""
-    cards_path = f"{state_dir}/cards/batch_id={batch_id}"
-    load.parsed_cards(pages).write.mode("overwrite").parquet(cards_path)
-    cards = spark.read.parquet(cards_path)
-    order = config.ARRIVAL_ORDER
-    candidates = load.property_candidates(cards, cache, order)
-    unknown = (candidates.join(homes.read(spark).select("prop_id"), "prop_id", "left_anti")
-               .join(rejected.read(spark), "prop_id", "left_anti"))
-    reason = load.rejection_reason()
-    rejected.insert_new(spark, unknown.where(reason.isNotNull()).select("prop_id"))
-    homes.insert_new(spark, unknown.where(reason.isNull())
-                     .select("prop_id", "address", "postcode", "latitude", "longitude"))
-    prices = load.price_candidates(cards, order)
-    rents.insert_new(spark, load.new_prices(prices, rents.read(spark), homes.read(spark).select("prop_id")))
+    """Load one micro-batch of pages: rejected ids, then new homes, then new rents.
+
+    Listings rejected earlier are none of the batch's candidates, so neither they nor their prices are accepted.
+    """
+    open_cards = load.parsed_cards(pages).join(rejected.read(spark), "prop_id", "left_anti")
+    found = judge_listings(open_cards, cache, homes.read(spark), rents.read(spark), f"{state_dir}/batches/{batch_id}", config.ARRIVAL_ORDER)
+    rejected.append(found.properties.where("not known and reason is not null"))
+    homes.append(load.accepted_properties(found.properties))
+    rents.append(load.accepted_prices(found.prices))
 
 
 def incremental_ingest(spark: SparkSession, pages_path: str, responses: DataFrame, homes: AppendTable,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentmart import schemas
+from rentmart import config, schemas
 from rentmart.functions.text import parse_listing_id
 from rentmart.plans.ingest import write_geocode_cache
 from rentmart.sources.geocoder import geocoded_listings
@@ -59,7 +59,7 @@ def stream_geocode_enrich(spark: SparkSession, pages_path: str, responses: DataF
     """
     cache = write_geocode_cache(spark, responses, f"{state_dir}/geocode_cache")
     stream = file_stream(spark, pages_path, schemas.LISTING_PAGES, max_files_per_trigger, file_pattern)
-    enriched = geocoded_listings(listing_cards(stream), cache).select(
+    enriched = geocoded_listings(listing_cards(stream), cache, config.LOOKUP_COPIES).select(
         "page_id", "card_pos", "address", "postcode", "latitude", "longitude")
     out = f"{state_dir}/enriched"
     run_until_caught_up(enriched.writeStream.format("parquet").option("path", out), f"{state_dir}/checkpoint")

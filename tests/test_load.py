@@ -59,15 +59,16 @@ def test_new_properties_validate_and_never_update(spark):
     new = {r.prop_id: r.address for r in load.new_properties(cands, homes).collect()}
     assert new == {2: "1 Oak Road", 7: "1 Oak Road"}
     rents = cards.sparkSession.createDataFrame([(2, D1, 1500)], schemas.RENTS)
-    rejected = {(r.table_name, r.prop_id, r.reason) for r in
-                load.constraint_violations(cards, cands, load.price_candidates(cards), homes, rents).collect()}
+    properties = load.judged_properties(cands, homes)
+    judged = load.judged_prices(load.price_candidates(cards), rents.select("prop_id", "date"), properties)
+    rejected = {(r.table_name, r.prop_id, r.reason) for r in load.constraint_violations(cards, properties, judged).collect()}
     assert rejected == {("homes", 3, "address_too_long"), ("homes", 4, "address_null"),
                         ("homes", 5, "postcode_too_long"), ("homes", 6, "coordinates_null"),
                         ("rents", 3, "orphan"), ("rents", 4, "orphan"), ("rents", 5, "orphan"),
                         ("rents", 6, "orphan")}
     known = homes.select("prop_id").unionByName(load.new_properties(cands, homes).select("prop_id"))
     prices = {(r.prop_id, r.date) for r in load.new_prices(load.price_candidates(cards), rents, known).collect()}
-    assert prices == {(1, D1), (7, D1)}
+    assert prices == {(1, D1), (7, D1)} == {(r.prop_id, r.date) for r in load.accepted_prices(judged).collect()}
 
 
 def test_rates_csv_quirks(spark):

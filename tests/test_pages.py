@@ -58,3 +58,20 @@ def test_matches_brute_force_parser(spark, small_dir):
     got = {(r.page_id, r.card_pos, r.raw_id, r.raw_price, r.address) for r in df.collect()}
     assert got == expected
     assert df.count() == len(expected)
+
+
+def test_tags_written_in_any_valid_way(spark):
+    # Made-up markup with what browsers also accept.
+    html = ("""<SCRIPT>var card = '<div class="l-searchResult"><a class="propertyCard-anchor" id="prop1"></a></div>';</script>"""
+            """<div data-class="l-searchResult"></div><divclass="l-searchResult"></div>"""
+            """<DIV CLASS=l-searchResult><a title="x id='7'" data-id=8 ID=prop2 class='propertyCard-anchor'></a>"""
+            """<address title=Oak class="a propertyCard-address"></address>"""
+            """<span class="propertyCard-priceValue">£1,<span class="big">9<SPAN>5</SPAN>0</span> <b>pcm</b></span> a month</div>"""
+            """<li title="a > b" class="x\nl-searchResult"/><a class="propertyCard-anchor" title="id=9"></a><b class=propertyCard-priceValue>£9 pw<i>""")
+    rows = listing_cards(_pages(spark, [html])).orderBy("card_pos").collect()
+    assert [(r.raw_id, r.raw_price, r.address) for r in rows] == [("prop2", "£1,950 pcm", "Oak"), (None, "£9 pw", None)]
+
+
+def test_long_price_without_end(spark):
+    html = '<div class="l-searchResult"><span class="propertyCard-priceValue">£5 pcm' + "<b>x</b>" * 30000
+    assert [r.raw_price for r in listing_cards(_pages(spark, [html])).collect()] == ["£5 pcm"]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rentmart.operators import load
 from rentmart.plans import ingest, mart
+from rentmart.sources.geocoder import geocode_cache
 from rentmart.sources.tables import Tables
 
 
@@ -44,7 +45,7 @@ def test_retry_after_stop_between_writes(spark, small_dir, tmp_path):
     ingest.snapshot_ingest(spark, _inputs(t), full, str(tmp_path / "full_run"))
 
     broken = ingest.base_tables(small_dir, str(tmp_path / "broken"))
-    cards, cache = ingest.stage_cards(spark, _inputs(t), str(tmp_path / "stage"))
+    cards, cache = load.parsed_cards(t.listing_pages), geocode_cache(t.geocode_responses)
     # The homes write succeeds, then the run stops before rents are written.
     broken["homes"].insert_new(spark, load.new_properties(load.property_candidates(cards, cache),
                                                           broken["homes"].read(spark)))
