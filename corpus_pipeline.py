@@ -4,6 +4,9 @@
 Each stage takes ``(spark, docs, data_dir)``; what it returns is written as
 Parquet and read again as the next one's ``docs``, so a lost executor costs at
 most the stage at work. All stages but the last keep the columns of documents.
+
+Decisions are applied to rows by id and text together, so a null id or one that
+several texts share changes nothing; only rows equal in both go or stay together.
 """
 
 from __future__ import annotations
@@ -19,6 +22,17 @@ from rentmart.llm.toxicity import toxicity
 from rentmart.session import run_dir
 
 
+def by_row(docs: DataFrame) -> DataFrame:
+    """The documents with a hash of id and text in place of the id."""
+    return docs.withColumn("doc_id", F.xxhash64("doc_id", "text"))
+
+
+def without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents whose hash is none of the ``doc_id`` values in ``rows``."""
+    rows = rows.select(F.col("doc_id").alias("_row")).distinct()
+    return docs.join(rows, F.xxhash64("doc_id", "text") == F.col("_row"), "left_anti")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that are more likely toxic than not go."""
     model = jobs.toxicity_model(spark, docs, data_dir)
@@ -26,10 +40,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest id stays; so do all without an id."""
-    groups = near_copies(docs, run_dir(spark, "drop_copies"), words=jobs.COPY_WORDS, distance=jobs.COPY_BITS)
-    dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    """Of each group of near copies, one document stays: the one whose row hash is smallest."""
+    groups = near_copies(by_row(docs), run_dir(spark, "drop_copies"), words=jobs.COPY_WORDS, distance=jobs.COPY_BITS)
+    return without(docs, groups.where("doc_id != component_id"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,8 +56,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold an item of the benchmark go."""
-    leaks = find_leaks(docs, jobs.table(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti")
+    return without(docs, find_leaks(by_row(docs), jobs.table(spark, data_dir, "benchmark")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
