@@ -190,6 +190,7 @@ def encode_pieces(text: Column, model_path: str) -> Column:
                 yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*lists, np.empty(0, np.int32)])))
         finally:
             model.forget()
+            pa.default_memory_pool().release_unused()
 
     return encode(text)
 
