@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 CHUNK_WORDS = 1 << 19
+SLICE_BYTES = 1 << 25  # of text for each slice of the hash range; a task holds one slice, about six times as much
 NO_ID = 2**63 - 1
 PACKED = "slice int, ids binary, counts binary, data binary, flags binary"
 PACKED_SCHEMA = pa.schema([("slice", pa.int32()), *((c, pa.binary()) for c in ("ids", "counts", "data", "flags"))])
@@ -237,7 +238,8 @@ def _cleaner(window: int, text: Column, later: Column) -> Column:
     return clean(text, later)
 
 
-def remove_repeats(docs: DataFrame, *, window: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, *, window: int = 50, slice_bytes: int = SLICE_BYTES, id_col: str = "doc_id",
+                   text_col: str = "text") -> DataFrame:
     """Add ``n_words``, ``n_removed`` and ``kept`` to every row of ``docs``.
 
     A word is removed when it lies in a run of ``window`` words (at least 2) that also stands in
@@ -246,9 +248,14 @@ def remove_repeats(docs: DataFrame, *, window: int = 50, id_col: str = "doc_id",
     where nothing is removed. Null and short texts lose nothing. A null id counts
     as the largest; rows with equal ids never remove words from each other, and
     repeats inside one document stay. Columns of these names are replaced.
+
+    The texts' total size is measured first: hashes are compared in slices of
+    their range, one for each ``slice_bytes`` of text, so a larger corpus has
+    more groups rather than larger ones.
     """
     block = window // 2
-    slices = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    size = docs.agg(F.sum(F.octet_length(text_col).cast("long"))).first()[0] or 0
+    slices = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // slice_bytes))
     docs = docs.drop("n_words", "n_removed", "kept").withColumn("_key", F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)))
 
     def of_documents(packed: DataFrame, work, kind) -> DataFrame:
