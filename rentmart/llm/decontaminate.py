@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,7 @@ COMMON = 512  # most frequent words, counted in a dense matrix; the others are a
 ROWS = 1 << 11  # rows of a table taken at a time, few enough for a processor's cache
 ITEMS = 256
 TERM_SLICE = 256
+SUMMED = 256  # tasks whose matrices are added up in one go
 SENTENCE_END = re.compile(r"[.!?]\s+(?=\S)")
 
 
@@ -156,15 +158,25 @@ def latent_space(numbered: DataFrame, kind: np.dtype, local: np.ndarray, weights
             _add_rows(total, found[rare], seen, halves[rare])
         total *= weights[:, None]
         starts = range(0, len(total), TERM_SLICE)
-        yield pa.RecordBatch.from_pydict({"first": pa.array(starts, pa.int32()),
+        task = TaskContext.get().partitionId()
+        yield pa.RecordBatch.from_pydict({"first": pa.array(starts, pa.int32()), "task": pa.array([task] * len(starts), pa.int32()),
                                           "part": pa.array([total[i:i + TERM_SLICE].tobytes() for i in starts], pa.binary())})
 
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(p.as_py(), np.float32).astype(float) for p in table["part"])
-        return pa.table({"first": table["first"][:1], "part": pa.array([total.tobytes()], pa.binary())})
-
-    schema = "first int, part binary"
-    parts = sorted(numbered.mapInArrow(work, schema).groupBy("first").applyInArrow(add, schema).collect())
+    def add(kind):
+        def work(key: tuple, table: pa.Table) -> pa.Table:
+            total = sum(np.frombuffer(p.as_py(), kind).astype(float) for p in table["part"])
+            return pa.table({"first": table["first"][:1], "task": pa.array([key[1].as_py()], pa.int32()),
+                             "part": pa.array([total.tobytes()], pa.binary())})
+
+        return work
+
+    schema = "first int, task int, part binary"
+    sums, tasks, number = numbered.mapInArrow(work, schema), numbered.rdd.getNumPartitions(), np.float32
+    # Each step leaves one matrix of SUMMED, so no group grows with the number of tasks.
+    while number is np.float32 or tasks > 1:
+        sums = sums.groupBy("first", F.floor(F.col("task") / SUMMED)).applyInArrow(add(number), schema)
+        tasks, number = -(-tasks // SUMMED), float
+    parts = sorted(sums.collect())
     image = share * (items.T @ (items @ test))
     if parts:
         image += np.frombuffer(b"".join(p.part for p in parts)).reshape(test.shape)

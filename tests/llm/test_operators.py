@@ -12,8 +12,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rentmart.llm import decontaminate
 from rentmart.llm.components import connected_components
-from rentmart.llm.decontaminate import find_leaks
+from rentmart.llm.decontaminate import find_leaks, latent_space
 from rentmart.llm.pieces import codec, decode_pieces, encode_pieces
 from rentmart.llm.repeats import remove_repeats
 from rentmart.llm.search import top_k
@@ -204,6 +205,7 @@ def test_repeats(docs):
         assert r.kept == (" ".join(w for j, w in enumerate(words) if j not in gone) if gone else None)
     assert sum(r.n_removed > 0 for r in rows) == 3 and len(rows) == len(TEXTS)
     assert remove_repeats(docs.limit(0)).count() == 0
+    assert sorted(remove_repeats(docs, slice_bytes=100).collect(), key=str) == sorted(rows, key=str)
 
 
 def test_toxicity(spark, folder):
@@ -237,6 +239,18 @@ def test_leaks(spark):
     assert find_leaks(docs.limit(0), bench).count() == 0 and find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_matrices_are_summed_in_steps(spark, monkeypatch, folder):
+    """Passages of 11 tasks, two at a time, give the same space as all at once."""
+    terms = np.random.default_rng(1).integers(-1, 40, (30, 90)).astype(np.int8)
+    spark.createDataFrame([(i, row.tobytes()) for i, row in enumerate(terms)], "id int, terms binary").write.parquet(folder)
+    numbered = spark.read.parquet(folder).repartition(11, "id")
+    args = numbered, np.dtype(np.int8), np.r_[np.arange(40), -1], np.ones(40), np.eye(3, 40), 2.0
+    whole = latent_space(*args)
+    monkeypatch.setattr(decontaminate, "SUMMED", 2)
+    again = latent_space(*args)
+    assert np.allclose(whole @ whole.T, again @ again.T, atol=1e-4)
+
+
 def test_leaks_with_other_names(spark):
     """An item is found by its common words when all its rarest ones were replaced."""
     words = prose(40).split()
