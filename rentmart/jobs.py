@@ -19,6 +19,7 @@ from rentmart.functions import text as _text
 from rentmart.operators import areas as area_ops
 from rentmart.operators import comparables, dashboard, facts, load, market, models, quality, reports, sketches
 from rentmart.plans import catalog, ingest, mart, revisions, schedule
+from rentmart.plans import mart_update as updates
 from rentmart.session import run_dir, staged
 from rentmart.sources import feeds, geocoder, pages
 from rentmart.sources import areas as area_src
@@ -609,6 +610,15 @@ def mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.mart_refresh(spark, t.rents, t.homes, t.area_codes, f"{run}/mart")
 
 
+def mart_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct loaded rents, then bring the published mart up to date; return the dates that had to be computed again."""
+    t, run = _t(spark, data_dir), run_dir(spark, "mart_update")
+    updates.mart_update(spark, t.rents, t.homes, t.area_codes, f"{run}/mart")
+    rents = revisions.RevisedRents(t.rents, f"{run}/rents")
+    revisions.correct_prices(load.parsed_cards(t.listing_pages), rents, run)
+    return updates.mart_update(spark, rents.read(), t.homes, t.area_codes, f"{run}/mart")
+
+
 def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the five mart views; return each view's row count."""
     t = _t(spark, data_dir)
