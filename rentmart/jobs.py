@@ -17,13 +17,15 @@ from rentmart.functions import dates as _dates
 from rentmart.functions import numeric as _numeric
 from rentmart.functions import text as _text
 from rentmart.operators import areas as area_ops
-from rentmart.operators import comparables, dashboard, facts, load, market, models, quality, reports, sketches
+from rentmart.operators import comparables, crawls, dashboard, facts, load, market, models, movements, quality, reports, sketches
+from rentmart.operators import rent_map as maps
 from rentmart.plans import catalog, ingest, mart, revisions, schedule
 from rentmart.plans import mart_update as updates
 from rentmart.session import run_dir, staged
 from rentmart.sources import feeds, geocoder, pages
 from rentmart.sources import areas as area_src
 from rentmart.sources.tables import Tables
+from rentmart.streaming import bargains as stream_bargains
 from rentmart.streaming import episodes as stream_episodes
 from rentmart.streaming import facts as stream_facts
 from rentmart.streaming import feeds as stream_feeds
@@ -561,6 +563,35 @@ def comparable_rents(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparables.comparable_rents(t.rents, t.homes)
 
 
+def rent_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current rents smoothed into the cells of a map grid."""
+    t = _t(spark, data_dir)
+    return maps.rent_map(t.rents, t.homes)
+
+
+def rent_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each change in mean rent between snapshots, split into new, repriced and gone listings."""
+    t = _t(spark, data_dir)
+    return movements.rent_change_drivers(t.rents, t.homes, t.area_codes)
+
+
+def relative_rent_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which each area kept its rent level relative to the region's."""
+    t = _t(spark, data_dir)
+    return movements.relative_rent_shifts(t.rents, t.homes, t.area_codes)
+
+
+def crawl_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored or skipped crawl with its lost pages and missed listings."""
+    return crawls.crawl_completeness(_t(spark, data_dir).listing_pages)
+
+
+def geocode_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Geocoder queries still to be answered before new listings can be loaded."""
+    t = _t(spark, data_dir)
+    return crawls.geocode_backlog(t.listing_pages, t.geocode_responses, t.homes)
+
+
 # --- jobs that write --------------------------------------------------------
 # Base tables are read from the data folder plus this run's append folder and
 # new rows are appended to the run folder, so the stored tables stay as given.
@@ -685,3 +716,9 @@ def stream_listing_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing episodes kept current from a stream of rent rows."""
     run = run_dir(spark, "stream_listing_episodes")
     return stream_episodes.stream_listing_episodes(spark, data_dir, run, file_pattern="rents.parquet")
+
+
+def stream_bargain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert on new or reduced homes well below their area's rent from a stream of rent rows."""
+    t, run = _t(spark, data_dir), run_dir(spark, "stream_bargain_alerts")
+    return stream_bargains.stream_bargain_alerts(spark, data_dir, t.homes, t.area_codes, run, file_pattern="rents.parquet")

@@ -33,27 +33,36 @@ def labelled(grouped: DataFrame, level: int = 1) -> DataFrame:
             .drop("_level"))
 
 
+def _by_month(rents: DataFrame, homes: DataFrame, areas: DataFrame) -> DataFrame:
+    return rents_with_area(rents, homes, areas).withColumn("month", F.trunc("date", "month"))
+
+
+def monthly_prices(rents: DataFrame, homes: DataFrame, areas: DataFrame) -> DataFrame:
+    """Monthly observations, exact median_price and mean_price per listed area and overall ('all').
+
+    Prices are counted first, so that medians and means come from few rows.
+    """
+    priced = F.when(F.col("price").isNotNull(), F.col("_n"))
+    return labelled(
+        _by_month(rents, homes, areas).groupBy("month", "area_code", "price").agg(F.count(F.lit(1)).alias("_n"))
+        .groupingSets([["month", "area_code"], ["month"]], "month", "area_code").agg(
+            F.sum("_n").alias("observations"),
+            F.percentile("price", F.lit(0.5), F.col("_n")).alias("median_price"),
+            F.try_divide(F.sum(F.col("price").cast("long") * F.col("_n")), F.sum(priced)).alias("mean_price"),
+            F.grouping_id().alias("_level")))
+
+
 def monthly_area_rent(rents: DataFrame, homes: DataFrame, areas: DataFrame) -> DataFrame:
     """Monthly rent statistics per listed area and overall ('all').
 
     Columns: month (first day), area_code, observations, listings (distinct
-    listings), median_price (exact), mean_price. Prices are counted first, so
-    that medians and means come from few rows, and listings are counted by
-    themselves; together, a median would be kept for each listing.
+    listings), median_price (exact), mean_price. Listings are counted apart from
+    prices; together, a median would be kept for each listing.
     """
-    rows = rents_with_area(rents, homes, areas).withColumn("month", F.trunc("date", "month"))
-    sets = [["month", "area_code"], ["month"]]
-    priced = F.when(F.col("price").isNotNull(), F.col("_n"))
-    prices = (rows.groupBy("month", "area_code", "price").agg(F.count(F.lit(1)).alias("_n"))
-              .groupingSets(sets, "month", "area_code").agg(
-                  F.sum("_n").alias("observations"),
-                  F.percentile("price", F.lit(0.5), F.col("_n")).alias("median_price"),
-                  F.try_divide(F.sum(F.col("price").cast("long") * F.col("_n")), F.sum(priced)).alias("mean_price"),
-                  F.grouping_id().alias("_level")))
-    listings = (rows.select("month", "area_code", "prop_id").distinct()
-                .groupingSets(sets, "month", "area_code")
+    listings = (_by_month(rents, homes, areas).select("month", "area_code", "prop_id").distinct()
+                .groupingSets([["month", "area_code"], ["month"]], "month", "area_code")
                 .agg(F.count_distinct("prop_id").alias("listings"), F.grouping_id().alias("_level")))
-    return (labelled(prices).join(labelled(listings), ["month", "area_code"])
+    return (monthly_prices(rents, homes, areas).join(labelled(listings), ["month", "area_code"])
             .select("month", "area_code", "observations", "listings", "median_price", "mean_price"))
 
 
