@@ -17,7 +17,7 @@ from rentmart.functions import dates as _dates
 from rentmart.functions import numeric as _numeric
 from rentmart.functions import text as _text
 from rentmart.operators import areas as area_ops
-from rentmart.operators import comparables, crawls, dashboard, facts, load, market, models, movements, quality, reports, sketches
+from rentmart.operators import comparables, crawls, dashboard, double_listings, facts, load, market, models, movements, quality, reports, sketches
 from rentmart.operators import rent_map as maps
 from rentmart.plans import catalog, ingest, mart, revisions, schedule
 from rentmart.plans import mart_update as updates
@@ -563,6 +563,12 @@ def comparable_rents(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparables.comparable_rents(t.rents, t.homes)
 
 
+def double_listed_homes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings that show a home while another listing shows it at the same rent."""
+    t = _t(spark, data_dir)
+    return double_listings.double_listed_homes(t.rents, t.homes)
+
+
 def rent_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current rents smoothed into the cells of a map grid."""
     t = _t(spark, data_dir)
