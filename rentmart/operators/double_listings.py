@@ -40,9 +40,10 @@ def similar_homes(homes: DataFrame, side: float) -> DataFrame:
     numbers and whose words are equal once at most one letter is left out of each.
     """
     numbers, words = spelling("address")
-    near = homes.select("prop_id", numbers.alias("numbers"), words.alias("words"), F.explode(F.array(*(
+    # Written once, so that no later step spells the addresses again.
+    near = staged(homes.select("prop_id", numbers.alias("numbers"), words.alias("words"), F.explode(F.array(*(
         F.struct(F.lit(f"{a}{b}").alias("grid"), F.floor(F.col("latitude").cast("double") / side + a / 2).alias("y"),
-                 F.floor(F.col("longitude").cast("double") / side + b / 2).alias("x")) for a in (0, 1) for b in (0, 1)))).alias("square"))
+                 F.floor(F.col("longitude").cast("double") / side + b / 2).alias("x")) for a in (0, 1) for b in (0, 1)))).alias("square")))
     # Letters are left out only where different listings meet in a square.
     place = ["square", "numbers"]
     crowded = near.groupBy(*place).agg(F.min("prop_id").alias("low"), F.max("prop_id").alias("high")).where("low < high").select(*place)
