@@ -6,9 +6,10 @@ import os
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from rentmart import config
+from rentmart import config, jobs
 from rentmart.functions import parse_listing_id
 from rentmart.operators import facts, load
 from rentmart.plans import ingest
@@ -21,6 +22,7 @@ from rentmart.streaming import facts as stream_facts
 from rentmart.streaming import feeds as stream_feeds
 from rentmart.streaming import ingest as stream_ingest
 from rentmart.streaming import pages as stream_pages
+from tests.helpers import TABLES, canon
 
 
 def _land(src: str, folder, sort_keys, parts: int, start: int = 0, stop: int | None = None,
@@ -147,3 +149,17 @@ def test_stream_listing_episodes_equal_batch(spark, small_dir, tmp_path):
     got = stream_episodes.stream_listing_episodes(spark, landing, str(tmp_path / "state"), max_files_per_trigger=1)
     cols = ["prop_id", "episode", "start_date", "end_date", "snapshots", "min_price", "max_price"]
     assert _rows(got, cols) == _rows(market.listing_episodes(t.rents), cols)
+
+
+@pytest.mark.parametrize("job", ["incremental_ingest", "stream_rates_load", "stream_close_load", "stream_area_fact"])
+def test_tables_of_many_files(spark, small_dir, tmp_path, job):
+    """A table may be one file or a folder of files; a stream reads either whole."""
+    for name in TABLES:
+        table = pq.read_table(f"{small_dir}/{name}.parquet")
+        (tmp_path / f"{name}.parquet").mkdir()
+        for i in range(2):
+            half = table.num_rows // 2
+            pq.write_table(table.slice(i * half, None if i else half), tmp_path / f"{name}.parquet" / f"part-{i}.parquet")
+    run = getattr(jobs, job)
+    expected = canon(run(spark, small_dir).collect())
+    assert expected and canon(run(spark, str(tmp_path)).collect()) == expected
