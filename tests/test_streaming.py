@@ -151,7 +151,7 @@ def test_stream_listing_episodes_equal_batch(spark, small_dir, tmp_path):
     assert _rows(got, cols) == _rows(market.listing_episodes(t.rents), cols)
 
 
-@pytest.mark.parametrize("job", ["incremental_ingest", "stream_rates_load", "stream_close_load", "stream_area_fact", "stream_bargain_alerts", "stream_crawl_counts", "stream_geocode_enrich"])
+@pytest.mark.parametrize("job", ["incremental_ingest", "stream_rates_load", "stream_close_load", "stream_area_fact", "stream_bargain_alerts", "stream_crawl_counts", "stream_geocode_enrich", "stream_listing_episodes"])
 def test_tables_of_many_files(spark, small_dir, tmp_path, job):
     """A table may be one file or a folder of files; a stream reads either whole."""
     for name in TABLES:
