@@ -13,6 +13,7 @@ from rentmart import config
 from rentmart.operators.areas import masked_area_code
 from rentmart.operators.dashboard import as_of
 from rentmart.operators.market import monthly_area_rent
+from rentmart.session import staged
 from rentmart.sources.areas import validate_areas
 
 
@@ -169,8 +170,9 @@ def rent_forecast(rents: DataFrame, homes: DataFrame, areas: DataFrame, interest
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
-    monthly = monthly_area_rent(rents, homes, areas).where(
-        (F.col("area_code") != config.ALL_AREA) & F.col("median_price").isNotNull())
+    # A row per area and month, computed once; the model is fitted on these alone.
+    monthly = staged(monthly_area_rent(rents, homes, areas).where(
+        (F.col("area_code") != config.ALL_AREA) & F.col("median_price").isNotNull()))
     rate = (interest_rates.groupBy(F.trunc("date", "month").alias("month"))
             .agg(F.avg(F.col("IUMSOIA").cast("double")).alias("rate")))
     w = Window.partitionBy("area_code").orderBy("month")
