@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentmart.functions.text import geocode_query
-from rentmart.session import spread
+from rentmart.session import spread, staged
 
 
 def _field(value, path: str, kind: str = "string"):
@@ -117,22 +117,28 @@ def geocode_cache(responses: DataFrame) -> DataFrame:
 
     One aggregation by query: ``min_by`` over an order key is combined map-side
     before the shuffle, so the heavily repeated query of a featured listing is
-    reduced in every task rather than gathered in one.
+    reduced in every task rather than gathered in one. Tasks sort their rows for
+    it, so these hold a digest in place of the body; bodies are compared only
+    where a query's latest responses differ.
     """
     # Only Google responses can be chosen, so only their bodies are parsed.
     google = F.col("provider") == "google"
     rows = responses.select("query", "provider", "status", "fetched_at", F.when(google, F.col("body")).alias("body"))
-    parsed = google_fields(rows, ["query", "provider", "status", "fetched_at", "body"])
-    good = ((F.col("provider") == "google") & (F.col("status") < 300) & F.col("parses")
-            & (F.col("results") > 0))
-    order = F.struct((-F.unix_micros("fetched_at")).alias("t"), F.col("body").alias("b"))
-    choice = F.struct("fetched_at", "postcode", "latitude", "longitude")
-    chosen = F.min_by(F.when(good, choice), F.when(good, order))
-    return (parsed.groupBy("query")
-            .agg(F.count(F.lit(1)).alias("calls"), chosen.alias("c"))
-            .select("query", "calls", F.col("c.fetched_at").alias("chosen_at"),
-                    F.col("c.postcode").alias("postcode"), F.col("c.latitude").alias("latitude"),
-                    F.col("c.longitude").alias("longitude")))
+    good = google & (F.col("status") < 300) & F.col("parses") & (F.col("results") > 0)
+    fields = ["postcode", "latitude", "longitude"]
+    parsed = google_fields(rows, ["query", "provider", "status", "fetched_at", "body"]).withColumn("digest", F.xxhash64("body")).drop("body")
+    choice = F.min_by(F.when(good, F.struct("fetched_at", *fields, "digest")), F.when(good, F.struct(-F.unix_micros("fetched_at"), "digest")))
+    found = staged(parsed.groupBy("query")
+                   .agg(F.count(F.lit(1)).alias("calls"), choice.alias("c"), F.max(F.when(good, F.struct("fetched_at", "digest"))).alias("last"))
+                   .select("query", "calls", F.col("c.fetched_at").alias("chosen_at"), *[F.col(f"c.{f}").alias(f) for f in fields],
+                           F.coalesce(F.col("c.digest") != F.col("last.digest"), F.lit(False)).alias("tied")))
+    tied = found.where("tied").select(F.col("query").alias("_query"), "calls", "chosen_at")
+    if tied.isEmpty():
+        return found.drop("tied")
+    same = F.col("query").eqNullSafe(F.col("_query")) & F.col("fetched_at").eqNullSafe(F.col("chosen_at"))
+    latest = google_fields(rows.join(tied, same), ["query", "provider", "status", "calls", "chosen_at", "body"]).where(good)
+    smallest = latest.groupBy("query", "calls", "chosen_at").agg(F.min_by(F.struct(*fields), "body").alias("c"))
+    return found.where("not tied").drop("tied").unionByName(smallest.select("query", "calls", "chosen_at", "c.*"))
 
 
 def geocoded_listings(cards: DataFrame, cache: DataFrame, copies: int = 1) -> DataFrame:

@@ -105,3 +105,15 @@ def test_google_fields_match_brute_force(spark, small_dir):
     df = geocode_google_fields(spark.read.parquet(f"{small_dir}/geocode_responses.parquet"))
     got = sorted(((r.query, r.status, r.postcode, r.latitude, r.longitude) for r in df.collect()), key=str)
     assert got == exp
+
+
+def test_latest_responses_of_one_time(spark):
+    """Of different bodies at a query's latest time the smallest counts. The responses are made up for the test."""
+    def body(lat):
+        return f'{{"results":[{{"geometry":{{"location":{{"lat":{lat},"lng":0.5}}}}}}]}}'
+
+    early, late = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    rows = [("a", early, 1.5), ("a", late, 3.5), ("a", late, 2.5), ("b", late, 4.5), ("b", late, 4.5), ("b", early, 0.5)]
+    responses = spark.createDataFrame([(q, "google", 200, body(lat), at) for q, at, lat in rows], COLUMNS)
+    got = geocode_cache(responses).select("query", "calls", "latitude").collect()
+    assert sorted(map(tuple, got)) == [("a", 3, 2.5), ("b", 3, 4.5)]

@@ -8,6 +8,10 @@ import io
 import pytest
 
 from rentmart import jobs
+from rentmart.operators.load import parsed_cards
+from rentmart.plans.revisions import corrected_prices
+from rentmart.sources.geocoder import geocode_cache
+from rentmart.sources.tables import Tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 PAIRWISE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -45,3 +49,17 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 def test_fact_aggregates_partially_before_shuffle(spark, small_dir):
     text = plan_text(jobs.property_fact(spark, small_dir))
     assert "partial_percentile" in text
+
+
+def test_pages_are_scanned_once_for_each_element(spark, small_dir):
+    """A filter on ids and addresses doesn't repeat the search for their tags."""
+    text = plan_text(jobs.address_drift(spark, small_dir))
+    searches = text.count("regexp_extract(chunk") + text.count("regexp_substr(chunk")
+    assert searches == 2
+
+
+def test_later_steps_do_not_read_the_large_tables_again(spark, small_dir):
+    t = Tables(spark, small_dir)
+    assert geocode_cache(t.geocode_responses).inputFiles() == []
+    assert not [f for f in jobs.rent_forecast(spark, small_dir).inputFiles() if "rents" in f or "homes" in f]
+    assert not [f for f in corrected_prices(parsed_cards(t.listing_pages), t.rents).inputFiles() if "listing_pages" in f]
