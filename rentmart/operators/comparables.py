@@ -1,10 +1,10 @@
 """Each current listing's rent against its nearest neighbours on the map.
 
 A grid of cubes over the unit sphere serves as the index, so poles and the
-180th meridian need no special case. Every place starts from the smallest cube
-around it that holds enough listings; their spread bounds how far the nearest
-ones can be, and the ring of cubes twice as wide around it covers that
-distance. So one search finds all of them, in a city as in the country.
+180th meridian need no special case. The smallest cube around a place that holds
+enough listings tells how far away the nearest ones can be at most. The search
+then reads the cubes within this reach and keeps only what lies in it, so that
+few more listings than asked for are ever sorted, in a city as in the country.
 """
 
 from __future__ import annotations
@@ -13,23 +13,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentmart.operators.facts import latest_prices
+from rentmart.session import staged
 
 FINEST = 21  # levels of the grid; sides halve from 4 (the whole sphere) to about 12 metres
 PLACE = ["latitude", "longitude"]
 CUBE = ["level", "x", "y", "z"]
 
 
-def _cube(level: Column) -> list[Column]:
-    """Numbers of the cube of a level that a place lies in."""
+def _axes() -> list[Column]:
+    """Where a place lies on the unit sphere, each from -1 to 1."""
     lat, lon = (F.radians(F.col(c).cast("double")) for c in PLACE)
-    axes = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
-    return [F.floor((axis + 1) / 4 * F.pow(F.lit(2.0), level)).cast("long").alias(name) for axis, name in zip(axes, CUBE[1:])]
+    return [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
+
+
+def _number(at: Column) -> Column:
+    """Number of the cube of the row's level that holds this value of an axis."""
+    return F.floor((at + 1) / 4 * F.pow(F.lit(2.0), F.col("level"))).cast("long")
 
 
 def _in_cubes(places: DataFrame) -> DataFrame:
     """Every place once for each level, with its cube there."""
     levels = places.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(FINEST))))
-    return levels.select("*", *_cube(F.col("level")))
+    return levels.select("*", *(_number(axis).alias(name) for axis, name in zip(_axes(), CUBE[1:])))
 
 
 def _haversine(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
@@ -50,18 +55,29 @@ def nearest_offers(places: DataFrame, offers: DataFrame, n: int) -> DataFrame:
     crowded one, say a tower with thousands of listings, never meets others.
     """
     kept = _first(offers, PLACE, ["prop_id"], n)
-    spots = kept.groupBy(*PLACE).agg(F.collect_list(F.struct("prop_id", "price")).alias("offers"))
+    # Both this and the reach are written, so that no task has to sort for all steps at the same time.
+    spots = staged(kept.groupBy(*PLACE).agg(F.collect_list(F.struct("prop_id", "price")).alias("offers")))
     indexed = _in_cubes(spots)
-    full = indexed.groupBy(*CUBE).agg(F.sum(F.size("offers")).alias("n")).where((F.col("n") >= n) & (F.col("level") > 0)).select(*CUBE)
+    full = indexed.groupBy(*CUBE).agg(F.sum(F.size("offers")).alias("n")).where(F.col("n") >= n).select(*CUBE)
     starts = _in_cubes(places).join(full, CUBE).groupBy(*PLACE).agg(F.max("level").alias("level"))
-    # The cube's diagonal is shorter than the side of the next larger cubes.
-    ring = (places.join(starts, PLACE, "left").withColumn("level", F.coalesce(F.col("level") - 1, F.lit(0)))
-            .select(*(F.col(c).alias(f"at_{c}") for c in PLACE), "level", *_cube(F.col("level"))))
-    for axis in CUBE[1:]:
-        ring = ring.withColumn("_step", F.explode(F.array(*map(F.lit, (-1, 0, 1))))).withColumn(axis, F.col(axis) + F.col("_step")).drop("_step")
-    found = (ring.join(indexed, CUBE).withColumn("away", _haversine("at_latitude", "at_longitude", *PLACE))
-             .select("at_latitude", "at_longitude", "away", F.inline("offers")))
     at = ["at_latitude", "at_longitude"]
+    away = _haversine(*at, *PLACE)
+
+    def cubes(rows: DataFrame, *columns: Column | str) -> DataFrame:
+        return rows.select(*(F.col(c).alias(a) for c, a in zip(PLACE, at)), "level", *columns)
+
+    # The n-th nearest offer in the start cube bounds the distance of the n nearest of all.
+    first = (cubes(starts, *(_number(axis).alias(name) for axis, name in zip(_axes(), CUBE[1:]))).join(indexed, CUBE)
+             .select(*at, away.alias("away"), F.explode(F.sequence(F.lit(1), F.size("offers")))))
+    reach = staged(_first(first, at, ["away"], n).groupBy(*at).agg(F.max("away").alias("reach")).withColumnsRenamed(dict(zip(at, PLACE))))
+    # As a straight line, a little longer against rounding. Cubes at least as wide are read, at most three on each axis.
+    line = 2 * F.sqrt("reach") * 1.000001 + 1e-9
+    ring = (places.join(reach, PLACE, "left").withColumn("reach", F.coalesce("reach", F.lit(1.1))).withColumn("line", line)
+            .withColumn("level", F.greatest(F.lit(0), F.least(F.lit(FINEST), F.floor(2 - F.log2("line")).cast("int")))))
+    for axis, name in zip(_axes(), CUBE[1:]):
+        ring = ring.withColumn(name, F.explode(F.sequence(_number(axis - F.col("line")), _number(axis + F.col("line")))))
+    found = (cubes(ring, "reach", *CUBE[1:]).join(indexed, CUBE).where(away <= F.col("reach"))
+             .select(*at, away.alias("away"), F.inline("offers")))
     return (_first(found, at, ["away", "prop_id"], n).groupBy(*at)
             .agg(F.array_sort(F.collect_list(F.struct("away", "prop_id", "price"))).alias("nearest"))
             .withColumnsRenamed(dict(zip(at, PLACE))))

@@ -11,6 +11,7 @@ from statistics import median
 from rentmart import schemas
 from rentmart.operators.comparables import comparable_rents
 from rentmart.sources.tables import Tables
+from tests.test_plan_shape import plan_text
 
 
 def away(a, b) -> float:
@@ -53,3 +54,10 @@ def test_whole_table(spark, small_dir):
 
 def test_no_rents(spark):
     assert comparable_rents(spark.createDataFrame([], schemas.RENTS), spark.createDataFrame([], schemas.HOMES)).count() == 0
+
+
+def test_only_offers_within_reach_are_sorted(spark, small_dir):
+    """The join of places and offers drops all that lies farther away than the nearest ones can."""
+    t = Tables(spark, small_dir)
+    conditions = [line for line in plan_text(comparable_rents(t.rents, t.homes)).splitlines() if line.startswith("Join condition")]
+    assert any("<= reach" in line for line in conditions)
