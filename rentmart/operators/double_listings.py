@@ -7,7 +7,7 @@ very many listings share costs one row for each of them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentmart.session import staged
@@ -17,6 +17,7 @@ SHORT_FORMS = {
     "apartment": "flat", "apt": "flat", "av": "avenue", "ave": "avenue", "cl": "close", "cres": "crescent", "ct": "court", "dr": "drive",
     "gdns": "gardens", "gr": "grove", "hse": "house", "ln": "lane", "pl": "place", "rd": "road", "sq": "square", "st": "street", "ter": "terrace",
 }
+KEYS_PER_TASK = 500_000
 AREA_AT_END = r"(?i),\s*[a-z]{1,2}[0-9][0-9a-z]?\s*$"
 
 
@@ -40,19 +41,28 @@ def similar_homes(homes: DataFrame, side: float) -> DataFrame:
     numbers and whose words are equal once at most one letter is left out of each.
     """
     numbers, words = spelling("address")
-    # Written once, so that no later step spells the addresses again.
-    near = staged(homes.select("prop_id", numbers.alias("numbers"), words.alias("words"), F.explode(F.array(*(
-        F.struct(F.lit(f"{a}{b}").alias("grid"), F.floor(F.col("latitude").cast("double") / side + a / 2).alias("y"),
-                 F.floor(F.col("longitude").cast("double") / side + b / 2).alias("x")) for a in (0, 1) for b in (0, 1)))).alias("square")))
-    # Letters are left out only where different listings meet in a square.
     place = ["square", "numbers"]
-    crowded = near.groupBy(*place).agg(F.min("prop_id").alias("low"), F.max("prop_id").alias("high")).where("low < high").select(*place)
+    near = homes.select("prop_id", numbers.alias("numbers"), words.alias("words"), F.explode(F.array(*(
+        F.struct(F.lit(f"{a}{b}").alias("grid"), F.floor(F.col("latitude").cast("double") / side + a / 2).alias("y"),
+                 F.floor(F.col("longitude").cast("double") / side + b / 2).alias("x")) for a in (0, 1) for b in (0, 1)))).alias("square"))
+    # Copies of one text are linked to the first of them, which alone stands for it from there on.
+    lowest = F.min("prop_id").over(Window.partitionBy(*place, "words"))
+    texts = staged(near.where("words != '' and numbers is not null and prop_id is not null").withColumn("other", lowest))
+    copies = texts.where("prop_id != other").select("prop_id", "other")
+    # A text has a key for each letter. The keys of a square stay in its task, so their number sets the number of tasks.
+    first = texts.where("prop_id = other").select("prop_id", *place, "words")
+    tasks = 1 + (first.agg(F.sum(F.length("words"))).first()[0] or 0) // KEYS_PER_TASK
+    # Letters are left out only where different texts meet in a square.
+    here = Window.partitionBy(*place)
+    meeting = first.repartition(tasks, *place).withColumns({"low": F.min("words").over(here), "high": F.max("words").over(here)}).where("low < high")
     without_one = F.transform(F.sequence(F.lit(1), F.length("words")), lambda i: F.concat(
         F.substring(F.col("words"), F.lit(1), i - 1), F.substring(F.col("words"), i + 1, F.length("words"))))
-    keys = (near.where("words != ''").join(crowded, place)
-            .select("prop_id", *place, F.explode(F.array_distinct(F.concat(F.array("words"), without_one))).alias("key")))
-    lowest = keys.groupBy(*place, "key").agg(F.min("prop_id").alias("other"), F.max("prop_id").alias("high")).where("other < high").drop("high")
-    return keys.join(lowest, [*place, "key"]).where("prop_id != other").select("prop_id", "other").distinct()
+    keys = meeting.select("prop_id", *place, F.explode(F.array_distinct(F.concat(F.array("words"), without_one))).alias("key"))
+    # Rows are sorted by the number first, which is faster than by texts.
+    same_key = Window.partitionBy("number", *place, "key")
+    links = (keys.withColumn("number", F.xxhash64(*place, "key")).select("prop_id", F.min("prop_id").over(same_key).alias("other"))
+             .where("prop_id != other"))
+    return copies.union(links).distinct()
 
 
 def linked_groups(links: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ import datetime as dt
 from decimal import Decimal
 
 from rentmart import schemas
+from rentmart.operators import double_listings
 from rentmart.operators.double_listings import double_listed_homes
+from tests.test_plan_shape import plan_text
 
 D1, D2 = dt.date(2024, 1, 1), dt.date(2024, 1, 5)
 # Made-up homes: id, address, metres north of a corner, and rents on two dates.
@@ -31,3 +33,14 @@ def test_spellings_places_and_times(spark):
 
 def test_no_homes(spark):
     assert double_listed_homes(spark.createDataFrame([], schemas.RENTS), spark.createDataFrame([], schemas.HOMES)).count() == 0
+
+
+def test_tasks_grow_with_the_texts(spark, monkeypatch):
+    """However many homes there are, a task gets few keys, and its squares are whole. The streets are made up for the test."""
+    streets = ["Oak Road", "Oak Raod", "Elm Lane", "Elm Lane", "Ash Grove"]
+    homes = spark.createDataFrame([(i, f"{i // 5} {s}", None, Decimal("51.4"), Decimal("-0.2")) for i, s in enumerate(streets * 8)], schemas.HOMES)
+    monkeypatch.setattr(double_listings, "KEYS_PER_TASK", 100)
+    links = double_listings.similar_homes(homes, 0.0004)
+    assert links.count() == 16
+    letters = sum(len(s) - 1 for s in ("Oak Road", "Oak Raod", "Elm Lane", "Ash Grove")) * 8 * 4
+    assert f"{1 + letters // 100}), REPARTITION_BY_NUM" in plan_text(links)
