@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from rentmart import jobs
+from rentmart import jobs, schemas
 from rentmart.operators.load import parsed_cards
 from rentmart.plans.revisions import corrected_prices
+from rentmart.sources import geocoder
 from rentmart.sources.geocoder import geocode_cache
+from rentmart.sources.pages import listing_cards
 from rentmart.sources.tables import Tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -63,3 +68,31 @@ def test_later_steps_do_not_read_the_large_tables_again(spark, small_dir):
     assert geocode_cache(t.geocode_responses).inputFiles() == []
     assert not [f for f in jobs.rent_forecast(spark, small_dir).inputFiles() if "rents" in f or "homes" in f]
     assert not [f for f in corrected_prices(parsed_cards(t.listing_pages), t.rents).inputFiles() if "listing_pages" in f]
+
+
+@pytest.fixture
+def many_splits(spark):
+    """Reads files in many splits, although each file has its rows in one piece, which a single task reads."""
+    conf = {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "0"}
+    before = {key: spark.conf.get(key) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+def test_pages_stored_in_one_piece_are_shared_out(spark, tmp_path, many_splits):
+    rows = [(i, dt.date(2024, 1, 1), 1, i, dt.datetime(2024, 1, 1), f'<p class="l-searchResult">{random.Random(i).randbytes(4000).hex()}') for i in range(60)]
+    pages = spark.createDataFrame(rows, schemas.LISTING_PAGES)
+    pages.coalesce(1).write.parquet(f"{tmp_path}/pages")
+    cards = listing_cards(spark.read.parquet(f"{tmp_path}/pages")).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in cards) == 60 and len(cards) > 8
+
+
+def test_responses_are_shared_out_before_they_are_parsed_and_sorted(spark, small_dir, many_splits, monkeypatch):
+    plans = []
+    monkeypatch.setattr(geocoder, "staged", lambda df: plans.append(plan_text(df)) or df)
+    geocode_cache(Tables(spark, small_dir).geocode_responses)
+    dealt = [line for line in plans[0].splitlines() if "REPARTITION_BY_NUM" in line]
+    assert len(dealt) == 1 and "query" in dealt[0] and "fetched_at" in dealt[0]
