@@ -63,6 +63,12 @@ def test_pages_are_scanned_once_for_each_element(spark, small_dir):
     assert searches == 2
 
 
+def test_each_attribute_is_searched_once(spark, small_dir):
+    text = plan_text(jobs.listing_cards(spark, small_dir))
+    assert [text.count(f"regexp_extract({tag}") for tag in ("_anchor", "_address")] == [1, 1]
+    assert "RLIKE" not in text
+
+
 def test_later_steps_do_not_read_the_large_tables_again(spark, small_dir):
     t = Tables(spark, small_dir)
     assert geocode_cache(t.geocode_responses).inputFiles() == []
