@@ -7,7 +7,7 @@ distinct query; cards are then enriched by an equi-join on the query text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentmart.functions.text import geocode_query
@@ -64,12 +64,17 @@ def response_fields(responses: DataFrame, keep: list[str] | None = None, shape:
     One scan: each row's body is parsed once, into a column that the fields of
     its provider (or of ``shape``, "google" or "bing", when given) then read.
     """
+    return _read_fields(spread(responses, "query", "fetched_at"), keep, shape)
+
+
+def _read_fields(responses: DataFrame, keep: list[str] | None, shape: str | None) -> DataFrame:
+    """:func:`response_fields` of rows that are dealt out already."""
     keep = keep if keep is not None else [c for c in responses.columns if c != "body"]
     if shape is None:
         is_bing = F.coalesce(F.col("provider") == "bing", F.lit(False))
     else:
         is_bing = F.lit(shape == "bing")
-    parsed = spread(responses, "query", "fetched_at").select(
+    parsed = responses.select(
         *keep, F.col("status").alias("_status"), is_bing.alias("_bing"), _parsed(F.col("body")).alias("_json"))
     g, b = _google_parts(F.col("_json")), _bing_parts(F.col("_json"))
     bing, parses = F.col("_bing"), F.col("_json").isNotNull()
@@ -107,6 +112,17 @@ def geocode_bing_fields(responses: DataFrame) -> DataFrame:
     return bing_fields(rows, ["query", "fetched_at", "status"]).drop("parses", "results")
 
 
+_FIELDS = ["postcode", "latitude", "longitude"]
+
+
+def _parsed_successes(responses: DataFrame, *extra: str) -> DataFrame:
+    """The given responses (query, fetched_at, status, body) that hold a result, with its fields and a digest of the body."""
+    parsed = _read_fields(responses, ["query", "fetched_at", "body", *extra], "google")
+    # Spark would move a plain filter before the parsing and so repeat it there; it does not do so with ``inline``.
+    found = F.when(F.col("parses") & (F.col("results") > 0), F.array(F.struct(*_FIELDS, F.xxhash64("body").alias("digest"))))
+    return parsed.select("query", "fetched_at", "body", *extra, F.inline(found))
+
+
 def geocode_cache(responses: DataFrame) -> DataFrame:
     """One parsed, chosen geocoder result per distinct query.
 
@@ -115,30 +131,53 @@ def geocode_cache(responses: DataFrame) -> DataFrame:
     response with at least one result (ties on time: the smallest body). A
     query with none keeps its row with NULL fields.
 
-    One aggregation by query: ``min_by`` over an order key is combined map-side
-    before the shuffle, so the heavily repeated query of a featured listing is
-    reduced in every task rather than gathered in one. Tasks sort their rows for
-    it, so these hold a digest in place of the body; bodies are compared only
-    where a query's latest responses differ.
+    For most queries the latest answer has a result, so only that one is parsed.
+    All answers are parsed where it has none, or where several came at that time.
+    """
+    # Only Google responses can be chosen. One without a time comes before all others.
+    answered = F.coalesce((F.col("provider") == "google") & (F.col("status") < 300), F.lit(False))
+    time = F.coalesce(F.unix_micros("fetched_at"), F.lit(2**63 - 1))
+    answers = responses.where(answered).select("query", "fetched_at", "status", "body", time.alias("_time"))
+    asked = staged(spread(responses, "query", "fetched_at").groupBy("query").agg(F.count(F.lit(1)).alias("calls"), F.max(F.when(answered, time)).alias("last")))
+
+    # The side without bodies is held in memory, so that the answers are not sorted.
+    def same(name: str) -> Column:
+        return F.col("query").eqNullSafe(F.col(name))
+
+    last = asked.select(F.col("query").alias("_query"), "last").hint("shuffle_hash")
+    latest = _parsed_successes(answers.join(last, same("_query") & (F.col("_time") == F.col("last")))).groupBy("query").agg(
+        F.max(F.struct("fetched_at", *_FIELDS)).alias("c"), (F.min("digest") != F.max("digest")).alias("tied"))
+    found = staged(asked.join(latest.withColumnRenamed("query", "_query"), same("_query"), "left").select("query", "calls", "last", "c", "tied"))
+    chosen = [F.col("c.fetched_at").alias("chosen_at"), *[F.col(f"c.{f}").alias(f) for f in _FIELDS]]
+    is_open = F.col("last").isNotNull() & F.coalesce("tied", F.lit(True))
+    rest = found.where(is_open).select(F.col("query").alias("_query"), "calls")
+    if rest.isEmpty():
+        return found.select("query", "calls", *chosen)
+    others = _latest_success(answers.join(rest.select("_query").hint("shuffle_hash"), same("_query")))
+    others = rest.join(others, same("_query"), "left").select(F.col("_query").alias("query"), "calls", "chosen_at", *_FIELDS)
+    return found.where(~is_open).select("query", "calls", *chosen).unionByName(others)
+
+
+def _latest_success(answers: DataFrame) -> DataFrame:
+    """The latest of the given answers with a result, for each query that has one: query, chosen_at and the fields.
+
+    ``min_by`` over an order key is combined map-side before the shuffle, so the
+    heavily repeated query of a featured listing is reduced in every task rather
+    than gathered in one. Tasks sort their rows for it, so these hold a digest in
+    place of the body; bodies are compared only where a query's latest ones differ.
     """
-    # Only Google responses can be chosen, so only their bodies are parsed.
-    google = F.col("provider") == "google"
-    rows = responses.select("query", "provider", "status", "fetched_at", F.when(google, F.col("body")).alias("body"))
-    good = google & (F.col("status") < 300) & F.col("parses") & (F.col("results") > 0)
-    fields = ["postcode", "latitude", "longitude"]
-    parsed = google_fields(rows, ["query", "provider", "status", "fetched_at", "body"]).withColumn("digest", F.xxhash64("body")).drop("body")
-    choice = F.min_by(F.when(good, F.struct("fetched_at", *fields, "digest")), F.when(good, F.struct(-F.unix_micros("fetched_at"), "digest")))
-    found = staged(parsed.groupBy("query")
-                   .agg(F.count(F.lit(1)).alias("calls"), choice.alias("c"), F.max(F.when(good, F.struct("fetched_at", "digest"))).alias("last"))
-                   .select("query", "calls", F.col("c.fetched_at").alias("chosen_at"), *[F.col(f"c.{f}").alias(f) for f in fields],
-                           F.coalesce(F.col("c.digest") != F.col("last.digest"), F.lit(False)).alias("tied")))
-    tied = found.where("tied").select(F.col("query").alias("_query"), "calls", "chosen_at")
+    choice = F.min_by(F.struct("fetched_at", *_FIELDS, "digest"), F.struct(-F.unix_micros("fetched_at"), "digest"))
+    found = staged(_parsed_successes(answers).groupBy("query")
+                   .agg(choice.alias("c"), F.max(F.struct("fetched_at", "digest")).alias("last"))
+                   .select("query", F.col("c.fetched_at").alias("chosen_at"), *[F.col(f"c.{f}").alias(f) for f in _FIELDS],
+                           (F.col("c.digest") != F.col("last.digest")).alias("tied")))
+    tied = found.where("tied").select(F.col("query").alias("_tied"), "chosen_at")
     if tied.isEmpty():
         return found.drop("tied")
-    same = F.col("query").eqNullSafe(F.col("_query")) & F.col("fetched_at").eqNullSafe(F.col("chosen_at"))
-    latest = google_fields(rows.join(tied, same), ["query", "provider", "status", "calls", "chosen_at", "body"]).where(good)
-    smallest = latest.groupBy("query", "calls", "chosen_at").agg(F.min_by(F.struct(*fields), "body").alias("c"))
-    return found.where("not tied").drop("tied").unionByName(smallest.select("query", "calls", "chosen_at", "c.*"))
+    same = F.col("query").eqNullSafe(F.col("_tied")) & F.col("fetched_at").eqNullSafe(F.col("chosen_at"))
+    latest = _parsed_successes(answers.join(tied.hint("shuffle_hash"), same), "chosen_at")
+    smallest = latest.groupBy("query", "chosen_at").agg(F.min_by(F.struct(*_FIELDS), "body").alias("c"))
+    return found.where("not tied").drop("tied").unionByName(smallest.select("query", "chosen_at", "c.*"))
 
 
 def geocoded_listings(cards: DataFrame, cache: DataFrame, copies: int = 1) -> DataFrame:

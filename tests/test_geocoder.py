@@ -6,7 +6,9 @@ import datetime as dt
 import json
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from rentmart.sources import geocoder
 from rentmart.sources.geocoder import geocode_bing_fields, geocode_cache, geocode_google_fields, geocoded_listings
 from tests import brute
 
@@ -117,3 +119,21 @@ def test_latest_responses_of_one_time(spark):
     responses = spark.createDataFrame([(q, "google", 200, body(lat), at) for q, at, lat in rows], COLUMNS)
     got = geocode_cache(responses).select("query", "calls", "latitude").collect()
     assert sorted(map(tuple, got)) == [("a", 3, 2.5), ("b", 3, 4.5)]
+
+
+def test_only_deciding_responses_are_parsed(spark, monkeypatch):
+    """Earlier responses are parsed only where the latest has no result. The responses are made up for the test."""
+    found = '{"results":[{"geometry":{"location":{"lat":%s,"lng":0.5}}}]}'
+    rows = [("a", found % 1.5, 1), ("a", found % 2.5, 2), ("a", found % 3.5, 3), ("b", found % 4.5, 1), ("b", found % 5.5, 2),
+            ("b", '{"results":[]}', 3), ("c", "{", 1), ("d", found % 6.5, 1), ("d", "{", 1)]
+    responses = spark.createDataFrame([(q, "google", 200, body, dt.datetime(2024, 1, day)) for q, body, day in rows], COLUMNS)
+    read, parsed = geocoder._read_fields, []
+
+    def counted(answers, *args):
+        parsed.append(sorted(r.query for r in answers.select("query").collect()))
+        return read(answers, *args)
+
+    monkeypatch.setattr(geocoder, "_read_fields", counted)
+    got = geocode_cache(responses).select("query", "calls", F.dayofmonth("chosen_at"), "latitude").collect()
+    assert sorted(map(tuple, got)) == [("a", 3, 3, 3.5), ("b", 3, 2, 5.5), ("c", 1, None, None), ("d", 2, 1, 6.5)]
+    assert parsed == [["a", "b", "c", "d", "d"], ["b", "b", "b", "c"]]
